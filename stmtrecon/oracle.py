@@ -1,0 +1,29 @@
+"""Reference SQL (DuckDB dialect) stating what some named jobs return.
+
+Each ``*.sql`` file beside a module is the body of one query over the
+conformed tables ``c_lines``, ``c_orders``, ``c_suppliers``, ``c_ledger`` and
+``c_status``, which :data:`CONFORMED_TABLES` defines from the raw tables.
+Tests run these in DuckDB and compare the results with the Spark jobs.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_ROOT = Path(__file__).parent
+
+
+def _conformed_tables() -> str:
+    return (_ROOT / "sources" / "conformed_tables.sql").read_text()
+
+
+def reference_sql() -> dict[str, str]:
+    """Query name -> full DuckDB SQL over the raw tables."""
+    prefix = _conformed_tables().strip()
+    out = {}
+    for path in sorted(_ROOT.rglob("*.sql")):
+        if path.name == "conformed_tables.sql":
+            continue
+        body = path.read_text().strip().rstrip(";")
+        out[path.stem] = f"{prefix}\n{body}"
+    return out
