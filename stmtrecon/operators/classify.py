@@ -106,13 +106,21 @@ def ledger_rows(decided: DataFrame, ledger: DataFrame, as_of: Column) -> DataFra
     """Final-profile ledger rows with ids continuing the ledger.
 
     Ids follow (hotel_statement_id, payment_order_id with NULL first),
-    starting after the ledger's largest id.
+    starting after the ledger's largest id.  A line matching several orders
+    can give rows that tie on both (no order kept); the candidate order id
+    breaks the tie, so ids never depend on partitioning.
     """
-    shaped = decided.select(*_ledger_fields(as_of))
+    shaped = decided.select(
+        *_ledger_fields(as_of), F.col("payment_order_id").alias("_candidate_order")
+    )
     with_ids = assign_ids(
         shaped,
         id_bucket(F.col("hotel_statement_id")),
-        [F.col("hotel_statement_id"), F.col("payment_order_id").asc_nulls_first()],
+        [
+            F.col("hotel_statement_id"),
+            F.col("payment_order_id").asc_nulls_first(),
+            F.col("_candidate_order").asc_nulls_first(),
+        ],
         next_id_after(ledger),
     )
     return with_ids.select(

@@ -2,7 +2,9 @@
 
 Each ``*.sql`` file beside a module is the body of one query over the
 conformed tables ``c_lines``, ``c_orders``, ``c_suppliers``, ``c_ledger`` and
-``c_status``, which :data:`CONFORMED_TABLES` defines from the raw tables.
+``c_status`` and the shared decision views (final profile ``f_*``, legacy
+profile ``g_*``), which ``sources/conformed_tables.sql`` and
+``operators/decisions.sqlpart`` define from the raw tables.
 Tests run these in DuckDB and compare the results with the Spark jobs.
 """
 
@@ -13,13 +15,19 @@ from pathlib import Path
 _ROOT = Path(__file__).parent
 
 
-def _conformed_tables() -> str:
-    return (_ROOT / "sources" / "conformed_tables.sql").read_text()
+def _shared_views() -> str:
+    """Conformed tables, then the decision views several queries share."""
+    return "\n".join(
+        [
+            (_ROOT / "sources" / "conformed_tables.sql").read_text().strip(),
+            (_ROOT / "operators" / "decisions.sqlpart").read_text().strip(),
+        ]
+    )
 
 
 def reference_sql() -> dict[str, str]:
     """Query name -> full DuckDB SQL over the raw tables."""
-    prefix = _conformed_tables().strip()
+    prefix = _shared_views()
     out = {}
     for path in sorted(_ROOT.rglob("*.sql")):
         if path.name == "conformed_tables.sql":
