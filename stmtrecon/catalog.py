@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stmtrecon.functions.rules import as_of_literal
-from stmtrecon.operators import matching
+from stmtrecon.operators import checks, codes, layout, matching, profile, summaries, views
 from stmtrecon.operators.classify import decision_trace as _trace
 from stmtrecon.plans import final, legacy
-from stmtrecon.sources.tables import TableSet, conform
+from stmtrecon.sources.schemas import LEDGER, LINES, ORDERS, SUPPLIERS
+from stmtrecon.sources.tables import TableSet
 from stmtrecon.sources.workspace import Workspace, new_run_dir
-from stmtrecon.sources.schemas import LINES, ORDERS, SUPPLIERS, LEDGER
 
 # Run clock of the named jobs when the session does not set stmtrecon.as_of.
 DEFAULT_AS_OF = "2017-09-01 00:00:00"
@@ -139,3 +139,274 @@ def reconcile_all_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
         return legacy.run_reconcile_legacy(ws, as_of).appended
     except legacy.LegacyRunBlocked:
         return legacy.run_rows(t, as_of).limit(0)
+
+
+def _default_statement(lines: DataFrame) -> str | None:
+    """The pending statement with the most pending lines (ties: smallest)."""
+    top = (
+        matching.pending_statements(lines)
+        .orderBy(F.col("lines").desc(), F.col("statement_locator"))
+        .select("statement_locator")
+        .first()
+    )
+    return top[0] if top else None
+
+
+def statement_lines(spark: SparkSession, tables_dir: str, locator: str | None = None) -> DataFrame:
+    """Pending lines of ``locator`` (default: the largest pending statement)."""
+    lines = _tables(spark, tables_dir).lines()
+    if locator is None:
+        locator = _default_statement(lines)
+    return matching.statement_lines(lines, locator)
+
+
+def lookup_order(
+    spark: SparkSession,
+    tables_dir: str,
+    supplier_id: int | None = None,
+    code: str | None = None,
+) -> DataFrame:
+    """Pending orders of one supplier and code (default: those of the
+    lowest-id pending line that has both)."""
+    t = _tables(spark, tables_dir)
+    if supplier_id is None and code is None:
+        first = (
+            matching.filter_pending(t.lines())
+            .filter(F.col("supplier_id").isNotNull() & F.col("record_locator").isNotNull())
+            .orderBy("id")
+            .select("supplier_id", "record_locator")
+            .first()
+        )
+        if first:
+            supplier_id, code = first[0], first[1]
+    return matching.lookup_order(t.orders(), t.suppliers(), supplier_id, code)
+
+
+def reconcile_statement(spark: SparkSession, tables_dir: str, locator: str | None = None) -> DataFrame:
+    """Legacy run of one statement (default: the largest pending statement)."""
+    t = _tables(spark, tables_dir)
+    if locator is None:
+        locator = _default_statement(t.lines())
+    as_of = run_clock(spark)
+    ws = Workspace(t, new_run_dir(spark, "reconcile_statement"))
+    cols = ["id", "hotel_statement_id", "payment_order_id", "status", "adjustment_amount"]
+    try:
+        appended = legacy.run_reconcile_legacy(ws, as_of, locator=locator, all_lines=False).appended
+    except legacy.LegacyRunBlocked:
+        appended = legacy.run_rows(t, as_of, locator=locator, all_lines=False).limit(0)
+    return appended.select(*cols)
+
+
+# ------------------------------------------------------------------- checks
+
+
+def _raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return _tables(spark, tables_dir).raw(name)
+
+
+def check_pk_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.primary_key_violations(_raw(spark, tables_dir, LINES))
+
+
+def check_pk_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.primary_key_violations(_raw(spark, tables_dir, ORDERS))
+
+
+def check_pk_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.primary_key_violations(_raw(spark, tables_dir, SUPPLIERS))
+
+
+def check_pk_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.primary_key_violations(_raw(spark, tables_dir, LEDGER))
+
+
+def check_fk_line_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return checks.foreign_key_violations(t.lines(), t.suppliers(), "supplier_id")
+
+
+def check_fk_order_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return checks.foreign_key_violations(t.orders(), t.suppliers(), "supplier_id")
+
+
+def check_fk_ledger_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return checks.foreign_key_violations(t.ledger(), t.status(), "status_id")
+
+
+def check_unique_locator_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.unique_code_violations(_tables(spark, tables_dir).lines_with_copies())
+
+
+def check_unique_locator_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.unique_code_violations(_tables(spark, tables_dir).orders())
+
+
+def check_upper_locator_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.upper_code_violations(_tables(spark, tables_dir).lines_with_copies())
+
+
+def check_upper_locator_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.upper_code_violations(_tables(spark, tables_dir).orders())
+
+
+def check_bounds_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.bounds_violations(_raw(spark, tables_dir, LINES), LINES)
+
+
+def check_bounds_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.bounds_violations(_raw(spark, tables_dir, ORDERS), ORDERS)
+
+
+def check_bounds_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.bounds_violations(_raw(spark, tables_dir, SUPPLIERS), SUPPLIERS)
+
+
+def check_bounds_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.bounds_violations(_raw(spark, tables_dir, LEDGER), LEDGER)
+
+
+def orphan_ledger_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return checks.orphan_ledger_rows(t.ledger(), t.lines_with_copies(), t.orders())
+
+
+def ledger_null_line_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.ledger_null_line_ids(_tables(spark, tables_dir).ledger())
+
+
+def duplicate_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return checks.duplicate_claims(t.lines_with_copies(), t.orders())
+
+
+def duplicate_ledger_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.duplicate_ledger_decisions(_tables(spark, tables_dir).ledger())
+
+
+def legacy_status_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return checks.legacy_status_drift(t.lines(), t.ledger(), t.status())
+
+
+# -------------------------------------------------------------------- views
+
+
+def _register(spark: SparkSession, tables_dir: str) -> None:
+    t = _tables(spark, tables_dir)
+    views.register_views(t.lines(), t.orders(), t.ledger(), t.status())
+
+
+def ledger_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _register(spark, tables_dir)
+    return spark.table("ledger_view")
+
+
+def line_status_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _register(spark, tables_dir)
+    return spark.table("line_status_view")
+
+
+def order_status_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _register(spark, tables_dir)
+    return spark.table("order_status_view")
+
+
+# ---------------------------------------------------------------- summaries
+
+
+def _view(t: TableSet) -> DataFrame:
+    return views.ledger_view(t.ledger(), t.status())
+
+
+def outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.outcome_summary(final.decisions(_tables(spark, tables_dir), run_clock(spark)))
+
+
+def outcome_summary_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    decided = legacy.decisions(_tables(spark, tables_dir), run_clock(spark))
+    return summaries.outcome_summary_blocked(decided)
+
+
+def supplier_outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return summaries.supplier_outcome_summary(_view(t), t.lines())
+
+
+def payable_by_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return summaries.payable_by_supplier(_view(t), t.orders())
+
+
+def adjustment_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.adjustment_by_currency(_view(_tables(spark, tables_dir)))
+
+
+def adjustment_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return summaries.adjustment_quantiles(_view(t), t.orders())
+
+
+def statement_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.statement_summary(_tables(spark, tables_dir).lines())
+
+
+def unclaimed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    open_ = matching.open_orders(t.orders(), t.ledger())
+    return summaries.unclaimed_orders(open_, t.lines_with_copies(), as_of_literal(run_clock(spark)))
+
+
+def ledger_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.ledger_daily_activity(_view(_tables(spark, tables_dir)))
+
+
+def pending_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return summaries.pending_backlog(matching.pending_lines(t.lines(), t.ledger()))
+
+
+def heavy_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.heavy_suppliers(_tables(spark, tables_dir).lines_with_copies())
+
+
+def distinct_codes_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return summaries.distinct_codes_approx(t.lines_with_copies(), t.orders())
+
+
+def table_profile(spark: SparkSession, tables_dir: str, table: str = LINES) -> DataFrame:
+    """Exact column statistics of one raw table (default: the statement lines)."""
+    return profile.table_profile(_raw(spark, tables_dir, table), exact=True)
+
+
+def table_profile_approx(spark: SparkSession, tables_dir: str, table: str = LINES) -> DataFrame:
+    """Column statistics with estimated distinct counts (default: the lines)."""
+    return profile.table_profile(_raw(spark, tables_dir, table), exact=False)
+
+
+def locator_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return codes.locator_coverage(t.lines_with_copies(), t.orders())
+
+
+def link_orders_to_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return codes.link_orders_to_lines(t.orders(), t.lines_with_copies())
+
+
+def cluster_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders rewritten sorted by (code, supplier) under the work folder."""
+    path = new_run_dir(spark, "cluster_orders")
+    return layout.cluster_table(
+        _tables(spark, tables_dir).orders(), ["record_locator", "supplier_id"], path
+    )
+
+
+def cluster_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines rewritten sorted by (code, supplier) under the work folder."""
+    path = new_run_dir(spark, "cluster_lines")
+    return layout.cluster_table(
+        _tables(spark, tables_dir).lines(), ["record_locator", "supplier_id"], path
+    )
