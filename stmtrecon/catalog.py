@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stmtrecon.functions.rules import as_of_literal
 from stmtrecon.operators import checks, codes, layout, matching, profile, summaries, views
 from stmtrecon.operators.classify import decision_trace as _trace
-from stmtrecon.plans import final, legacy
+from stmtrecon.plans import final, ingest, legacy, migrate, profiles, replay, strict
 from stmtrecon.sources.schemas import LEDGER, LINES, ORDERS, SUPPLIERS
 from stmtrecon.sources.tables import TableSet
 from stmtrecon.sources.workspace import Workspace, new_run_dir
@@ -410,3 +410,38 @@ def cluster_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layout.cluster_table(
         _tables(spark, tables_dir).lines(), ["record_locator", "supplier_id"], path
     )
+
+
+# ------------------------------------------------------------ whole-run jobs
+
+
+def reconcile_all_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run every check, then the main job only if all are clean."""
+    ws = _workspace(spark, tables_dir, "reconcile_all_strict")
+    return strict.run_reconcile_strict(ws, run_clock(spark)).counts
+
+
+def migrate_to_final(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Migrate with back-fill into a fresh workspace; return the new ledger."""
+    ws = _workspace(spark, tables_dir, "migrate_to_final")
+    version, _ = migrate.run_migration(ws, backfill=True)
+    return spark.read.parquet(f"{version}/migrated_ledger")
+
+
+def reopened_after_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return migrate.reopened_after_migration(t.lines(), t.orders(), t.ledger(), t.status())
+
+
+def ingest_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the raw tables into a fresh folder; return per-table counts."""
+    return ingest.run_ingest(_tables(spark, tables_dir), new_run_dir(spark, "ingest_tables")).summary
+
+
+def replay_runs_by_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row a month-by-month replay of the main job appends."""
+    return replay.replay_rows(_tables(spark, tables_dir))
+
+
+def profile_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.profile_disagreement(_tables(spark, tables_dir), run_clock(spark))

@@ -96,7 +96,10 @@ def _order_side(orders: DataFrame) -> DataFrame:
 
 
 def match_candidates(
-    pending: DataFrame, suppliers: DataFrame, open_orders_df: DataFrame
+    pending: DataFrame,
+    suppliers: DataFrame,
+    open_orders_df: DataFrame,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Pair each pending line with its tolerances and its open order(s).
 
@@ -107,7 +110,7 @@ def match_candidates(
     the shuffle.  Lines with a NULL code cannot match and bypass the join, so
     they never pile up in the one partition NULL keys hash to.  Several
     matching orders give several rows; no match gives one row with NULL
-    order columns.
+    order columns.  ``carry`` names extra line columns kept on every row.
     """
     tolerances = broadcast_if_small(supplier_tolerances(suppliers))
     lines = pending.select(
@@ -116,6 +119,7 @@ def match_candidates(
         "record_locator",
         "amount",
         "currency",
+        *carry,
     ).join(tolerances, "supplier_id", "inner")
 
     keyed = lines.filter(F.col("record_locator").isNotNull())
@@ -131,9 +135,8 @@ def match_candidates(
         ("checkout", "timestamp_ntz"),
     ):
         unkeyed = unkeyed.withColumn(name, F.lit(None).cast(dtype))
-    return matched.select(*CANDIDATE_COLUMNS).unionByName(
-        unkeyed.select(*CANDIDATE_COLUMNS)
-    )
+    columns = CANDIDATE_COLUMNS + tuple(carry)
+    return matched.select(*columns).unionByName(unkeyed.select(*columns))
 
 
 # --------------------------------------------------------------- legacy profile

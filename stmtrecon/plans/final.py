@@ -27,12 +27,25 @@ from stmtrecon.sources.workspace import LEDGER_ROWS, Workspace
 log = logging.getLogger(__name__)
 
 
+def candidates_of(
+    lines: DataFrame,
+    orders: DataFrame,
+    suppliers: DataFrame,
+    ledger: DataFrame,
+    carry: tuple[str, ...] = (),
+) -> DataFrame:
+    """Pending lines paired with tolerances and open orders.
+
+    ``carry`` names extra line columns to keep on every candidate row.
+    """
+    pending = matching.pending_lines(lines, ledger)
+    open_ = matching.open_orders(orders, ledger)
+    return matching.match_candidates(pending, suppliers, open_, carry)
+
+
 def candidates(tables: TableSet) -> DataFrame:
     """Pending lines paired with tolerances and open orders."""
-    ledger = tables.ledger()
-    pending = matching.pending_lines(tables.lines(), ledger)
-    open_ = matching.open_orders(tables.orders(), ledger)
-    return matching.match_candidates(pending, tables.suppliers(), open_)
+    return candidates_of(tables.lines(), tables.orders(), tables.suppliers(), tables.ledger())
 
 
 def decisions(tables: TableSet, as_of: str | datetime) -> DataFrame:
