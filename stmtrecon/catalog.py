@@ -19,6 +19,8 @@ from stmtrecon.plans import final, ingest, legacy, migrate, profiles, replay, st
 from stmtrecon.sources.schemas import LEDGER, LINES, ORDERS, SUPPLIERS
 from stmtrecon.sources.tables import TableSet
 from stmtrecon.sources.workspace import Workspace, new_run_dir
+from stmtrecon.streaming import intake, monitor
+from stmtrecon.streaming import reconcile as stream_reconcile
 
 # Run clock of the named jobs when the session does not set stmtrecon.as_of.
 DEFAULT_AS_OF = "2017-09-01 00:00:00"
@@ -445,3 +447,27 @@ def replay_runs_by_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.profile_disagreement(_tables(spark, tables_dir), run_clock(spark))
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def ingest_lines_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the lines of ``tables_dir`` through intake; return the clean table."""
+    out = new_run_dir(spark, "ingest_lines_stream")
+    return intake.run_line_intake(spark, tables_dir, out)
+
+
+def ledger_monitor_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the ledger of ``tables_dir`` through the monitor; return its counts."""
+    out = new_run_dir(spark, "ledger_monitor_stream")
+    status = _tables(spark, tables_dir).status()
+    return monitor.run_ledger_monitor(spark, tables_dir, status, out)
+
+
+def reconcile_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decide the lines of ``tables_dir`` as a stream; return the appended rows."""
+    ws = _workspace(spark, tables_dir, "reconcile_stream")
+    return stream_reconcile.run_stream_reconcile(
+        ws, tables_dir, f"{ws.root}/_checkpoint", as_of=run_clock(spark)
+    )
