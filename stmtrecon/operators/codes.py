@@ -36,21 +36,22 @@ def link_orders_to_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
     ``lines`` counts distinct line ids with that code; ``hotel_statement_id``
     is set only when exactly one does.  Lines are reduced to one row per
-    code before the join; orders with a NULL code skip the join.
+    code before the join; orders with a NULL code are keyed by their own id
+    and marked unmatchable, so they spread evenly and match nothing.
     """
     per_code = (
         lines.filter(F.col("record_locator").isNotNull())
         .groupBy(F.lower("record_locator").alias("_code"))
         .agg(F.count_distinct("id").alias("_lines"), F.min("id").alias("_only"))
     )
-    keyed = orders.filter(F.col("record_locator").isNotNull()).select(
-        "id", F.lower("record_locator").alias("_code")
-    )
-    matched = keyed.join(per_code, "_code", "left").select("id", "_lines", "_only")
-    unkeyed = orders.filter(F.col("record_locator").isNull()).select(
-        "id", F.lit(None).cast("bigint").alias("_lines"), F.lit(None).cast("bigint").alias("_only")
+    keyed = orders.select(
+        "id",
+        F.coalesce(F.lower("record_locator"), F.col("id").cast("string")).alias("_code"),
+        F.col("record_locator").isNull().alias("_unmatchable"),
     )
-    both = matched.unionByName(unkeyed)
+    both = keyed.join(
+        per_code.withColumn("_unmatchable", F.lit(False)), ["_code", "_unmatchable"], "left"
+    ).select("id", "_lines", "_only")
     count = F.coalesce(F.col("_lines"), F.lit(0)).cast("bigint")
     return both.select(
         "id",

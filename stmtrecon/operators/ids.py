@@ -41,8 +41,12 @@ def assign_ids(
     """Add ``id_col`` = ``start`` + the row's 1-based rank by ``order``.
 
     ``bucket`` must never decrease along ``order``; ``order`` must be a
-    total order of the rows.
+    total order of the rows.  Numbering needs two passes over the rows
+    (bucket sizes, then ranks), so the input is checkpointed once to the
+    session's checkpoint folder instead of being computed twice; that also
+    cuts its lineage, so a lost executor recomputes nothing upstream.
     """
+    df = df.checkpoint(eager=True)
     ranked = df.withColumn("_bucket", bucket).withColumn(
         "_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
     )

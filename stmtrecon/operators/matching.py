@@ -83,16 +83,33 @@ def supplier_tolerances(suppliers: DataFrame) -> DataFrame:
     )
 
 
+def match_key(code, row_id):
+    """Join key columns that spread rows with a NULL code and never match.
+
+    A NULL code matches nothing, but as a join key all such rows would hash
+    to the partitions of a few (NULL, supplier) keys.  The first key column
+    takes the row's own id instead, and the second marks the row as
+    unmatchable (the order side always carries ``False``).
+    """
+    return (
+        F.coalesce(code, row_id.cast("string")).alias("_k"),
+        code.isNull().alias("_unmatchable"),
+    )
+
+
 def _order_side(orders: DataFrame) -> DataFrame:
-    return orders.select(
-        F.col("id").alias("payment_order_id"),
-        "record_locator",
+    return orders.filter(
+        F.col("record_locator").isNotNull() & F.col("supplier_id").isNotNull()
+    ).select(
+        F.col("record_locator").alias("_k"),
+        F.lit(False).alias("_unmatchable"),
         "supplier_id",
+        F.col("id").alias("payment_order_id"),
         "total_cost",
         "total_cost_currency",
         "checkin",
         "checkout",
-    ).filter(F.col("record_locator").isNotNull() & F.col("supplier_id").isNotNull())
+    )
 
 
 def match_candidates(
@@ -107,10 +124,10 @@ def match_candidates(
     supplier dimension, broadcast after a size check).  Lines then left-join
     open orders on (record_locator, supplier_id) exactly; the composite key
     is near-unique, so a hotel holding a large share of orders does not skew
-    the shuffle.  Lines with a NULL code cannot match and bypass the join, so
-    they never pile up in the one partition NULL keys hash to.  Several
-    matching orders give several rows; no match gives one row with NULL
-    order columns.  ``carry`` names extra line columns kept on every row.
+    the shuffle, and lines with a NULL code are spread by their own id (see
+    :func:`match_key`).  Several matching orders give several rows; no match
+    gives one row with NULL order columns.  ``carry`` names extra line
+    columns kept on every row.
     """
     tolerances = broadcast_if_small(supplier_tolerances(suppliers))
     lines = pending.select(
@@ -120,23 +137,12 @@ def match_candidates(
         "amount",
         "currency",
         *carry,
+        *match_key(F.col("record_locator"), F.col("id")),
     ).join(tolerances, "supplier_id", "inner")
-
-    keyed = lines.filter(F.col("record_locator").isNotNull())
-    matched = keyed.join(
-        _order_side(open_orders_df), ["record_locator", "supplier_id"], "left"
+    matched = lines.join(
+        _order_side(open_orders_df), ["_k", "_unmatchable", "supplier_id"], "left"
     )
-    unkeyed = lines.filter(F.col("record_locator").isNull())
-    for name, dtype in (
-        ("payment_order_id", "bigint"),
-        ("total_cost", "decimal(10,2)"),
-        ("total_cost_currency", "string"),
-        ("checkin", "timestamp_ntz"),
-        ("checkout", "timestamp_ntz"),
-    ):
-        unkeyed = unkeyed.withColumn(name, F.lit(None).cast(dtype))
-    columns = CANDIDATE_COLUMNS + tuple(carry)
-    return matched.select(*columns).unionByName(unkeyed.select(*columns))
+    return matched.select(*(CANDIDATE_COLUMNS + tuple(carry)))
 
 
 # --------------------------------------------------------------- legacy profile
