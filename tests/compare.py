@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 from decimal import Decimal
 
 import duckdb
@@ -53,3 +55,11 @@ def assert_same(spark_df, tables_dir: str, sql: str):
         missing = [r for r in exp if r not in set(got)][:5]
         extra = [r for r in got if r not in set(exp)][:5]
         raise AssertionError(f"rows differ; missing {missing}; extra {extra}")
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The physical plan as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode)
+    return out.getvalue()
