@@ -1,11 +1,11 @@
 """Column statistics of a table: rows, NULLs, distinct values and range.
 
-Replaces the source database's statistics gathering.  All statistics of all
-columns come from one aggregate over the raw table, then one row per column
-is produced from that single result row.  The exact form counts distinct
-values with ``count(DISTINCT)``, which Spark plans by expanding each row
-once per column; the approximate form uses HyperLogLog++ sketches that merge
-map-side and is the one to use at cluster scale.
+Replaces the source database's statistics gathering.  Rows, NULL counts,
+minimum and maximum of every column come from one aggregate over the raw
+table.  Distinct values are counted either exactly, from (column, value)
+pairs that are de-duplicated map-side and then counted per column, or
+approximately with one HyperLogLog++ sketch per column, which merges
+map-side and is the form to use at cluster scale.
 """
 
 from __future__ import annotations
@@ -13,41 +13,91 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Relative standard deviation of the distinct-count sketches: 2 % gives
+# about 1.6 % in practice (2^12 registers), so 19 estimates in 20 land
+# within 5 % of the exact count.  Smaller values make every sketch, and the
+# generated aggregation code, four times larger per halving.
+PROFILE_RSD = 0.02
 
-def table_profile(raw: DataFrame, exact: bool = True, rsd: float = 0.01) -> DataFrame:
+
+def _pairs(raw: DataFrame) -> DataFrame:
+    """(column index, value as text) for every non-NULL value."""
+    return (
+        raw.select(
+            F.explode(
+                F.array(
+                    *[
+                        F.struct(F.lit(i).alias("_i"), F.col(name).cast("string").alias("_v"))
+                        for i, name in enumerate(raw.columns)
+                    ]
+                )
+            ).alias("_p")
+        )
+        .select("_p._i", "_p._v")
+        .filter(F.col("_v").isNotNull())
+    )
+
+
+def _exact_distinct(raw: DataFrame) -> DataFrame:
+    return (
+        _pairs(raw).distinct().groupBy("_i").agg(F.count("*").alias("distinct_values"))
+    )
+
+
+def _approx_distinct(raw: DataFrame, rsd: float) -> DataFrame:
+    """One sketch per column, built map-side over the (column, value) pairs.
+
+    A single grouped sketch keeps the aggregation code small; one sketch
+    expression per column would multiply it by the number of columns.
+    """
+    return _pairs(raw).groupBy("_i").agg(F.approx_count_distinct("_v", rsd).alias("distinct_values"))
+
+
+def table_profile(raw: DataFrame, exact: bool = True, rsd: float = PROFILE_RSD) -> DataFrame:
     """One row per column: column_name, rows, nulls, distinct_values,
-    min_value, max_value (text forms of typed minimum and maximum).
+    min_value, max_value (text forms of the typed minimum and maximum).
 
     Strings compare as stored (case and spaces matter), by code point.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, name in enumerate(raw.columns):
-        col = F.col(name)
-        distinct = F.count_distinct(col) if exact else F.approx_count_distinct(col, rsd)
-        aggs += [
-            F.count(col).alias(f"_n{i}"),
-            distinct.alias(f"_d{i}"),
-            F.min(col).cast("string").alias(f"_lo{i}"),
-            F.max(col).cast("string").alias(f"_hi{i}"),
-        ]
-    summary = raw.agg(*aggs)
-    per_column = F.array(
+    stats = raw.agg(
+        F.count(F.lit(1)).alias("_rows"),
         *[
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.col(f"_n{i}").alias("non_null"),
-                F.col(f"_d{i}").alias("distinct_values"),
-                F.col(f"_lo{i}").alias("min_value"),
-                F.col(f"_hi{i}").alias("max_value"),
-            )
+            agg
             for i, name in enumerate(raw.columns)
-        ]
+            for agg in (
+                F.count(name).alias(f"_n{i}"),
+                F.min(name).cast("string").alias(f"_lo{i}"),
+                F.max(name).cast("string").alias(f"_hi{i}"),
+            )
+        ],
+    )
+    per_column = stats.select(
+        F.col("_rows"),
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("_i"),
+                        F.lit(name).alias("column_name"),
+                        F.col(f"_n{i}").alias("_non_null"),
+                        F.col(f"_lo{i}").alias("min_value"),
+                        F.col(f"_hi{i}").alias("max_value"),
+                    )
+                    for i, name in enumerate(raw.columns)
+                ]
+            )
+        ),
     )
-    return summary.select(F.col("_rows"), F.inline(per_column)).select(
-        "column_name",
-        F.col("_rows").cast("bigint").alias("rows"),
-        (F.col("_rows") - F.col("non_null")).cast("bigint").alias("nulls"),
-        F.col("distinct_values").cast("bigint").alias("distinct_values"),
-        "min_value",
-        "max_value",
+    distinct = _exact_distinct(raw) if exact else _approx_distinct(raw, rsd)
+    return (
+        per_column.join(F.broadcast(distinct), "_i", "left")
+        .orderBy("_i")
+        .select(
+            "column_name",
+            F.col("_rows").cast("bigint").alias("rows"),
+            (F.col("_rows") - F.col("_non_null")).cast("bigint").alias("nulls"),
+            F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint").alias("distinct_values"),
+            "min_value",
+            "max_value",
+        )
     )
