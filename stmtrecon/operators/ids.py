@@ -46,11 +46,11 @@ def assign_ids(
     session's checkpoint folder instead of being computed twice; that also
     cuts its lineage, so a lost executor recomputes nothing upstream.
     """
-    df = df.checkpoint(eager=True)
-    ranked = df.withColumn("_bucket", bucket).withColumn(
+    df = df.checkpoint(eager=True).withColumn("_bucket", bucket)
+    ranked = df.withColumn(
         "_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
     )
-    sizes = ranked.groupBy("_bucket").agg(F.max("_rank").alias("_size"))
+    sizes = df.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         "_bucket", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset")
