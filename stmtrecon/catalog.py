@@ -471,3 +471,11 @@ def reconcile_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_reconcile.run_stream_reconcile(
         ws, tables_dir, f"{ws.root}/_checkpoint", as_of=run_clock(spark)
     )
+
+
+def misdirected_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    ledger = t.ledger()
+    return codes.misdirected_claims(
+        matching.pending_lines(t.lines(), ledger), matching.open_orders(t.orders(), ledger)
+    )

@@ -58,3 +58,37 @@ def link_orders_to_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
         F.when(count == 1, F.col("_only")).alias("hotel_statement_id"),
         count.alias("lines"),
     )
+
+
+def misdirected_claims(pending: DataFrame, open_orders: DataFrame) -> DataFrame:
+    """Pending lines whose code has no open order at their own hotel but has
+    one at another hotel, such as a claim filed under the wrong supplier.
+
+    One row per line: ``orders`` counts the open orders carrying the code
+    (all at other hotels), and the lowest-id one is named with its hotel.
+    Orders are reduced to one row per code before the join, so a code
+    shared by many orders never multiplies the lines.
+    """
+    keyed = pending.filter(
+        F.col("record_locator").isNotNull() & F.col("supplier_id").isNotNull()
+    ).select(F.col("id").alias("hotel_statement_id"), "supplier_id", "record_locator")
+    own = open_orders.select("record_locator", "supplier_id").filter(
+        F.col("record_locator").isNotNull() & F.col("supplier_id").isNotNull()
+    )
+    unmatched = keyed.join(own, ["record_locator", "supplier_id"], "left_anti")
+    per_code = (
+        open_orders.filter(F.col("record_locator").isNotNull())
+        .groupBy("record_locator")
+        .agg(
+            F.count("*").alias("orders"),
+            F.min_by(F.struct(F.col("id"), F.col("supplier_id")), F.col("id")).alias("_first"),
+        )
+    )
+    return unmatched.join(per_code, "record_locator").select(
+        "hotel_statement_id",
+        "supplier_id",
+        "record_locator",
+        "orders",
+        F.col("_first.id").alias("payment_order_id"),
+        F.col("_first.supplier_id").alias("order_supplier_id"),
+    )
