@@ -105,7 +105,7 @@ def adjustment(status_id: Column, total_cost: Column, amount: Column) -> Column:
 
     Rounded to cents and cast to the ledger's decimal(10,2) only on accepted
     rows; with ANSI mode on, a value the ledger column cannot hold raises, as
-    the source's insert would.
+    an insert into that column would.
     """
     return F.when(
         status_id == int(Status.CONCILIATED),

@@ -1,7 +1,7 @@
 """Integrity checks, each returning the violating rows (empty when clean).
 
-Parquet tables cannot enforce constraints, so every constraint of the source
-schema is a job here: primary and foreign keys, unique and upper-case
+Parquet tables cannot enforce constraints, so every constraint of the table
+definitions is a job here: primary and foreign keys, unique and upper-case
 booking codes, and declared column sizes.  A strict run refuses to write
 when any check finds a row.
 """

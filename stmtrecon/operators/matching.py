@@ -40,8 +40,8 @@ CANDIDATE_COLUMNS = (
 def null_line_id_blocks(ledger: DataFrame) -> Column:
     """True when some ledger row has a NULL line id.
 
-    The source's ``id NOT IN (ledger line ids)`` is then unknown for every
-    line, so nothing is pending.  Planned as a one-shot EXISTS subquery whose
+    An ``id NOT IN (ledger line ids)`` test is then unknown for every line,
+    so nothing is pending.  Planned as a one-shot EXISTS subquery whose
     ``IS NULL`` filter is pushed into the ledger scan.
     """
     return ledger.filter(F.col("hotel_statement_id").isNull()).exists()

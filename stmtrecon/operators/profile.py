@@ -1,6 +1,6 @@
 """Column statistics of a table: rows, NULLs, distinct values and range.
 
-Replaces the source database's statistics gathering.  Rows, NULL counts,
+Stands in for a database's statistics gathering.  Rows, NULL counts,
 minimum and maximum of every column come from one aggregate over the raw
 table.  Distinct values are counted either exactly, from (column, value)
 pairs that are de-duplicated map-side and then counted per column, or

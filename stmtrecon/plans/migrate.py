@@ -1,11 +1,11 @@
 """Move the legacy tables to the final layout.
 
 Statement locators and status columns go; each ledger row carries its
-outcome as a status code.  The source migration added the code without
-filling it, so ledger rows decided before it vanished from the views and
-their lines showed PENDING yet were never decided again.  Here the code is
+outcome as a status code.  Adding the code column without filling it would
+make ledger rows decided before the migration vanish from the views, and
+their lines show PENDING yet never be decided again.  Here the code is
 back-filled from the row's status name by default; ``backfill=False``
-reproduces the source behaviour, and :func:`reopened_after_migration` lists
+reproduces that loss, and :func:`reopened_after_migration` lists
 what that would reopen.
 """
 

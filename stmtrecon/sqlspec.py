@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some named jobs return.
+"""SQL specifications (DuckDB dialect) stating what some named jobs return.
 
 Each ``*.sql`` file beside a module is the body of one query over the
 conformed tables ``c_lines``, ``c_orders``, ``c_suppliers``, ``c_ledger`` and
@@ -25,7 +25,7 @@ def _shared_views() -> str:
     )
 
 
-def reference_sql() -> dict[str, str]:
+def sql_specs() -> dict[str, str]:
     """Query name -> full DuckDB SQL over the raw tables."""
     prefix = _shared_views()
     out = {}

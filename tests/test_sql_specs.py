@@ -1,17 +1,17 @@
-"""Every named job that has reference SQL returns exactly what the SQL does."""
+"""Every named job with an SQL specification returns exactly what the SQL does."""
 
 from __future__ import annotations
 
 import pytest
 
 from stmtrecon import catalog
-from stmtrecon.oracle import reference_sql
+from stmtrecon.sqlspec import sql_specs
 from tests.compare import assert_same
 
-SQL = reference_sql()
+SQL = sql_specs()
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_sql_spec(spark, sf001, name):
     job = getattr(catalog, name)
     assert_same(job(spark, sf001), sf001, SQL[name])
