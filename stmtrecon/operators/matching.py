@@ -145,6 +145,42 @@ def match_candidates(
     return matched.select(*(CANDIDATE_COLUMNS + tuple(carry)))
 
 
+def match_open_orders(
+    pending: DataFrame,
+    suppliers: DataFrame,
+    orders: DataFrame,
+    ledger: DataFrame,
+    carry: tuple[str, ...] = (),
+) -> DataFrame:
+    """:func:`match_candidates` against :func:`open_orders`, planned so the
+    order table is shuffled once.
+
+    Only orders whose (code, supplier) some pending line carries can match,
+    so orders are first semi-joined with those keys (one shuffle of the
+    order table, by the match key); the ledger anti join and the final left
+    join then run on that small remainder.  The pending lines are
+    checkpointed once, since both the key side and the match read them.
+    The result is the same as matching every pending line against every
+    open order.
+    """
+    tolerances = broadcast_if_small(supplier_tolerances(suppliers))
+    lines = pending.select(
+        F.col("id").alias("hotel_statement_id"),
+        "supplier_id",
+        "record_locator",
+        "amount",
+        "currency",
+        *carry,
+        *match_key(F.col("record_locator"), F.col("id")),
+    ).join(tolerances, "supplier_id", "inner").checkpoint(eager=True)
+    key = ["_k", "_unmatchable", "supplier_id"]
+    wanted = _order_side(orders).join(lines.select(*key), key, "left_semi")
+    used = ledger.select(F.col("payment_order_id")).filter(F.col("payment_order_id").isNotNull())
+    still_open = wanted.join(used, "payment_order_id", "left_anti")
+    matched = lines.join(still_open, key, "left")
+    return matched.select(*(CANDIDATE_COLUMNS + tuple(carry)))
+
+
 # --------------------------------------------------------------- legacy profile
 
 

@@ -39,8 +39,7 @@ def candidates_of(
     ``carry`` names extra line columns to keep on every candidate row.
     """
     pending = matching.pending_lines(lines, ledger)
-    open_ = matching.open_orders(orders, ledger)
-    return matching.match_candidates(pending, suppliers, open_, carry)
+    return matching.match_open_orders(pending, suppliers, orders, ledger, carry)
 
 
 def candidates(tables: TableSet) -> DataFrame:
