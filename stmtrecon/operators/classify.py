@@ -37,33 +37,35 @@ def first_claim_wins(decided: DataFrame, position: Column) -> DataFrame:
     combined aggregate (so an order claimed by very many lines costs no
     skewed task), joined back, and every later line of that order becomes
     NOT_FOUND with no order.  Earlier lines keep their decision: they saw
-    the order open.  Lines without an order never enter the aggregate.
+    the order open.  Lines without an order join on a key of their own that
+    matches nothing, so they neither gather in one partition nor need a
+    second pass.
     """
     accepted = (
         decided.filter(F.col("status_id") == int(Status.CONCILIATED))
-        .groupBy("payment_order_id")
+        .groupBy(F.col("payment_order_id").alias("_k"))
         .agg(F.min(position).alias("_first_accept"))
+        .withColumn("_unmatchable", F.lit(False))
     )
+    keyed = decided.withColumn(
+        "_k", F.coalesce(F.col("payment_order_id"), F.col("hotel_statement_id"))
+    ).withColumn("_unmatchable", F.col("payment_order_id").isNull())
+    joined = keyed.join(accepted, ["_k", "_unmatchable"], "left")
     later = (
         F.col("status_id").isNotNull()
         & F.col("_first_accept").isNotNull()
         & (position > F.col("_first_accept"))
     )
-    keyed = decided.filter(F.col("payment_order_id").isNotNull()).join(
-        accepted, "payment_order_id", "left"
-    )
-    resolved = (
-        keyed.withColumn("_later", later)
+    return (
+        joined.withColumn("_later", later)
         .withColumn(
             "status_id",
             F.when(F.col("_later"), F.lit(int(Status.NOT_FOUND))).otherwise(F.col("status_id")),
         )
         .withColumn("adjustment_amount", F.when(~F.col("_later"), F.col("adjustment_amount")))
         .withColumn("payment_order_id", F.when(~F.col("_later"), F.col("payment_order_id")))
-        .drop("_first_accept", "_later")
+        .drop("_k", "_unmatchable", "_first_accept", "_later")
     )
-    unkeyed = decided.filter(F.col("payment_order_id").isNull())
-    return resolved.unionByName(unkeyed)
 
 
 def classify_legacy(candidates: DataFrame, as_of: Column) -> DataFrame:
@@ -71,13 +73,17 @@ def classify_legacy(candidates: DataFrame, as_of: Column) -> DataFrame:
 
     Blocked lines get a NULL status.  Every other line is decided as if its
     order were open, then the first accepted claim in statement order uses
-    the order up.  ERROR_TOLERANCE leaves the order available.
+    the order up.  ERROR_TOLERANCE leaves the order available.  The
+    as-if-open decisions are checkpointed once, since the first-claim
+    aggregate and the join back both read them.
     """
     decided = classify(candidates, as_of)
     blocked = F.col("blocked").isNotNull()
-    decided = decided.withColumn(
-        "status_id", F.when(~blocked, F.col("status_id")).cast("int")
-    ).withColumn("adjustment_amount", F.when(~blocked, F.col("adjustment_amount")))
+    decided = (
+        decided.withColumn("status_id", F.when(~blocked, F.col("status_id")).cast("int"))
+        .withColumn("adjustment_amount", F.when(~blocked, F.col("adjustment_amount")))
+        .checkpoint(eager=True)
+    )
     position = F.struct("statement_locator", "hotel_statement_id")
     resolved = first_claim_wins(decided, position)
     carries_order = F.col("status_id").isin(int(Status.ERROR_TOLERANCE), int(Status.CONCILIATED))

@@ -278,6 +278,7 @@ def legacy_candidates(
     )
     work = filter_pending(lines).filter(F.col("statement_locator").isNotNull())
     keys = pending_order_keys(orders)
+    code_key, unmatchable = match_key(F.lower("record_locator"), F.col("id"))
     joined = (
         work.select(
             F.col("id").alias("hotel_statement_id"),
@@ -286,10 +287,15 @@ def legacy_candidates(
             "record_locator",
             "amount",
             "currency",
-            F.lower("record_locator").alias("code_key"),
+            code_key.alias("code_key"),
+            unmatchable,
         )
         .join(tolerances, "supplier_id", "left")
-        .join(keys, ["supplier_id", "code_key"], "left")
+        .join(
+            keys.withColumn("_unmatchable", F.lit(False)),
+            ["supplier_id", "code_key", "_unmatchable"],
+            "left",
+        )
     )
     order_count = F.coalesce(F.col("orders"), F.lit(0)).cast("bigint")
     blocked = F.when(F.col("supplier_known").isNull(), F.lit("NO_SUPPLIER")).when(
