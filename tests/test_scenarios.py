@@ -266,3 +266,22 @@ def test_view_modified_is_null_when_the_line_has_none(spark, folder):
     rows = {r["id"]: r for r in views.line_status_view(t.lines(), views.ledger_view(t.ledger(), t.status())).collect()}
     assert rows[1]["modified"] is None
     assert rows[2]["modified"] == FUTURE and rows[2]["status"] == "NOT_FOUND"
+
+
+def test_link_orders_writes_or_refuses(spark, folder):
+    from stmtrecon.plans import linking
+
+    t = write_tables(
+        spark,
+        folder,
+        suppliers=[supplier(1), supplier(2)],
+        orders=[order(10, "ABC123"), order(11, "DEF456"), order(12, None)],
+        lines=[line(1, "abc123", supplier_id=2), line(2, "DEF456"), line(3, "def456"), line(3, "def456")],
+    )
+    ws = Workspace(t, new_run_dir(spark, "test"))
+    with pytest.raises(linking.AmbiguousLink):
+        linking.run_link_orders(ws, strict=True)
+    assert ws.versions() == []
+    _, stamped = linking.run_link_orders(ws)
+    got = {r["id"]: r["hotel_statement_id"] for r in stamped.collect()}
+    assert got == {10: 1, 11: None, 12: None}
