@@ -285,3 +285,28 @@ def test_link_orders_writes_or_refuses(spark, folder):
     _, stamped = linking.run_link_orders(ws)
     got = {r["id"]: r["hotel_statement_id"] for r in stamped.collect()}
     assert got == {10: 1, 11: None, 12: None}
+
+
+def test_both_matchers_agree(spark, sf0001):
+    from stmtrecon.sources.tables import TableSet
+    from tests.compare import normalise
+
+    t = TableSet.from_dir(spark, sf0001)
+    ledger = t.ledger()
+    pending = matching.pending_lines(t.lines(), ledger)
+    direct = matching.match_candidates(pending, t.suppliers(), matching.open_orders(t.orders(), ledger))
+    reduced = matching.match_open_orders(pending, t.suppliers(), t.orders(), ledger)
+    assert normalise(tuple(r) for r in direct.collect()) == normalise(tuple(r) for r in reduced.collect())
+
+
+def test_stopped_publish_is_invisible_and_not_reused(spark, folder):
+    t = write_tables(
+        spark, folder, suppliers=[supplier(1)], orders=[order(10, "ABC123")], lines=[line(1, "ABC123")]
+    )
+    ws = Workspace(t, new_run_dir(spark, "test"))
+    # A run that stopped after writing its staging folder but before publishing.
+    final.new_ledger_rows(t, AS_OF).write.parquet(f"{ws.root}/_staging/stopped/ledger_rows")
+    assert ws.current().ledger().count() == 0
+    result = final.run_reconcile_all(ws, AS_OF)
+    assert result.appended.count() == 1
+    assert ws.current().ledger().count() == 1
