@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stmtrecon.functions import rules
 from stmtrecon.functions.status import Status, label_of, name_of
-from stmtrecon.operators.ids import assign_ids, id_bucket, next_id_after
+from stmtrecon.operators.ids import assign_ids, next_id_after, order_tail
 
 
 def classify(candidates: DataFrame, as_of: Column) -> DataFrame:
@@ -121,7 +121,8 @@ def ledger_rows(decided: DataFrame, ledger: DataFrame, as_of: Column) -> DataFra
     )
     with_ids = assign_ids(
         shaped,
-        id_bucket(F.col("hotel_statement_id")),
+        "hotel_statement_id",
+        order_tail(F.col("payment_order_id").isNotNull(), F.col("_candidate_order")),
         [
             F.col("hotel_statement_id"),
             F.col("payment_order_id").asc_nulls_first(),
@@ -150,7 +151,8 @@ def legacy_ledger_rows(decided: DataFrame, ledger: DataFrame, as_of: Column) ->
     )
     with_ids = assign_ids(
         shaped,
-        id_bucket(F.col("hotel_statement_id")),
+        "hotel_statement_id",
+        F.lit(0),
         [F.col("hotel_statement_id")],
         next_id_after(ledger),
     )

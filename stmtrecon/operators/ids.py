@@ -4,61 +4,106 @@ A global ``row_number()`` would pull every row into one task, and
 ``monotonically_increasing_id`` depends on partitioning.  Instead rows are
 ranked inside *buckets* that are contiguous ranges of the ordering, and each
 bucket is shifted by the number of rows in all earlier buckets.  Only the
-table of bucket sizes is ordered globally, and its size is bounded by the
-id range (ids hold at most ten digits), so broadcasting it is safe.
+table of bucket sizes is ordered globally.
+
+Buckets are ranges of 2^20 keys (line ids), further split around *hot*
+keys: a key holding more than ``hot_rows`` rows (one line matching very many
+orders) gets buckets of its own, cut along the rest of the sort order, so no
+bucket needs more than about ``hot_rows`` rows in one task.  Hot keys are at
+most rows / ``hot_rows``, so the bucket table stays small.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Line ids per bucket: 2**20 ids, so ten-digit ids give at most ~19,000
-# buckets (negative ids included).
+# Keys per base bucket: ten-digit ids give at most ~19,000 base buckets.
 BUCKET_WIDTH = 1 << 20
-_BUCKET_OFFSET = 1 << 14
+# A key with more rows than this is split over several buckets.
+HOT_ROWS = 1_000_000
 
 
-def id_bucket(key: Column, group: Column | None = None) -> Column:
-    """Bucket number that increases with (``group``, ``key``).
+def order_tail(carries_order: Column, order_id: Column) -> Column:
+    """A long that increases with (order kept: no, then yes; order id, NULL first).
 
-    ``key`` is a ten-digit id; ``group`` an optional small non-negative
-    leading sort key, such as a month number.
+    Ledger rows of one line sort by the kept order id with NULL first, then
+    by the candidate order id; rows keeping no order come first.  Order ids
+    hold at most ten digits, below 2^34.
     """
-    bucket = F.floor(key / F.lit(BUCKET_WIDTH)).cast("bigint") + F.lit(_BUCKET_OFFSET)
-    if group is None:
-        return bucket
-    return group.cast("bigint") * F.lit(4 * _BUCKET_OFFSET) + bucket
+    shifted = F.when(order_id.isNull(), F.lit(0)).otherwise(order_id + F.lit(1 << 34))
+    return F.when(carries_order, F.lit(1 << 36)).otherwise(F.lit(0)) + shifted
 
 
 def assign_ids(
     df: DataFrame,
-    bucket: Column,
+    key: str,
+    tail: Column,
     order: list[Column],
     start: Column,
+    group: Column | None = None,
     id_col: str = "id",
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Add ``id_col`` = ``start`` + the row's 1-based rank by ``order``.
 
-    ``bucket`` must never decrease along ``order``; ``order`` must be a
-    total order of the rows.  Numbering needs two passes over the rows
-    (bucket sizes, then ranks), so the input is checkpointed once to the
-    session's checkpoint folder instead of being computed twice; that also
-    cuts its lineage, so a lost executor recomputes nothing upstream.
+    ``order`` must be a total order equal to (``group``, ``key``, ``tail``):
+    ``group`` an optional small leading key (such as a run number), ``key`` a
+    ten-digit id column, ``tail`` a long that increases along the rest of the
+    order.  Numbering needs two passes over the rows (bucket sizes, then
+    ranks), so the input is checkpointed once to the session's checkpoint
+    folder instead of being computed twice; that also cuts its lineage, so a
+    lost executor recomputes nothing upstream.
     """
-    df = df.checkpoint(eager=True).withColumn("_bucket", bucket)
-    ranked = df.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
+    spark = df.sparkSession
+    rows = (
+        df.checkpoint(eager=True)
+        .withColumn("_g", group if group is not None else F.lit(0))
+        .withColumn("_b", F.floor(F.col(key) / F.lit(BUCKET_WIDTH)).cast("bigint"))
+        .withColumn("_t", tail.cast("bigint"))
+    )
+    hot = (
+        rows.groupBy("_g", "_b", key)
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_lo"), F.max("_t").alias("_hi"))
+        .filter(F.col("_n") > hot_rows)
+        .collect()
     )
-    sizes = df.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        "_bucket", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset")
+    if hot:
+        hot_keys = spark.createDataFrame(
+            [
+                (r["_g"], r["_b"], r[key], r["_lo"], max(1, math.ceil((r["_hi"] - r["_lo"] + 1) / math.ceil(r["_n"] / hot_rows))))
+                for r in hot
+            ],
+            f"_g {rows.schema['_g'].dataType.simpleString()}, _b bigint, {key} bigint, _lo bigint, _width bigint",
+        )
+        per_bucket = hot_keys.groupBy("_g", "_b").agg(F.sort_array(F.collect_list(key)).alias("_hots"))
+        rows = rows.join(F.broadcast(per_bucket), ["_g", "_b"], "left").join(
+            F.broadcast(hot_keys), ["_g", "_b", key], "left"
+        )
+        hots = F.coalesce(F.col("_hots"), F.array().cast("array<bigint>"))
+        is_hot = F.col("_width").isNotNull()
+        before = F.size(F.filter(hots, lambda h: h < F.col(key)))
+        rows = rows.withColumn(
+            "_seg", F.lit(2) * before + F.when(is_hot, F.lit(1)).otherwise(F.lit(0))
+        ).withColumn(
+            "_sub",
+            F.when(is_hot, F.floor((F.col("_t") - F.col("_lo")) / F.col("_width"))).otherwise(F.lit(0)).cast("bigint"),
+        ).drop("_hots", "_lo", "_width")
+    else:
+        rows = rows.withColumn("_seg", F.lit(0)).withColumn("_sub", F.lit(0).cast("bigint"))
+    bucket = ["_g", "_b", "_seg", "_sub"]
+    ranked = rows.withColumn(
+        "_rank", F.row_number().over(Window.partitionBy(*bucket).orderBy(*order))
     )
+    sizes = rows.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.orderBy(*bucket).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*bucket, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
     return (
-        ranked.join(F.broadcast(offsets), "_bucket")
+        ranked.join(F.broadcast(offsets), bucket)
         .withColumn(id_col, (start + F.col("_offset") + F.col("_rank")).cast("bigint"))
-        .drop("_bucket", "_rank", "_offset")
+        .drop(*bucket, "_t", "_rank", "_offset")
     )
 
 
