@@ -224,7 +224,7 @@ def check_pk_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_fk_line_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return checks.foreign_key_violations(t.lines(), t.suppliers(), "supplier_id")
+    return checks.foreign_key_violations(t.lines_with_copies(), t.suppliers(), "supplier_id")
 
 
 def check_fk_order_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,10 +36,12 @@ def primary_key_violations(raw: DataFrame, key: str = "id") -> DataFrame:
 def foreign_key_violations(
     child: DataFrame, parent: DataFrame, column: str, parent_key: str = "id"
 ) -> DataFrame:
-    """Child rows whose non-NULL ``column`` names no parent row.
+    """Child rows whose non-NULL ``column`` names no parent row, one per id.
 
-    ``child`` must hold one row per id.  The parent key set is broadcast
-    after a size check, otherwise both sides shuffle on the key.
+    ``child`` may hold exact copies of a row: the anti join runs on the rows
+    as they are and only the (few) violations are de-duplicated.  The parent
+    key set is broadcast after a size check, otherwise both sides shuffle on
+    the key.
     """
     keys = parent.select(F.col(parent_key).alias(column)).filter(F.col(column).isNotNull())
     return (
@@ -47,6 +49,7 @@ def foreign_key_violations(
         .filter(F.col(column).isNotNull())
         .join(broadcast_if_small(keys), column, "left_anti")
         .select("id", column)
+        .dropDuplicates(["id"])
     )
 
 

@@ -18,14 +18,20 @@ ROWS_PER_FILE = 2_000_000
 
 
 def cluster_table(
-    df: DataFrame, keys: list[str], path: str, rows_per_file: int = ROWS_PER_FILE
+    df: DataFrame,
+    keys: list[str],
+    path: str,
+    rows_per_file: int = ROWS_PER_FILE,
+    rows: int | None = None,
 ) -> DataFrame:
     """Write ``df`` range-partitioned and sorted by ``keys``; return the new table.
 
-    The file count comes from the row count, so files are few and of similar
-    size at any scale.  Rows and values are unchanged.
+    The file count comes from the row count (``rows`` when the caller knows
+    an upper bound, else counted), so files are few and of similar size at
+    any scale.  Rows and values are unchanged.
     """
-    rows = df.count()
+    if rows is None:
+        rows = df.count()
     files = max(1, math.ceil(rows / rows_per_file))
     (
         df.repartitionByRange(files, *keys)

@@ -56,17 +56,21 @@ def run_ingest(base: TableSet, out_dir: str) -> IngestResult:
     clean = base
     for name in TABLE_NAMES:
         raw = base.raw(name)
+        rows_read = raw.count()
         kept, quarantined = split_by_bounds(raw, name)
         quarantined.write.mode("errorifexists").parquet(f"{out}/quarantine/{name}")
         conformed = conform(kept)
         if name == LINES:
             conformed = one_per_id(conformed)
-        written = cluster_table(conformed, CLUSTER_KEYS[name], f"{out}/tables/{name}")
+        written = cluster_table(
+            conformed, CLUSTER_KEYS[name], f"{out}/tables/{name}", rows=rows_read
+        )
         clean = clean.with_paths(name, [f"{out}/tables/{name}"])
+        # Counts of written Parquet come from file footers, not a data scan.
         counts.append(
             (
                 name,
-                raw.count(),
+                rows_read,
                 written.count(),
                 spark.read.parquet(f"{out}/quarantine/{name}").count(),
             )

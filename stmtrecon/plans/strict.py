@@ -28,7 +28,7 @@ STRICT_CHECKS: dict[str, Callable[[TableSet], DataFrame]] = {
     "check_pk_suppliers": lambda t: checks.primary_key_violations(t.raw(SUPPLIERS)),
     "check_pk_ledger": lambda t: checks.primary_key_violations(t.raw(LEDGER)),
     "check_fk_line_supplier": lambda t: checks.foreign_key_violations(
-        t.lines(), t.suppliers(), "supplier_id"
+        t.lines_with_copies(), t.suppliers(), "supplier_id"
     ),
     "check_fk_order_supplier": lambda t: checks.foreign_key_violations(
         t.orders(), t.suppliers(), "supplier_id"
