@@ -144,3 +144,25 @@ class Workspace:
         """The ledger rows one published version appended."""
         return self.spark.read.parquet(f"{version}/{LEDGER_ROWS}")
 
+
+def write_once(df: DataFrame, target: str) -> bool:
+    """Write ``df`` as the Parquet folder ``target`` unless it already exists.
+
+    The rows go to a hidden staging folder beside ``target`` first and are
+    published with one rename, so ``target`` is either absent or complete.
+    Used for per-batch stream output: a batch replayed after a restart has
+    the same rows, so finding its folder means the work is already done.
+    Returns whether this call wrote the folder.
+    """
+    fs = _FileSystem(df.sparkSession)
+    if fs.exists(target):
+        return False
+    parent, name = target.rstrip("/").rsplit("/", 1)
+    staging = f"{parent}/_staging/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(staging)
+    if fs.exists(target):
+        return False
+    fs.mkdirs(parent)
+    fs.rename(staging, target)
+    return True
+

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from stmtrecon.operators.checks import bounds_failure_names
 from stmtrecon.sources.schemas import LINES, SCHEMAS
 from stmtrecon.sources.tables import conform
+from stmtrecon.sources.workspace import write_once
 from stmtrecon.streaming.sources import batch_folder, read_landing
 
 
@@ -44,8 +45,8 @@ def start_line_intake(
         batch.persist()
         kept = batch.filter(F.size("failed_columns") == 0).drop("failed_columns")
         bad = batch.filter(F.size("failed_columns") > 0)
-        kept.write.mode("overwrite").parquet(batch_folder(f"{out}/lines", batch_id))
-        bad.write.mode("overwrite").parquet(batch_folder(f"{out}/quarantine", batch_id))
+        write_once(kept, batch_folder(f"{out}/lines", batch_id))
+        write_once(bad, batch_folder(f"{out}/quarantine", batch_id))
         batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(write_batch).option(

@@ -3,7 +3,7 @@
 The ledger stream joins the fixed five-row status dimension (stream-static
 join, broadcast), and a complete-mode aggregate keeps one small state row
 per outcome.  Each batch writes the whole current result into its own
-folder; readers take the newest.  A restart resumes from the checkpointed
+folder, once; readers take the newest.  A restart resumes from the checkpointed
 state, so no row is counted twice.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stmtrecon.operators.views import ledger_view
 from stmtrecon.sources.schemas import LEDGER
 from stmtrecon.sources.tables import conform
+from stmtrecon.sources.workspace import write_once
 from stmtrecon.streaming.sources import batch_folder, read_landing
 
 
@@ -39,7 +40,7 @@ def start_ledger_monitor(
     counts = outcome_counts(read_landing(spark, landing_dir, LEDGER, files_per_batch), status)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(f"{out}/counts", batch_id))
+        write_once(batch, batch_folder(f"{out}/counts", batch_id))
 
     writer = (
         counts.writeStream.outputMode("complete")
