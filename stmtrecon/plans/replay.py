@@ -157,30 +157,18 @@ def _next_month(first_day: str) -> str:
     return f"{y:04d}-{m:02d}-01 00:00:00"
 
 
-def _done_labels(workspace: Workspace) -> set[str]:
-    spark = workspace.spark
-    done = set()
-    for version in workspace.versions():
-        try:
-            rows = spark.read.parquet(f"{version}/{RUN_LABEL}").collect()
-        except Exception:
-            continue
-        done.update(r[0] for r in rows)
-    return done
-
-
 def run_replay(workspace: Workspace) -> list[str]:
     """Run the main job once per month, publishing each run before the next.
 
-    Months already published in ``workspace`` are skipped, so a stopped
-    replay resumes after its last completed month.  Returns the versions
+    Months up to the newest published one are skipped, so a stopped replay
+    resumes after its last completed month.  Returns the versions
     published by this call.
     """
     spark = workspace.spark
     published = []
-    done = _done_labels(workspace)
+    last = workspace.latest_label(RUN_LABEL)
     for month in _months(workspace.base):
-        if month in done:
+        if last is not None and month <= last:
             continue
         as_of = _next_month(month)
         tables = workspace.current()

@@ -140,6 +140,14 @@ class Workspace:
         fs.rename(staging, target)
         return target
 
+    def latest_label(self, label_table: str) -> str | None:
+        """The label the newest published version carries in ``label_table``."""
+        versions = self.versions()
+        if not versions or label_table not in self._fs().list_dirs(versions[-1]):
+            return None
+        row = self.spark.read.parquet(f"{versions[-1]}/{label_table}").first()
+        return row[0] if row else None
+
     def ledger_rows_of(self, version: str) -> DataFrame:
         """The ledger rows one published version appended."""
         return self.spark.read.parquet(f"{version}/{LEDGER_ROWS}")

@@ -3,8 +3,9 @@
 Each micro-batch of new (conformed, de-duplicated) lines runs the final
 profile's decision against the ledger as earlier batches and runs left it,
 and appends its rows through the same all-or-nothing publish as the nightly
-job.  A batch already published (found by its label) is skipped, so a
-replay after a restart appends nothing twice.  Lines that the ledger already
+job.  A restart can only replay the most recent batch, so a batch whose
+label the newest published version carries is skipped and nothing is
+appended twice.  Lines that the ledger already
 names are not pending and produce nothing.
 """
 
@@ -31,17 +32,6 @@ LEDGER_ROWS_SCHEMA = (
 )
 
 
-def _published_labels(workspace: Workspace) -> set[str]:
-    spark = workspace.spark
-    labels: set[str] = set()
-    for version in workspace.versions():
-        try:
-            labels.update(r[0] for r in spark.read.parquet(f"{version}/{BATCH_LABEL}").collect())
-        except Exception:
-            continue
-    return labels
-
-
 def decide_batch(workspace: Workspace, lines: DataFrame, as_of: str | datetime) -> DataFrame:
     """Ledger rows for one batch of conformed lines against the current state."""
     tables = workspace.current()
@@ -69,7 +59,8 @@ def start_stream_reconcile(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
-        if label in _published_labels(workspace):
+        # Only the most recent batch can be replayed after a restart.
+        if workspace.latest_label(BATCH_LABEL) == label:
             return
         clock = as_of or datetime.now().replace(microsecond=0)
         rows = decide_batch(workspace, batch, clock)
