@@ -42,22 +42,27 @@ def _workspace(spark: SparkSession, tables_dir: str, purpose: str) -> Workspace:
 
 
 def conform_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statement lines under their fixed schema, conformed, one row per id."""
     return _tables(spark, tables_dir).lines()
 
 
 def conform_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment orders under their fixed schema, conformed."""
     return _tables(spark, tables_dir).orders()
 
 
 def conform_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hotels under their fixed schema, conformed."""
     return _tables(spark, tables_dir).suppliers()
 
 
 def conform_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows under their fixed schema, conformed."""
     return _tables(spark, tables_dir).ledger()
 
 
 def status_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five outcome codes with their right-trimmed names."""
     return _tables(spark, tables_dir).status().select("id", "name")
 
 
@@ -65,26 +70,31 @@ def status_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pending_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines no ledger row names yet: the final profile's work list."""
     t = _tables(spark, tables_dir)
     return matching.pending_lines(t.lines(), t.ledger())
 
 
 def open_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders no ledger decision has used yet: the only ones a line may match."""
     t = _tables(spark, tables_dir)
     return matching.open_orders(t.orders(), t.ledger())
 
 
 def match_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each pending line with its hotel's tolerances and its open order(s)."""
     return final.candidates(_tables(spark, tables_dir))
 
 
 def classify_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dry run: the outcome and adjustment each candidate would get."""
     return final.decisions(_tables(spark, tables_dir), run_clock(spark)).select(
         "hotel_statement_id", "payment_order_id", "status_id", "adjustment_amount"
     )
 
 
 def decision_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A readable line per decision for operators checking a run."""
     return _trace(final.decisions(_tables(spark, tables_dir), run_clock(spark)))
 
 
@@ -98,35 +108,42 @@ def reconcile_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_pending_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legacy work list: lines whose own status still says PENDING."""
     return matching.filter_pending(_tables(spark, tables_dir).lines())
 
 
 def filter_pending_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legacy open orders: orders whose own status still says PENDING."""
     return matching.filter_pending(_tables(spark, tables_dir).orders())
 
 
 def pending_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statements with pending lines, and how many: the legacy outer loop."""
     return matching.pending_statements(_tables(spark, tables_dir).lines())
 
 
 def legacy_blockers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Work-list lines that would abort a legacy run, with the reason."""
     t = _tables(spark, tables_dir)
     return matching.legacy_blockers(t.lines(), t.orders(), t.suppliers())
 
 
 def classify_lines_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dry run of the legacy decision, first accepted claim per order winning."""
     return legacy.decisions(_tables(spark, tables_dir), run_clock(spark)).select(
         "hotel_statement_id", "payment_order_id", "status_id", "adjustment_amount"
     )
 
 
 def update_line_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All lines as a legacy run would leave them."""
     t = _tables(spark, tables_dir)
     as_of = run_clock(spark)
     return legacy.updated_lines(t.lines(), legacy.decisions(t, as_of), as_of_literal(as_of))
 
 
 def update_order_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All orders as a legacy run would leave them."""
     t = _tables(spark, tables_dir)
     as_of = run_clock(spark)
     return legacy.updated_orders(t.orders(), legacy.decisions(t, as_of), as_of_literal(as_of))
@@ -207,87 +224,107 @@ def _raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def check_pk_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line ids held by several raw rows (exact copies included) or NULL."""
     return checks.primary_key_violations(_raw(spark, tables_dir, LINES))
 
 
 def check_pk_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order ids held by several raw rows or NULL."""
     return checks.primary_key_violations(_raw(spark, tables_dir, ORDERS))
 
 
 def check_pk_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hotel ids held by several raw rows or NULL."""
     return checks.primary_key_violations(_raw(spark, tables_dir, SUPPLIERS))
 
 
 def check_pk_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger ids held by several raw rows or NULL."""
     return checks.primary_key_violations(_raw(spark, tables_dir, LEDGER))
 
 
 def check_fk_line_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines naming a hotel that does not exist."""
     t = _tables(spark, tables_dir)
     return checks.foreign_key_violations(t.lines_with_copies(), t.suppliers(), "supplier_id")
 
 
 def check_fk_order_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders naming a hotel that does not exist."""
     t = _tables(spark, tables_dir)
     return checks.foreign_key_violations(t.orders(), t.suppliers(), "supplier_id")
 
 
 def check_fk_ledger_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows whose status code names no outcome."""
     t = _tables(spark, tables_dir)
     return checks.foreign_key_violations(t.ledger(), t.status(), "status_id")
 
 
 def check_unique_locator_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Booking codes carried by several lines, across hotels."""
     return checks.unique_code_violations(_tables(spark, tables_dir).lines_with_copies())
 
 
 def check_unique_locator_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Booking codes carried by several orders, across hotels."""
     return checks.unique_code_violations(_tables(spark, tables_dir).orders())
 
 
 def check_upper_locator_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines whose booking code is not upper case."""
     return checks.upper_code_violations(_tables(spark, tables_dir).lines_with_copies())
 
 
 def check_upper_locator_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose booking code is not upper case."""
     return checks.upper_code_violations(_tables(spark, tables_dir).orders())
 
 
 def check_bounds_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw line values too long or too large for their declared columns."""
     return checks.bounds_violations(_raw(spark, tables_dir, LINES), LINES)
 
 
 def check_bounds_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw order values too long or too large for their declared columns."""
     return checks.bounds_violations(_raw(spark, tables_dir, ORDERS), ORDERS)
 
 
 def check_bounds_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw hotel values too long or too large for their declared columns."""
     return checks.bounds_violations(_raw(spark, tables_dir, SUPPLIERS), SUPPLIERS)
 
 
 def check_bounds_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw ledger values too long or too large for their declared columns."""
     return checks.bounds_violations(_raw(spark, tables_dir, LEDGER), LEDGER)
 
 
 def orphan_ledger_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows naming a line or order that does not exist."""
     t = _tables(spark, tables_dir)
     return checks.orphan_ledger_rows(t.ledger(), t.lines_with_copies(), t.orders())
 
 
 def ledger_null_line_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows without a line id; any one blocks the final job."""
     return checks.ledger_null_line_ids(_tables(spark, tables_dir).ledger())
 
 
 def duplicate_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders claimed by several lines, with the claiming line ids."""
     t = _tables(spark, tables_dir)
     return checks.duplicate_claims(t.lines_with_copies(), t.orders())
 
 
 def duplicate_ledger_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines decided more than once, with their ledger ids and codes."""
     return checks.duplicate_ledger_decisions(_tables(spark, tables_dir).ledger())
 
 
 def legacy_status_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines whose own status disagrees with the ledger's latest decision."""
     t = _tables(spark, tables_dir)
     return checks.legacy_status_drift(t.lines(), t.ledger(), t.status())
 
@@ -301,16 +338,19 @@ def _register(spark: SparkSession, tables_dir: str) -> None:
 
 
 def ledger_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger with outcome names, registered as the view ``ledger_view``."""
     _register(spark, tables_dir)
     return spark.table("ledger_view")
 
 
 def line_status_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines with their outcome or PENDING, registered as ``line_status_view``."""
     _register(spark, tables_dir)
     return spark.table("line_status_view")
 
 
 def order_status_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders with their outcome or PENDING, registered as ``order_status_view``."""
     _register(spark, tables_dir)
     return spark.table("order_status_view")
 
@@ -323,57 +363,69 @@ def _view(t: TableSet) -> DataFrame:
 
 
 def outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and total adjustment per outcome of the main job's decisions."""
     return summaries.outcome_summary(final.decisions(_tables(spark, tables_dir), run_clock(spark)))
 
 
 def outcome_summary_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same figures for the legacy decisions, with the blocked count."""
     decided = legacy.decisions(_tables(spark, tables_dir), run_clock(spark))
     return summaries.outcome_summary_blocked(decided)
 
 
 def supplier_outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hotel and outcome: ledger rows and distinct lines decided."""
     t = _tables(spark, tables_dir)
     return summaries.supplier_outcome_summary(_view(t), t.lines())
 
 
 def payable_by_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted claims per hotel and currency: what the company owes."""
     t = _tables(spark, tables_dir)
     return summaries.payable_by_supplier(_view(t), t.orders())
 
 
 def adjustment_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spread of accepted adjustments per currency."""
     return summaries.adjustment_by_currency(_view(_tables(spark, tables_dir)))
 
 
 def adjustment_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile adjustment per hotel and currency."""
     t = _tables(spark, tables_dir)
     return summaries.adjustment_quantiles(_view(t), t.orders())
 
 
 def statement_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per statement: lines, pending lines, claimed total, first and last receipt."""
     return summaries.statement_summary(_tables(spark, tables_dir).lines())
 
 
 def unclaimed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open orders whose stay has ended and that no line claims."""
     t = _tables(spark, tables_dir)
     open_ = matching.open_orders(t.orders(), t.ledger())
     return summaries.unclaimed_orders(open_, t.lines_with_copies(), as_of_literal(run_clock(spark)))
 
 
 def ledger_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decisions and adjustments per day and outcome."""
     return summaries.ledger_daily_activity(_view(_tables(spark, tables_dir)))
 
 
 def pending_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Undecided lines per hotel and currency, with the oldest receipt."""
     t = _tables(spark, tables_dir)
     return summaries.pending_backlog(matching.pending_lines(t.lines(), t.ledger()))
 
 
 def heavy_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hotels holding at least 2 % of the distinct lines, to plan for skew."""
     return summaries.heavy_suppliers(_tables(spark, tables_dir).lines_with_copies())
 
 
 def distinct_codes_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct booking codes per side and share of the code space."""
     t = _tables(spark, tables_dir)
     return summaries.distinct_codes_approx(t.lines_with_copies(), t.orders())
 
@@ -389,11 +441,13 @@ def table_profile_approx(spark: SparkSession, tables_dir: str, table: str = LINE
 
 
 def locator_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each booking code labelled as on lines only, orders only, or both."""
     t = _tables(spark, tables_dir)
     return codes.locator_coverage(t.lines_with_copies(), t.orders())
 
 
 def link_orders_to_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order with the single line carrying its code, ignoring case and hotel."""
     t = _tables(spark, tables_dir)
     return codes.link_orders_to_lines(t.orders(), t.lines_with_copies())
 
@@ -431,6 +485,7 @@ def migrate_to_final(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reopened_after_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settled lines and orders a migration without back-fill would reopen."""
     t = _tables(spark, tables_dir)
     return migrate.reopened_after_migration(t.lines(), t.orders(), t.ledger(), t.status())
 
@@ -446,6 +501,7 @@ def replay_runs_by_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines the final and legacy profiles decide differently."""
     return profiles.profile_disagreement(_tables(spark, tables_dir), run_clock(spark))
 
 
@@ -474,6 +530,7 @@ def reconcile_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def misdirected_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending lines whose code is open only at another hotel."""
     t = _tables(spark, tables_dir)
     ledger = t.ledger()
     return codes.misdirected_claims(
