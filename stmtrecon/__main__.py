@@ -61,13 +61,20 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     spark = build_session()
-    if args.as_of:
-        spark.conf.set("stmtrecon.as_of", args.as_of)
     if args.command == "query":
         jobs = named_jobs()
         if args.name not in jobs:
             parser.error(f"unknown job {args.name}; see 'list'")
-        jobs[args.name](spark, args.tables).write.mode("errorifexists").parquet(args.out)
+        previous = spark.conf.get("stmtrecon.as_of", None)
+        if args.as_of:
+            spark.conf.set("stmtrecon.as_of", args.as_of)
+        try:
+            jobs[args.name](spark, args.tables).write.mode("errorifexists").parquet(args.out)
+        finally:
+            if previous is None:
+                spark.conf.unset("stmtrecon.as_of")
+            else:
+                spark.conf.set("stmtrecon.as_of", previous)
         return 0
 
     as_of = args.as_of or datetime.now().strftime("%Y-%m-%d %H:%M:%S")

@@ -21,3 +21,4 @@ def test_reconcile_twice_then_query(spark, sf0001, tmp_path):
     out = str(tmp_path / "summary")
     assert main(["query", "outcome_summary", "--tables", sf0001, "--out", out]) == 0
     assert spark.read.parquet(out).count() == 5
+    assert spark.conf.get("stmtrecon.as_of", None) is None
