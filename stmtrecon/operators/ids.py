@@ -9,8 +9,9 @@ table of bucket sizes is ordered globally.
 Buckets are ranges of 2^20 keys (line ids), further split around *hot*
 keys: a key holding more than ``hot_rows`` rows (one line matching very many
 orders) gets buckets of its own, cut along the rest of the sort order, so no
-bucket needs more than about ``hot_rows`` rows in one task.  Hot keys are at
-most rows / ``hot_rows``, so the bucket table stays small.
+bucket needs more than about ``hot_rows`` rows in one task.  Hot keys are
+looked for only inside base buckets larger than ``hot_rows``, and are at most
+rows / ``hot_rows``, so the bucket table stays small.
 """
 
 from __future__ import annotations
@@ -64,12 +65,27 @@ def assign_ids(
         .withColumn("_b", F.floor(F.col(key) / F.lit(BUCKET_WIDTH)).cast("bigint"))
         .withColumn("_t", tail.cast("bigint"))
     )
-    hot = (
-        rows.groupBy("_g", "_b", key)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_lo"), F.max("_t").alias("_hi"))
+    # Only a base bucket holding more than hot_rows rows can contain a hot
+    # key; counting per bucket combines map-side and shuffles almost nothing.
+    big = (
+        rows.groupBy("_g", "_b")
+        .agg(F.count(F.lit(1)).alias("_n"))
         .filter(F.col("_n") > hot_rows)
+        .select("_g", "_b")
         .collect()
     )
+    hot = []
+    if big:
+        big_df = spark.createDataFrame(
+            [tuple(r) for r in big], f"_g {rows.schema['_g'].dataType.simpleString()}, _b bigint"
+        )
+        hot = (
+            rows.join(F.broadcast(big_df), ["_g", "_b"], "left_semi")
+            .groupBy("_g", "_b", key)
+            .agg(F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_lo"), F.max("_t").alias("_hi"))
+            .filter(F.col("_n") > hot_rows)
+            .collect()
+        )
     if hot:
         hot_keys = spark.createDataFrame(
             [
