@@ -2,7 +2,7 @@
 only if none finds a violation.
 
 All twelve checks run as one Spark job (a union of twelve counts), so the
-tables are scanned once per check branch and the driver receives twelve
+tables are scanned once per check branch and Spark's driver receives twelve
 numbers.
 """
 
