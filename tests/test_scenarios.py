@@ -310,3 +310,14 @@ def test_stopped_publish_is_invisible_and_not_reused(spark, folder):
     result = final.run_reconcile_all(ws, AS_OF)
     assert result.appended.count() == 1
     assert ws.current().ledger().count() == 1
+
+
+def test_write_once_keeps_the_first_batch(spark, tmp_path):
+    from stmtrecon.sources.workspace import write_once
+
+    target = str(tmp_path / "sink" / "batch_id=0")
+    first = spark.createDataFrame([(1,), (2,)], "id bigint")
+    assert write_once(first, target) is True
+    # A replayed batch finds its folder and writes nothing.
+    assert write_once(spark.createDataFrame([(9,)], "id bigint"), target) is False
+    assert sorted(r[0] for r in spark.read.parquet(str(tmp_path / "sink")).select("id").collect()) == [1, 2]
