@@ -104,3 +104,27 @@ def test_stream_reconcile_matches_the_nightly_job(spark, history, tmp_path):
     # A restart with nothing new appends nothing.
     again = stream_reconcile.run_stream_reconcile(ws, landing, f"{ws.root}/_checkpoint", as_of="2017-09-01 00:00:00")
     assert again.count() == streamed.count()
+
+
+def test_stream_batches_never_reuse_an_order(spark, history, tmp_path):
+    ws = Workspace(history, new_run_dir(spark, "stream-batches"))
+    landing = str(tmp_path / "batched-landing")
+    raw = spark.read.schema(SCHEMAS[LINES]).parquet(*history.paths[LINES])
+    _split_into_files(spark, raw, landing, LINES, 4)
+    rows = stream_reconcile.run_stream_reconcile(
+        ws, landing, f"{ws.root}/_checkpoint", as_of="2017-09-01 00:00:00", files_per_batch=1
+    ).collect()
+    assert len(ws.versions()) == 4
+    lines = [r["hotel_statement_id"] for r in rows]
+    assert len(lines) == len(set(lines))
+    # Lines of one batch may share an order (they see it open together);
+    # an order carried in one batch is never carried by a later one.
+    batch_of_order: dict = {}
+    for version in ws.versions():
+        for r in ws.ledger_rows_of(version).collect():
+            order = r["payment_order_id"]
+            if order is not None:
+                assert batch_of_order.setdefault(order, version) == version
+    assert 124 not in batch_of_order
+    ids = sorted(r["id"] for r in rows)
+    assert ids == list(range(8, 8 + len(ids)))
