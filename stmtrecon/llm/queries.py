@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stmtrecon.llm import credentials, decontaminate, licences, quality, substrings, toxicity, urls
+from stmtrecon.llm import (
+    credentials,
+    decontaminate,
+    jaccard,
+    licences,
+    mixing,
+    neighbours,
+    quality,
+    substrings,
+    toxicity,
+    urls,
+)
 from stmtrecon.llm.tables import read_table
 
 #: Which pages to allow and block by their address.
@@ -96,3 +107,19 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that each document names."""
     return licences.scan_licences(read_table(spark, folder, "documents"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents a training run reads, how often and in which order."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
+    return mixing.mix_sources(docs).drop("text")
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies of each document and how many it is linked to."""
+    return jaccard.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest other vectors of every twentieth embedding."""
+    return neighbours.nearest_vectors(read_table(spark, folder, "embeddings"))
