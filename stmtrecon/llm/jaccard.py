@@ -3,8 +3,8 @@
 Similar sets must share some of their rarest shingles.  Small sets enumerate
 all pairs of these (few, and selective); large sets are put on the lists of
 single ones, where pairs would be too many.  The boundary between the two comes
-from their estimated costs.  All lists with the same smallest member make one
-group, and within a group the overlaps of all its sets are counted at once from
+from their estimated costs.  All lists of similar sizes with the same smallest
+member make one group, and within a group the overlaps of all its sets are counted at once from
 an inverted list of their shingles; no pairs of rows are made.
 """
 
@@ -32,6 +32,8 @@ KNOWN_SHINGLES = 400_000
 #: Sets and shingles of a block; a task compares two blocks.
 BLOCK_SETS, BLOCK_SHINGLES = 1_500, 2_000_000
 _COUNTED = 4_000_000
+#: Width of a size level as a logarithm; linked sets differ less, by 4 / 3 at most.
+LEVEL = math.log(1.34)
 
 
 def shingle_sets(texts: list[bytes | None]) -> list[np.ndarray]:
@@ -207,23 +209,30 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()  # copies in one task need no second signature
         for batch in text_parts(batches):
-            keys, ids = [np.empty(0, np.uint64)], []
+            keys, ids, levels = ([np.empty(0, np.uint64)] for _ in range(3))
             for shingles in shingle_sets(batch.column("text").to_pylist()):
                 set_id = int(mix(shingles).sum()) if len(shingles) else 0
                 if len(shingles) and set_id not in done:
                     done.add(set_id)
                     keys.append(shared.value.of(shingles))
                     ids.append(np.full(len(keys[-1]), set_id, np.uint64))
-            yield _batch(["key", "set_id"], [np.concatenate(keys).view(np.int64), np.concatenate([keys[0], *ids]).view(np.int64)])
+                    levels.append(np.full(len(keys[-1]), int(np.log(len(shingles)) / LEVEL), np.uint64))
+            yield _batch(["key", "set_id", "level"], [np.concatenate(c).view(np.int64) for c in (keys, ids, levels)])
 
-    signatures = texts.select("text").mapInArrow(sign, long("key", "set_id"))
+    signatures = texts.select("text").mapInArrow(sign, long("key", "set_id", "level"))
     several = signatures.groupBy("key").count().where("count > 1").select("key")
     lists = stored(signatures.join(several, "key", "left_semi"), "shingle-lists")
-    pivots = stored(
-        lists.groupBy("key").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("last")).where("pivot <> last").select("key", "pivot"),
-        "list-pivots",
+    # Linked sets are at most one level apart, so each list is read level by
+    # level, together with the next one.
+    lists = lists.select("key", "set_id", F.col("level").alias("own"), F.explode(F.array("level", F.col("level") - 1)).alias("level"))
+    pivots = (
+        lists.groupBy("key", "level")
+        .agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"), F.min("own").alias("least"))
+        .where("first <> last and least = level")
+        .select("key", "level", F.xxhash64("first", "level").alias("pivot"))
     )
-    members = stored(lists.join(pivots, "key").select("pivot", "set_id").distinct(), "group-members")
+    pivots = stored(pivots, "list-pivots")
+    members = stored(lists.join(pivots, ["key", "level"]).select("pivot", "set_id").distinct(), "group-members")
     found = stored(_placed_groups(members, sets, texts).mapInArrow(_links, long("set_id", "links", "root")), "links")
 
     roots = components(found.select(F.col("set_id").alias("a"), F.col("root").alias("b")))
