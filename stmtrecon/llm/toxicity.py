@@ -47,12 +47,12 @@ def choose_terms(toxic: list[bytes], clean: list[bytes]) -> list[str]:
     text needs three), so the incidental words of a much-copied toxic text do
     not get in.
     """
-    inside = [_terms(t) for t in toxic]
-    usual = Counter(term for t in clean for term in _terms(t))
-    count = Counter(term for terms in inside for term in terms)
+    count = Counter(term for t in toxic for term in _terms(t))
+    count = {term: n for term, n in count.items() if n >= LEAST}
+    usual = Counter(term for t in clean for term in _terms(t) & count.keys())
     lift = LIFT * len(toxic) / max(1, len(clean))
-    telling = {t for t, n in count.items() if n >= LEAST and n >= lift * (usual[t] + 0.2)}
-    inside = [terms & telling for terms in inside]
+    telling = {t for t, n in count.items() if n >= lift * (usual[t] + 0.2)}
+    inside = [_terms(t) & telling for t in toxic]
     needed, chosen = np.full(len(toxic), 3), []
     while True:
         gain = Counter(t for terms, n in zip(inside, needed) if n > 0 for t in terms)
