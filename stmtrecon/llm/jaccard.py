@@ -37,9 +37,17 @@ LEVEL = math.log(1.34)
 
 
 def shingle_sets(texts: list[bytes | None]) -> list[np.ndarray]:
-    """The sorted distinct shingle hashes of each text."""
-    words, starts = word_hashes(map(folded, texts))
+    """The sorted distinct shingle hashes of each text, longest shingles first.
+
+    Short ones consist of common words and stand in many unrelated texts.
+    """
+    sizes = [np.zeros(1, np.int64)]
+    words, starts = word_hashes(map(folded, texts), sizes)
     shingles, out = window_hashes(words, SHINGLE), []
+    if len(shingles):
+        ends = np.cumsum(np.concatenate(sizes))
+        short = 63 - np.minimum(ends[SHINGLE:] - ends[:-SHINGLE], 63).astype(np.uint64)
+        shingles = shingles >> np.uint64(6) | short << np.uint64(58)
     for a, b in zip(starts.tolist(), starts[1:].tolist()):
         if b - a >= SHINGLE:
             out.append(np.unique(shingles[a : b - SHINGLE + 1]))
@@ -85,15 +93,17 @@ def _need(n: int, share: int = SHARE, of: int = OF) -> int:
 class _Signatures:
     """What similar sets have in common, rarest shingles first."""
 
+    LOW = np.uint64((1 << 24) - 1)
+
     def __init__(self, known: np.ndarray, seen: np.ndarray, boundary: int):
         order = np.argsort(known)
         self.known, self.seen, self.boundary = known[order], seen[order], boundary
         self.maybe = np.zeros(1 << 24, bool)
-        self.maybe[known >> np.uint64(40)] = True
+        self.maybe[known & self.LOW] = True
 
     def rarest(self, shingles: np.ndarray, n: int) -> np.ndarray:
         seen = np.zeros(len(shingles), np.int64)
-        at = np.flatnonzero(self.maybe[shingles >> np.uint64(40)])
+        at = np.flatnonzero(self.maybe[shingles & self.LOW])
         if len(at):
             place = np.minimum(np.searchsorted(self.known, shingles[at]), len(self.known) - 1)
             seen[at] = np.where(self.known[place] == shingles[at], self.seen[place], 0)
@@ -160,8 +170,9 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     owner, number = owner[n[number] > 1], number[n[number] > 1]
     order = np.argsort(number, kind="stable")
     owner, number = owner[order], np.unique(number[order], return_inverse=True)[1]
-    out, width = np.zeros((len(sets), len(sets)), np.float32), max(1, 4_000_000 // len(sets))
-    for start in range(0, int(number[-1]) + 1 if len(number) else 0, width):
+    columns = int(number[-1]) + 1 if len(number) else 0
+    out, width = np.zeros((len(sets), len(sets)), np.float32), max(1, min(columns, 4_000_000 // len(sets)))
+    for start in range(0, columns, width):
         a, b = np.searchsorted(number, [start, start + width])
         part = np.zeros((len(sets), width), np.float32)
         part[owner[a:b], number[a:b] - start] = 1

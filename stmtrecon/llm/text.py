@@ -75,11 +75,12 @@ def _chunks(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
         yield part
 
 
-def word_hashes(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: Iterable[bytes], sizes: list[np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of the words between white space, and where each text starts.
 
     The hashes of all texts lie end to end; the starts have one entry more
-    than there are texts, the number of all words.
+    than there are texts, the number of all words.  ``sizes``, if given, gets
+    arrays of the words' lengths in bytes.
     """
     hashes, counts = [np.empty(0, np.uint64)], [np.zeros(1, np.int64)]
     for part in _chunks(texts):
@@ -90,6 +91,8 @@ def word_hashes(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_COEF[data] * _Powers.up[: len(data)], out=sums[1:])
         hashes.append(mix((sums[end] - sums[begin]) * _Powers.down[begin]))
+        if sizes is not None:
+            sizes.append(end - begin)
         limits = np.cumsum([len(text) + 1 for text in part])
         counts.append(np.diff(np.searchsorted(begin, limits), prepend=0))
     return np.concatenate(hashes), np.cumsum(np.concatenate(counts))
