@@ -17,7 +17,7 @@ from stmtrecon.operators import checks, codes, layout, matching, profile, summar
 from stmtrecon.operators.classify import decision_trace as _trace
 from stmtrecon.plans import final, ingest, legacy, migrate, profiles, replay, strict
 from stmtrecon.sources.schemas import LEDGER, LINES, ORDERS, SUPPLIERS
-from stmtrecon.sources.tables import TableSet
+from stmtrecon.sources.tables import TableSet, one_per_id
 from stmtrecon.sources.workspace import Workspace, new_run_dir
 from stmtrecon.streaming import intake, monitor
 from stmtrecon.streaming import reconcile as stream_reconcile
@@ -72,7 +72,7 @@ def status_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pending_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines no ledger row names yet: the final profile's work list."""
     t = _tables(spark, tables_dir)
-    return matching.pending_lines(t.lines(), t.ledger())
+    return matching.pending_lines(t.lines_with_copies(), t.ledger())
 
 
 def open_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def reconcile_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_pending_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legacy work list: lines whose own status still says PENDING."""
-    return matching.filter_pending(_tables(spark, tables_dir).lines())
+    return one_per_id(matching.filter_pending(_tables(spark, tables_dir).lines_with_copies()))
 
 
 def filter_pending_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def filter_pending_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pending_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statements with pending lines, and how many: the legacy outer loop."""
-    return matching.pending_statements(_tables(spark, tables_dir).lines())
+    return matching.pending_statements(_tables(spark, tables_dir).lines_with_copies())
 
 
 def legacy_blockers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,7 +173,7 @@ def _default_statement(lines: DataFrame) -> str | None:
 
 def statement_lines(spark: SparkSession, tables_dir: str, locator: str | None = None) -> DataFrame:
     """Pending lines of ``locator`` (default: the largest pending statement)."""
-    lines = _tables(spark, tables_dir).lines()
+    lines = _tables(spark, tables_dir).lines_with_copies()
     if locator is None:
         locator = _default_statement(lines)
     return matching.statement_lines(lines, locator)
@@ -416,7 +416,7 @@ def ledger_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pending_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Undecided lines per hotel and currency, with the oldest receipt."""
     t = _tables(spark, tables_dir)
-    return summaries.pending_backlog(matching.pending_lines(t.lines(), t.ledger()))
+    return summaries.pending_backlog(matching.pending_lines(t.lines_with_copies(), t.ledger()))
 
 
 def heavy_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -534,5 +534,5 @@ def misdirected_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     ledger = t.ledger()
     return codes.misdirected_claims(
-        matching.pending_lines(t.lines(), ledger), matching.open_orders(t.orders(), ledger)
+        matching.pending_lines(t.lines_with_copies(), ledger), matching.open_orders(t.orders(), ledger)
     )

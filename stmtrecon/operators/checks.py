@@ -81,9 +81,9 @@ def _bounds_failures(table: str) -> list[tuple[str, Column]]:
     for name, limit in TEXT_LIMITS[table].items():
         tests.append((name, F.octet_length(F.rtrim(F.col(name))) > limit))
     for name in ID_COLUMNS[table]:
-        tests.append((name, F.abs(F.col(name)) > F.lit(MAX_ID)))
+        tests.append((name, ~F.col(name).between(-MAX_ID, MAX_ID)))
     for name in SMALL_CODE_COLUMNS.get(table, ()):
-        tests.append((name, F.abs(F.col(name)) > F.lit(MAX_SMALL_CODE)))
+        tests.append((name, ~F.col(name).between(-MAX_SMALL_CODE, MAX_SMALL_CODE)))
     return tests
 
 

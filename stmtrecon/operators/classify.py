@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stmtrecon.functions import rules
 from stmtrecon.functions.status import Status, label_of, name_of
 from stmtrecon.operators.ids import assign_ids, next_id_after, order_tail
+from stmtrecon.sources.workspace import checkpointed
 
 
 def classify(candidates: DataFrame, as_of: Column) -> DataFrame:
@@ -79,10 +80,9 @@ def classify_legacy(candidates: DataFrame, as_of: Column) -> DataFrame:
     """
     decided = classify(candidates, as_of)
     blocked = F.col("blocked").isNotNull()
-    decided = (
+    decided = checkpointed(
         decided.withColumn("status_id", F.when(~blocked, F.col("status_id")).cast("int"))
         .withColumn("adjustment_amount", F.when(~blocked, F.col("adjustment_amount")))
-        .checkpoint(eager=True)
     )
     position = F.struct("statement_locator", "hotel_statement_id")
     resolved = first_claim_wins(decided, position)

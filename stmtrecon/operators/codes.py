@@ -65,7 +65,7 @@ def misdirected_claims(pending: DataFrame, open_orders: DataFrame) -> DataFrame:
     one at another hotel, such as a claim filed under the wrong supplier.
 
     One row per line: ``orders`` counts the open orders carrying the code
-    (all at other hotels), and the lowest-id one is named with its hotel.
+    (all at other hotels; orders without a hotel do not count), and the lowest-id one is named with its hotel.
     Orders are reduced to one row per code before the join, so a code
     shared by many orders never multiplies the lines.
     """
@@ -77,7 +77,7 @@ def misdirected_claims(pending: DataFrame, open_orders: DataFrame) -> DataFrame:
     )
     unmatched = keyed.join(own, ["record_locator", "supplier_id"], "left_anti")
     per_code = (
-        open_orders.filter(F.col("record_locator").isNotNull())
+        open_orders.filter(F.col("record_locator").isNotNull() & F.col("supplier_id").isNotNull())
         .groupBy("record_locator")
         .agg(
             F.count("*").alias("orders"),

@@ -21,6 +21,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stmtrecon.sources.workspace import checkpointed
+
 # Keys per base bucket: ten-digit ids give at most ~19,000 base buckets.
 BUCKET_WIDTH = 1 << 20
 # A key with more rows than this is split over several buckets.
@@ -60,7 +62,7 @@ def assign_ids(
     """
     spark = df.sparkSession
     rows = (
-        df.checkpoint(eager=True)
+        checkpointed(df)
         .withColumn("_g", group if group is not None else F.lit(0))
         .withColumn("_b", F.floor(F.col(key) / F.lit(BUCKET_WIDTH)).cast("bigint"))
         .withColumn("_t", tail.cast("bigint"))

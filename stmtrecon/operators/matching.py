@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from stmtrecon.functions.rules import trimmed_equals
 from stmtrecon.functions.status import PENDING
 from stmtrecon.operators.joins import broadcast_if_small
+from stmtrecon.sources.tables import one_per_id
+from stmtrecon.sources.workspace import checkpointed
 
 ORDER_MATCH_COLUMNS = (
     "payment_order_id",
@@ -52,12 +54,13 @@ def pending_lines(lines: DataFrame, ledger: DataFrame) -> DataFrame:
 
     An anti join on id, which sort-merges at any size (a nullable NOT IN
     subquery would broadcast the whole ledger), plus the NULL-id block.
-    Ledger rows naming lines that no longer exist do no harm.
+    Ledger rows naming lines that no longer exist do no harm.  Copies of a line
+    are removed last, from the few lines that are left.
     """
     named = ledger.select(F.col("hotel_statement_id").alias("id")).filter(
         F.col("id").isNotNull()
     )
-    return lines.join(named, "id", "left_anti").filter(~null_line_id_blocks(ledger))
+    return one_per_id(lines.join(named, "id", "left_anti").filter(~null_line_id_blocks(ledger)))
 
 
 def open_orders(orders: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -172,7 +175,8 @@ def match_open_orders(
         "currency",
         *carry,
         *match_key(F.col("record_locator"), F.col("id")),
-    ).join(tolerances, "supplier_id", "inner").checkpoint(eager=True)
+    ).join(tolerances, "supplier_id", "inner")
+    lines = checkpointed(lines)
     key = ["_k", "_unmatchable", "supplier_id"]
     wanted = _order_side(orders).join(lines.select(*key), key, "left_semi")
     used = ledger.select(F.col("payment_order_id")).filter(F.col("payment_order_id").isNotNull())
@@ -210,6 +214,7 @@ def statement_lines(lines: DataFrame, locator: str | None) -> DataFrame:
         filter_pending(lines)
         .filter(F.col("statement_locator") == F.rtrim(F.lit(locator)))
         .select("id", "supplier_id", "record_locator", "amount", "currency")
+        .dropDuplicates(["id"])
     )
 
 

@@ -8,7 +8,7 @@
 ),
 per_code AS (
     SELECT record_locator, count(*) AS orders, min(id) AS first_id
-    FROM f_open WHERE record_locator IS NOT NULL GROUP BY record_locator
+    FROM f_open WHERE record_locator IS NOT NULL AND supplier_id IS NOT NULL GROUP BY record_locator
 )
 SELECT u.hotel_statement_id, u.supplier_id, u.record_locator, p.orders,
     p.first_id AS payment_order_id, o.supplier_id AS order_supplier_id

@@ -44,7 +44,7 @@ def candidates_of(
 
 def candidates(tables: TableSet) -> DataFrame:
     """Pending lines paired with tolerances and open orders."""
-    return candidates_of(tables.lines(), tables.orders(), tables.suppliers(), tables.ledger())
+    return candidates_of(tables.lines_with_copies(), tables.orders(), tables.suppliers(), tables.ledger())
 
 
 def decisions(tables: TableSet, as_of: str | datetime) -> DataFrame:

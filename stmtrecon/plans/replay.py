@@ -173,7 +173,7 @@ def run_replay(workspace: Workspace) -> list[str]:
         as_of = _next_month(month)
         tables = workspace.current()
         lines_path = tables.paths[LINES]
-        visible = tables.lines().filter(F.col("created") < as_of_literal(as_of))
+        visible = tables.lines_with_copies().filter(F.col("created") < as_of_literal(as_of))
         rows = ledger_rows(
             classify(
                 final.candidates_of(visible, tables.orders(), tables.suppliers(), tables.ledger()),

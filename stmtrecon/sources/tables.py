@@ -50,9 +50,8 @@ def conform(df: DataFrame) -> DataFrame:
 def one_per_id(df: DataFrame) -> DataFrame:
     """Keep one row per id; rows that share an id are exact copies.
 
-    Planned as a hash aggregate on id with map-side combining, so the result
-    is hash-partitioned on id and a following join on id shuffles only the
-    other side.
+    The result is hash-partitioned on id, so a following join on id shuffles
+    only the other side.  Filter before, since Spark moves no filter below it.
     """
     return df.dropDuplicates(["id"])
 

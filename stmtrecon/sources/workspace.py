@@ -30,23 +30,30 @@ LEDGER_ROWS = "ledger_rows"
 def work_root(spark: SparkSession) -> str:
     """The shared folder for intermediate and published tables.
 
-    Read from the session's ``spark.checkpoint.dir``.  Only when that is unset
-    and Spark runs in local mode does this pick a fresh local folder (and set
-    it); on a cluster an unset value is an error, since a machine-local
-    folder would not be shared by executors.
+    Read from the session's ``spark.checkpoint.dir``, else from the folder set
+    with ``SparkContext.setCheckpointDir``.  Only when neither is set and Spark
+    runs in local mode does this pick a fresh local folder (and set it); on a
+    cluster that is an error, since a machine-local folder would not be shared
+    by executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="stmtrecon-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared folder, without its lineage."""
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        df.sparkSession.sparkContext.setCheckpointDir(work_root(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the work root for one call of a job."""
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -10,12 +10,12 @@ from stmtrecon.sources.schemas import SCHEMAS
 def read_landing(
     spark: SparkSession, landing_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream of the rows of every ``<table>*.parquet`` file in ``landing_dir``."""
+    """Stream of the rows of ``<table>.parquet`` and every ``<table>-*.parquet`` in ``landing_dir``."""
     root = landing_dir.rstrip("/")
     reader = spark.readStream.schema(SCHEMAS[table]).option("basePath", root)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{root}/{table}*.parquet")
+    return reader.parquet(f"{root}/{table}{{,-*}}.parquet")
 
 
 def batch_folder(root: str, batch_id: int) -> str:

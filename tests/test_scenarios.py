@@ -9,6 +9,8 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from stmtrecon.sources.schemas import LINES, SCHEMAS
+from stmtrecon.operators import checks
 from stmtrecon.operators import matching, views
 from stmtrecon.plans import final, legacy, migrate
 from stmtrecon.sources.workspace import Workspace, new_run_dir
@@ -321,3 +323,9 @@ def test_write_once_keeps_the_first_batch(spark, tmp_path):
     # A replayed batch finds its folder and writes nothing.
     assert write_once(spark.createDataFrame([(9,)], "id bigint"), target) is False
     assert sorted(r[0] for r in spark.read.parquet(str(tmp_path / "sink")).select("id").collect()) == [1, 2]
+
+
+def test_smallest_id_is_reported_as_out_of_bounds(spark):
+    rows = spark.createDataFrame([(-(2**63), 1), (7, 2)], "id long, supplier_id long")
+    raw = rows.select(*(F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS[LINES]))
+    assert [r.id for r in checks.bounds_violations(raw, LINES).collect()] == [-(2**63)]
