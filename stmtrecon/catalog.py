@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stmtrecon.functions.rules import as_of_literal
-from stmtrecon.operators import checks, codes, layout, matching, profile, summaries, views
+from stmtrecon.operators import audit, checks, codes, layout, matching, profile, summaries, views
 from stmtrecon.operators.classify import decision_trace as _trace
-from stmtrecon.plans import final, ingest, legacy, migrate, profiles, replay, strict
-from stmtrecon.sources.schemas import LEDGER, LINES, ORDERS, SUPPLIERS
+from stmtrecon.plans import final, followup, ingest, legacy, linking, migrate, profiles, replay, strict, takeover
+from stmtrecon.sources.schemas import LEDGER, LEGACY_LEDGER_COLUMNS, LINES, ORDERS, SUPPLIERS
 from stmtrecon.sources.tables import TableSet, one_per_id
 from stmtrecon.sources.workspace import Workspace, new_run_dir
 from stmtrecon.streaming import intake, monitor
@@ -139,14 +139,18 @@ def update_line_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All lines as a legacy run would leave them."""
     t = _tables(spark, tables_dir)
     as_of = run_clock(spark)
-    return legacy.updated_lines(t.lines(), legacy.decisions(t, as_of), as_of_literal(as_of))
+    ws = Workspace(t, new_run_dir(spark, "update_line_status"))
+    ws.publish({LINES: legacy.updated_lines(t.lines(), legacy.decisions(t, as_of), as_of_literal(as_of))})
+    return ws.current().raw(LINES)
 
 
 def update_order_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All orders as a legacy run would leave them."""
     t = _tables(spark, tables_dir)
     as_of = run_clock(spark)
-    return legacy.updated_orders(t.orders(), legacy.decisions(t, as_of), as_of_literal(as_of))
+    ws = Workspace(t, new_run_dir(spark, "update_order_status"))
+    ws.publish({ORDERS: legacy.updated_orders(t.orders(), legacy.decisions(t, as_of), as_of_literal(as_of))})
+    return ws.current().raw(ORDERS)
 
 
 def reconcile_all_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,7 +161,7 @@ def reconcile_all_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
     try:
         return legacy.run_reconcile_legacy(ws, as_of).appended
     except legacy.LegacyRunBlocked:
-        return legacy.run_rows(t, as_of).limit(0)
+        return ws.appended().select(*LEGACY_LEDGER_COLUMNS)
 
 
 def _default_statement(lines: DataFrame) -> str | None:
@@ -202,18 +206,16 @@ def lookup_order(
 
 
 def reconcile_statement(spark: SparkSession, tables_dir: str, locator: str | None = None) -> DataFrame:
-    """Legacy run of one statement (default: the largest pending statement)."""
+    """Legacy run of one statement (default: the largest without a blocked line)."""
     t = _tables(spark, tables_dir)
     if locator is None:
-        locator = _default_statement(t.lines())
+        locator = legacy.default_statement(t)
     as_of = run_clock(spark)
     ws = Workspace(t, new_run_dir(spark, "reconcile_statement"))
-    cols = ["id", "hotel_statement_id", "payment_order_id", "status", "adjustment_amount"]
     try:
-        appended = legacy.run_reconcile_legacy(ws, as_of, locator=locator, all_lines=False).appended
+        return legacy.run_reconcile_legacy(ws, as_of, locator=locator, all_lines=False).appended
     except legacy.LegacyRunBlocked:
-        appended = legacy.run_rows(t, as_of, locator=locator, all_lines=False).limit(0)
-    return appended.select(*cols)
+        return ws.appended().select(*LEGACY_LEDGER_COLUMNS)
 
 
 # ------------------------------------------------------------------- checks
@@ -448,24 +450,21 @@ def locator_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def link_orders_to_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each order with the single line carrying its code, ignoring case and hotel."""
-    t = _tables(spark, tables_dir)
-    return codes.link_orders_to_lines(t.orders(), t.lines_with_copies())
+    version, _ = linking.run_link_orders(_workspace(spark, tables_dir, "link_orders_to_lines"))
+    return spark.read.parquet(f"{version}/{linking.ORDER_LINKS}")
 
 
 def cluster_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders rewritten sorted by (code, supplier) under the work folder."""
     path = new_run_dir(spark, "cluster_orders")
-    return layout.cluster_table(
-        _tables(spark, tables_dir).orders(), ["record_locator", "supplier_id"], path
-    )
+    return layout.cluster_table(_tables(spark, tables_dir).orders(), ingest.CLUSTER_KEYS[ORDERS], path)
 
 
 def cluster_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines rewritten sorted by (code, supplier) under the work folder."""
     path = new_run_dir(spark, "cluster_lines")
-    return layout.cluster_table(
-        _tables(spark, tables_dir).lines(), ["record_locator", "supplier_id"], path
-    )
+    t = _tables(spark, tables_dir)
+    return layout.cluster_table(t.lines(), ingest.CLUSTER_KEYS[LINES], path, rows=t.raw(LINES).count())
 
 
 # ------------------------------------------------------------ whole-run jobs
@@ -481,7 +480,7 @@ def migrate_to_final(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Migrate with back-fill into a fresh workspace; return the new ledger."""
     ws = _workspace(spark, tables_dir, "migrate_to_final")
     version, _ = migrate.run_migration(ws, backfill=True)
-    return spark.read.parquet(f"{version}/migrated_ledger")
+    return spark.read.parquet(f"{version}/{LEDGER}")
 
 
 def reopened_after_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -497,7 +496,9 @@ def ingest_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def replay_runs_by_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row a month-by-month replay of the main job appends."""
-    return replay.replay_rows(_tables(spark, tables_dir))
+    ws = _workspace(spark, tables_dir, "replay_runs_by_arrival")
+    replay.run_replay(ws)
+    return replay.replayed_rows(ws)
 
 
 def profile_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -505,6 +506,34 @@ def profile_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.profile_disagreement(_tables(spark, tables_dir), run_clock(spark))
 
 
+def audit_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted claims that should not be paid as they are, with the reason."""
+    t = _tables(spark, tables_dir)
+    return audit.audit_ledger(t.ledger(), t.lines(), t.orders(), t.suppliers())
+
+
+def order_settlement_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from check-out to the accepted claim of each order, per hotel."""
+    t = _tables(spark, tables_dir)
+    return audit.order_settlement_lag(t.ledger(), t.lines_with_copies(), t.orders())
+
+
+def retry_checkout_pending(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decide again lines that waited for a check-out; return the appended rows."""
+    return followup.run_retry(_workspace(spark, tables_dir, "retry_checkout_pending"), run_clock(spark))
+
+
+def suggest_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open orders whose code nearly equals that of a line without an order."""
+    return followup.suggest_orders(_tables(spark, tables_dir))
+
+
+def take_over_agency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settle, migrate and continue the books of an agency; return its ledger."""
+    tables = TableSet.from_dir(spark, tables_dir, takeover.AGENCY_FILES)
+    return takeover.run_take_over(Workspace(tables, new_run_dir(spark, "take_over_agency")), run_clock(spark))
+
+
 # ---------------------------------------------------------------- streaming
 
 

@@ -155,33 +155,18 @@ def ledger_null_line_ids(ledger: DataFrame) -> DataFrame:
 def duplicate_claims(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Orders claimed by two or more distinct lines (same supplier, exact code).
 
-    The join key (code, supplier) is near-unique, so a hotel holding many
-    orders does not skew it.  Claim counts are aggregated first and only
-    orders with two or more claimants collect their line ids.
+    Lines are grouped by (code, supplier) first, so orders meet only the few
+    keys that repeat, and no pair of a line and an order is built.
     """
-    claims = (
+    key = ["record_locator", "supplier_id"]
+    repeated = (
         lines.filter(F.col("record_locator").isNotNull() & F.col("supplier_id").isNotNull())
-        .select(F.col("id").alias("line_id"), "record_locator", "supplier_id")
-        .join(
-            orders.filter(F.col("record_locator").isNotNull())
-            .select(F.col("id").alias("payment_order_id"), "record_locator", "supplier_id"),
-            ["record_locator", "supplier_id"],
-        )
-        .select("payment_order_id", "line_id")
-        .distinct()
-    )
-    many = (
-        claims.groupBy("payment_order_id")
-        .agg(F.count("*").alias("lines"))
-        .filter(F.col("lines") >= 2)
+        .groupBy(*key)
+        .agg(F.sort_array(F.collect_set("id")).alias("line_ids"))
+        .filter(F.size("line_ids") >= 2)
     )
-    return (
-        claims.join(many.select("payment_order_id"), "payment_order_id", "left_semi")
-        .groupBy("payment_order_id")
-        .agg(
-            F.count("*").alias("lines"),
-            F.sort_array(F.collect_list("line_id")).alias("line_ids"),
-        )
+    return orders.join(repeated, key).select(
+        F.col("id").alias("payment_order_id"), F.size("line_ids").cast("bigint").alias("lines"), "line_ids"
     )
 
 

@@ -28,7 +28,8 @@ def cluster_table(
 
     The file count comes from the row count (``rows`` when the caller knows
     an upper bound, else counted), so files are few and of similar size at
-    any scale.  Rows and values are unchanged.
+    any scale.  Rows and values are unchanged.  End ``keys`` with a unique
+    column, so that rows with one repeated key can spread over files.
     """
     if rows is None:
         rows = df.count()

@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from stmtrecon.operators.checks import bounds_failure_names
 from stmtrecon.operators.layout import cluster_table
-from stmtrecon.plans.strict import check_counts
+from stmtrecon.plans.strict import STRICT_CHECKS
 from stmtrecon.sources.schemas import LEDGER, LINES, ORDERS, STATUS, SUPPLIERS, TABLE_NAMES
 from stmtrecon.sources.tables import TableSet, conform, one_per_id
 
 CLUSTER_KEYS = {
-    LINES: ["record_locator", "supplier_id"],
-    ORDERS: ["record_locator", "supplier_id"],
-    LEDGER: ["hotel_statement_id"],
+    LINES: ["record_locator", "supplier_id", "id"],
+    ORDERS: ["record_locator", "supplier_id", "id"],
+    LEDGER: ["hotel_statement_id", "id"],
     SUPPLIERS: ["id"],
     STATUS: ["id"],
 }
@@ -45,7 +45,9 @@ class IngestResult:
 
 
 def run_ingest(base: TableSet, out_dir: str) -> IngestResult:
-    """Write quarantine, clustered tables and a key-check report under ``out_dir``.
+    """Write quarantine, clustered tables and key-check reports under ``out_dir``.
+
+    ``reports/<check>`` holds the violating rows, ``reports/key_checks`` their counts.
 
     Returns the per-table counts and a :class:`TableSet` over the written
     tables, ready for the jobs.
@@ -75,7 +77,14 @@ def run_ingest(base: TableSet, out_dir: str) -> IngestResult:
                 spark.read.parquet(f"{out}/quarantine/{name}").count(),
             )
         )
-    check_counts(clean).write.mode("errorifexists").parquet(f"{out}/reports/key_checks")
+    # Keys are checked on the raw rows: conforming would hide repeated ids.
+    violations = []
+    for name, check in STRICT_CHECKS.items():
+        path = f"{out}/reports/{name}"
+        check(base).write.mode("errorifexists").parquet(path)
+        violations.append((name, spark.read.parquet(path).count()))
+    report = spark.createDataFrame(violations, "check_name string, violations bigint")
+    report.write.mode("errorifexists").parquet(f"{out}/reports/key_checks")
     summary = spark.createDataFrame(
         counts, "table_name string, rows_read bigint, rows_kept bigint, rows_quarantined bigint"
     )

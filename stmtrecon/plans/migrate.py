@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stmtrecon.operators import checks
 from stmtrecon.operators.joins import broadcast_if_small
-from stmtrecon.sources.schemas import FINAL_LEDGER_COLUMNS, LINES, ORDERS, SCHEMAS
+from stmtrecon.sources.schemas import FINAL_LEDGER_COLUMNS, LEDGER, LINES, ORDERS, SCHEMAS
 from stmtrecon.sources.tables import TableSet
 from stmtrecon.sources.workspace import Workspace
 
@@ -125,15 +125,17 @@ def plan_migration(tables: TableSet, backfill: bool = True) -> Migration:
 def run_migration(workspace: Workspace, backfill: bool = True) -> tuple[str, Migration]:
     """Write the final-layout tables and the three reports in one publish.
 
+    Later jobs in the workspace run on the migrated tables.
+
     Code checks do not stop the migration; their violations are written as
     reports beside the tables.
     """
     plan = plan_migration(workspace.current(), backfill)
     version = workspace.publish(
         {
-            "migrated_ledger": plan.ledger,
-            "migrated_lines": plan.lines,
-            "migrated_orders": plan.orders,
+            LEDGER: plan.ledger,
+            LINES: plan.lines,
+            ORDERS: plan.orders,
             STATUS_TABLE: plan.status,
             "report_upper_locator": plan.upper_violations,
             "report_unique_locator": plan.unique_violations,

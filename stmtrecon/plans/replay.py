@@ -28,9 +28,9 @@ from stmtrecon.functions.status import Status
 from stmtrecon.operators.classify import classify, ledger_rows
 from stmtrecon.operators.ids import assign_ids, next_id_after, order_tail
 from stmtrecon.plans import final
-from stmtrecon.sources.schemas import LEDGER, LINES
+from stmtrecon.sources.schemas import FINAL_LEDGER_COLUMNS, LINES
 from stmtrecon.sources.tables import TableSet
-from stmtrecon.sources.workspace import LEDGER_ROWS, Workspace
+from stmtrecon.sources.workspace import LEDGER_ROWS, Workspace, checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -59,14 +59,18 @@ def replay_rows(tables: TableSet) -> DataFrame:
     cands = final.candidates_of(
         lines, tables.orders(), tables.suppliers(), ledger, carry=("_run", "_as_of")
     )
-    decided = classify(cands, F.col("_as_of"))
+    decided = checkpointed(classify(cands, F.col("_as_of")))
     carries = F.col("status_id").isin(int(Status.ERROR_TOLERANCE), int(Status.CONCILIATED))
     first_use = (
         decided.filter(carries)
-        .groupBy("payment_order_id")
+        .groupBy(F.col("payment_order_id").alias("_key"), F.lit(False).alias("_no_order"))
         .agg(F.min("_run").alias("_first_use"))
     )
-    marked = decided.join(first_use, "payment_order_id", "left").withColumn(
+    # Lines without an order spread by their own id instead of meeting at NULL.
+    keyed = decided.withColumns(
+        {"_key": F.coalesce("payment_order_id", "hotel_statement_id"), "_no_order": F.col("payment_order_id").isNull()}
+    )
+    marked = keyed.join(first_use, ["_key", "_no_order"], "left").withColumn(
         "_used",
         F.col("payment_order_id").isNotNull()
         & F.coalesce(F.col("_first_use") < F.col("_run"), F.lit(False)),
@@ -157,12 +161,12 @@ def _next_month(first_day: str) -> str:
     return f"{y:04d}-{m:02d}-01 00:00:00"
 
 
-def run_replay(workspace: Workspace) -> list[str]:
+def run_replay(workspace: Workspace, months: int | None = None) -> list[str]:
     """Run the main job once per month, publishing each run before the next.
 
     Months up to the newest published one are skipped, so a stopped replay
-    resumes after its last completed month.  Returns the versions
-    published by this call.
+    resumes after its last completed month.  ``months`` stops after that
+    many.  Returns the versions published by this call.
     """
     spark = workspace.spark
     published = []
@@ -170,6 +174,8 @@ def run_replay(workspace: Workspace) -> list[str]:
     for month in _months(workspace.base):
         if last is not None and month <= last:
             continue
+        if months is not None and len(published) == months:
+            break
         as_of = _next_month(month)
         tables = workspace.current()
         lines_path = tables.paths[LINES]
@@ -190,9 +196,4 @@ def run_replay(workspace: Workspace) -> list[str]:
 
 def replayed_rows(workspace: Workspace) -> DataFrame:
     """All ledger rows appended in ``workspace`` (original ledger excluded)."""
-    spark = workspace.spark
-    base = set(workspace.base.paths[LEDGER])
-    paths = [p for p in workspace.current().paths[LEDGER] if p not in base]
-    if not paths:
-        return replay_rows(workspace.base).limit(0)
-    return spark.read.parquet(*paths)
+    return workspace.appended().select(*FINAL_LEDGER_COLUMNS)

@@ -62,16 +62,24 @@ class TableSet:
 
     ``paths`` maps a table name to one or more Parquet paths.  The ledger is
     usually the original table plus the batches appended by later runs.
+    ``changes`` maps a table name to rows that replace those with the same id.
     """
 
     spark: SparkSession
     paths: dict[str, tuple[str, ...]] = field(default_factory=dict)
+    changes: dict[str, tuple[str, ...]] = field(default_factory=dict)
 
     @classmethod
-    def from_dir(cls, spark: SparkSession, tables_dir: str) -> "TableSet":
-        """The five tables as ``<tables_dir>/<name>.parquet``."""
+    def from_dir(
+        cls, spark: SparkSession, tables_dir: str, files: dict[str, str] | None = None
+    ) -> "TableSet":
+        """The five tables as ``<tables_dir>/<name>.parquet``.
+
+        ``files`` names the file of a table that is not called like the table.
+        """
         root = tables_dir.rstrip("/")
-        return cls(spark, {n: (f"{root}/{n}.parquet",) for n in TABLE_NAMES})
+        files = files or {}
+        return cls(spark, {n: (f"{root}/{files.get(n, n)}.parquet",) for n in TABLE_NAMES})
 
     def with_paths(self, name: str, paths: list[str] | tuple[str, ...]) -> "TableSet":
         new = dict(self.paths)
@@ -80,7 +88,11 @@ class TableSet:
 
     # Raw scans, typed but not conformed.
     def raw(self, name: str) -> DataFrame:
-        return read_raw(self.spark, name, self.paths[name])
+        rows = read_raw(self.spark, name, self.paths[name])
+        if name in self.changes:
+            changed = read_raw(self.spark, name, self.changes[name])
+            rows = rows.join(changed.select("id"), "id", "left_anti").unionByName(changed)
+        return rows
 
     # Conformed tables.
     def lines(self) -> DataFrame:

@@ -17,14 +17,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stmtrecon.sources.schemas import LEDGER, LINES, ORDERS
-from stmtrecon.sources.tables import TableSet
+from stmtrecon.sources.schemas import LEDGER, LINES, ORDERS, SCHEMAS, STATUS
+from stmtrecon.sources.tables import TableSet, read_raw
 
+#: Rows that a run appended to the ledger.
 LEDGER_ROWS = "ledger_rows"
+#: All rows appended so far, merged into one table.
+MERGED_ROWS = "ledger_rows_merged"
+#: Lines or orders that replace those with the same id; no id is changed twice.
+CHANGED = {LINES: f"{LINES}_changes", ORDERS: f"{ORDERS}_changes"}
+#: Appended batches after which the stream merges them.
+MERGE_AFTER = 100
 
 
 def work_root(spark: SparkSession) -> str:
@@ -90,6 +97,10 @@ class _FileSystem:
             s.getPath().getName() for s in statuses if s.isDirectory()
         )
 
+    def matching(self, pattern: str) -> list[str]:
+        """Paths that match a glob pattern, in order, found with one request."""
+        return sorted(s.getPath().toString() for s in self._fs(pattern).globStatus(self._path(pattern)) or [])
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -113,23 +124,53 @@ class Workspace:
             if name.startswith("v-")
         ]
 
+    def _parts(self) -> list[tuple[str, str]]:
+        """(name, path) of every published table, oldest first."""
+        paths = self._fs().matching(f"{self.root}/versions/v-*/*")
+        return [(path.rsplit("/", 1)[1], path) for path in paths]
+
     def current(self) -> TableSet:
         """The tables as the latest published run left them.
 
-        The ledger is the original plus every appended batch; lines and
-        orders are the newest snapshot a run wrote, else the originals.
+        Each table is the newest whole copy that a run wrote, else the
+        original, with what later runs appended or changed.
         """
-        fs = self._fs()
-        tables = self.base
-        ledger_paths = list(self.base.paths[LEDGER])
-        for version in self.versions():
-            parts = set(fs.list_dirs(version))
-            if LEDGER_ROWS in parts:
-                ledger_paths.append(f"{version}/{LEDGER_ROWS}")
-            for name in (LINES, ORDERS):
-                if name in parts:
-                    tables = tables.with_paths(name, [f"{version}/{name}"])
-        return tables.with_paths(LEDGER, ledger_paths)
+        paths = dict(self.base.paths)
+        changes: dict[str, tuple[str, ...]] = {}
+        for name, path in self._parts():
+            if name in (LINES, ORDERS, LEDGER, STATUS):
+                paths[name] = (path,)
+                changes.pop(name, None)
+            for table, changed in CHANGED.items():
+                if name == changed:
+                    changes[table] = (*changes.get(table, ()), path)
+        paths[LEDGER] = (*paths[LEDGER], *self.appended_paths())
+        return replace(self.base, paths=paths, changes=changes)
+
+    def appended_paths(self) -> list[str]:
+        """Where the rows lie that runs appended to the newest whole ledger."""
+        appended: list[str] = []
+        for name, path in self._parts():
+            if name == LEDGER:
+                appended = []
+            elif name == MERGED_ROWS:
+                appended = [path]
+            elif name == LEDGER_ROWS:
+                appended.append(path)
+        return appended
+
+    def appended(self) -> DataFrame:
+        """The rows that runs appended to the newest whole ledger."""
+        paths = self.appended_paths()
+        return read_raw(self.spark, LEDGER, paths) if paths else self.spark.createDataFrame([], SCHEMAS[LEDGER])
+
+    def merge_appended(self) -> None:
+        """Rewrite all appended batches as one table, so that readers open few files."""
+        self.publish({MERGED_ROWS: self.appended()})
+
+    def latest(self, name: str) -> str | None:
+        """The newest published table called ``name``."""
+        return next((path for part, path in reversed(self._parts()) if part == name), None)
 
     def publish(self, outputs: dict[str, DataFrame]) -> str:
         """Write every output, then make them visible together with one rename.
@@ -148,11 +189,9 @@ class Workspace:
         return target
 
     def latest_label(self, label_table: str) -> str | None:
-        """The label the newest published version carries in ``label_table``."""
-        versions = self.versions()
-        if not versions or label_table not in self._fs().list_dirs(versions[-1]):
-            return None
-        row = self.spark.read.parquet(f"{versions[-1]}/{label_table}").first()
+        """The label last published in ``label_table``."""
+        path = self.latest(label_table)
+        row = self.spark.read.parquet(path).first() if path else None
         return row[0] if row else None
 
     def ledger_rows_of(self, version: str) -> DataFrame:

@@ -4,7 +4,7 @@ Each ``*.sql`` file beside a module is the body of one query over the
 conformed tables ``c_lines``, ``c_orders``, ``c_suppliers``, ``c_ledger`` and
 ``c_status`` and the shared decision views (final profile ``f_*``, legacy
 profile ``g_*``), which ``sources/conformed_tables.sql`` and
-``operators/decisions.sqlpart`` define from the raw tables.
+``operators/decisions.sql`` define from the raw tables.
 Tests run these in DuckDB and compare the results with the Spark jobs.
 """
 
@@ -20,7 +20,7 @@ def _shared_views() -> str:
     return "\n".join(
         [
             (_ROOT / "sources" / "conformed_tables.sql").read_text().strip(),
-            (_ROOT / "operators" / "decisions.sqlpart").read_text().strip(),
+            (_ROOT / "operators" / "decisions.sql").read_text().strip(),
         ]
     )
 
@@ -30,7 +30,7 @@ def sql_specs() -> dict[str, str]:
     prefix = _shared_views()
     out = {}
     for path in sorted(_ROOT.rglob("*.sql")):
-        if path.name == "conformed_tables.sql":
+        if path.name in ("conformed_tables.sql", "decisions.sql"):
             continue
         body = path.read_text().strip().rstrip(";")
         out[path.stem] = f"{prefix}\n{body}"

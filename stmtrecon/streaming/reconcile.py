@@ -1,12 +1,16 @@
 """Deciding statement lines as they arrive, one micro-batch at a time.
 
-Each micro-batch of new (conformed, de-duplicated) lines runs the final
+Each micro-batch of new (conformed) lines runs the final
 profile's decision against the ledger as earlier batches and runs left it,
 and appends its rows through the same all-or-nothing publish as the nightly
 job.  A restart can only replay the most recent batch, so a batch whose
 label the newest published version carries is skipped and nothing is
 appended twice.  Lines that the ledger already
 names are not pending and produce nothing.
+
+A line that cannot be decided yet (its hotel is unknown, or a ledger row
+without a line id blocks all lines) is published with its batch as waiting,
+and tried again with every later batch and whenever the stream starts.
 """
 
 from __future__ import annotations
@@ -18,18 +22,13 @@ from pyspark.sql import DataFrame
 from stmtrecon.functions.rules import as_of_literal
 from stmtrecon.operators.classify import classify, ledger_rows
 from stmtrecon.plans.final import candidates_of
-from stmtrecon.sources.schemas import LEDGER, LINES
-from stmtrecon.sources.tables import conform
-from stmtrecon.sources.workspace import LEDGER_ROWS, Workspace
+from stmtrecon.sources.schemas import FINAL_LEDGER_COLUMNS, LINES
+from stmtrecon.sources.tables import conform, one_per_id, read_raw
+from stmtrecon.sources.workspace import LEDGER_ROWS, MERGE_AFTER, Workspace, checkpointed
 from stmtrecon.streaming.sources import read_landing
 
 BATCH_LABEL = "batch_label"
-LEDGER_ROWS_SCHEMA = (
-    "id bigint, hotel_statement_id bigint, payment_order_id bigint, "
-    "conciliated_amount decimal(10,2), conciliated_amount_currency string, "
-    "adjustment_amount decimal(10,2), adjustment_amount_currency string, "
-    "status_id int, created timestamp_ntz, modified timestamp_ntz"
-)
+WAITING_LINES = "waiting_lines"
 
 
 def decide_batch(workspace: Workspace, lines: DataFrame, as_of: str | datetime) -> DataFrame:
@@ -41,6 +40,29 @@ def decide_batch(workspace: Workspace, lines: DataFrame, as_of: str | datetime)
     return ledger_rows(classify(cands, clock), ledger, clock)
 
 
+def publish_batch(workspace: Workspace, arrived: DataFrame | None, as_of: str | datetime, label: str | None) -> None:
+    """Decide the arrived and the waiting lines; publish new ledger rows and what still waits.
+
+    Without arrived lines, nothing is published unless a waiting line was decided.
+    """
+    waiting = workspace.latest(WAITING_LINES)
+    lines = arrived
+    if waiting:
+        held = read_raw(workspace.spark, LINES, [waiting])
+        lines = held if arrived is None else arrived.unionByName(held)
+    if lines is None:
+        return
+    rows = checkpointed(decide_batch(workspace, lines, as_of))
+    if arrived is None and rows.isEmpty():
+        return
+    decided = workspace.current().ledger().select("hotel_statement_id").union(rows.select("hotel_statement_id"))
+    undecided = one_per_id(lines.join(decided, lines["id"] == decided["hotel_statement_id"], "left_anti"))
+    tag = workspace.spark.createDataFrame([(label,)], f"{BATCH_LABEL} string")
+    workspace.publish({LEDGER_ROWS: rows, WAITING_LINES: undecided, BATCH_LABEL: tag})
+    if len(workspace.appended_paths()) > MERGE_AFTER:
+        workspace.merge_appended()
+
+
 def start_stream_reconcile(
     workspace: Workspace,
     landing_dir: str,
@@ -55,18 +77,19 @@ def start_stream_reconcile(
     the time it starts.
     """
     spark = workspace.spark
-    lines = conform(read_landing(spark, landing_dir, LINES, files_per_batch)).dropDuplicates(["id"])
+    lines = conform(read_landing(spark, landing_dir, LINES, files_per_batch))
+
+    def clock() -> str | datetime:
+        return as_of or datetime.now().replace(microsecond=0)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
         # Only the most recent batch can be replayed after a restart.
         if workspace.latest_label(BATCH_LABEL) == label:
             return
-        clock = as_of or datetime.now().replace(microsecond=0)
-        rows = decide_batch(workspace, batch, clock)
-        tag = spark.createDataFrame([(label,)], f"{BATCH_LABEL} string")
-        workspace.publish({LEDGER_ROWS: rows, BATCH_LABEL: tag})
+        publish_batch(workspace, batch, clock(), label)
 
+    publish_batch(workspace, None, clock(), workspace.latest_label(BATCH_LABEL))
     writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -74,12 +97,7 @@ def start_stream_reconcile(
 
 def appended_rows(workspace: Workspace) -> DataFrame:
     """Every ledger row the stream appended to ``workspace``."""
-    spark = workspace.spark
-    base = set(workspace.base.paths[LEDGER])
-    paths = [p for p in workspace.current().paths[LEDGER] if p not in base]
-    if not paths:
-        return spark.createDataFrame([], LEDGER_ROWS_SCHEMA)
-    return spark.read.parquet(*paths)
+    return workspace.appended().select(*FINAL_LEDGER_COLUMNS)
 
 
 def run_stream_reconcile(

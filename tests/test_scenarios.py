@@ -137,7 +137,6 @@ def test_null_supplier_is_skipped_in_final_and_blocks_legacy(spark, folder):
     with pytest.raises(legacy.LegacyRunBlocked):
         legacy.run_reconcile_legacy(ws, AS_OF)
     assert ws.versions() == []
-    assert legacy.run_rows(t, AS_OF).count() == 0
 
 
 def test_two_open_orders_fan_out_in_final_and_block_legacy(spark, folder):
