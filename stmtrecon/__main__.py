@@ -46,6 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     rec.add_argument("--workspace", required=True, help="shared folder for published runs")
     rec.add_argument("--as-of", help="run clock, default now")
     rec.add_argument("--profile", choices=["final", "legacy"], default="final")
+    rec.add_argument("--statement", help="decide only this statement (legacy profile)")
     rec.add_argument("--strict", action="store_true", help="refuse to write if a check fails")
     q = sub.add_parser("query", help="run one named job and write its result")
     q.add_argument("name")
@@ -55,6 +56,8 @@ def main(argv: list[str] | None = None) -> int:
     sub.add_parser("list", help="list the named jobs")
     args = parser.parse_args(argv)
 
+    if args.command == "reconcile" and args.statement is not None and args.profile != "legacy":
+        parser.error("--statement needs --profile legacy")
     if args.command == "list":
         for name in sorted(named_jobs()):
             print(name)
@@ -87,7 +90,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0 if result.written else 1
     if args.profile == "legacy":
         try:
-            run = legacy.run_reconcile_legacy(ws, as_of)
+            run = legacy.run_reconcile_legacy(ws, as_of, args.statement, all_lines=args.statement is None)
         except legacy.LegacyRunBlocked as blocked:
             print(f"not written: {blocked}", file=sys.stderr)
             return 1

@@ -497,7 +497,7 @@ def ingest_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_runs_by_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row a month-by-month replay of the main job appends."""
     ws = _workspace(spark, tables_dir, "replay_runs_by_arrival")
-    replay.run_replay(ws)
+    replay.append_by_month(ws)
     return replay.replayed_rows(ws)
 
 

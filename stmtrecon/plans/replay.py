@@ -14,6 +14,7 @@ its decisions.  Two forms are provided:
   becomes NOT_FOUND.  Ids continue across runs in (run, line, order) order.
 * :func:`run_replay` really runs month after month, publishing each run
   before the next starts, and resumes after the last published month.
+* :func:`append_by_month` publishes the rows of the one plan run by run.
 """
 
 from __future__ import annotations
@@ -194,6 +195,25 @@ def run_replay(workspace: Workspace, months: int | None = None) -> list[str]:
     return published
 
 
+def append_by_month(workspace: Workspace, months: int | None = None) -> list[str]:
+    """Append the rows of :func:`replay_rows` run by run, each in its own publish.
+
+    Gives the ledger that :func:`run_replay` gives, and resumes like it, but
+    decides all months at once.  The original tables must not change between
+    a stopped call and the next.
+    """
+    last = workspace.latest_label(RUN_LABEL)
+    wanted = [month for month in _months(workspace.base) if last is None or month > last][:months]
+    if not wanted:
+        return []
+    rows, published = checkpointed(replay_rows(workspace.base)), []
+    for month in wanted:
+        label = workspace.spark.createDataFrame([(month,)], "run_label string").coalesce(1)
+        run = rows.filter(F.col("created") == as_of_literal(_next_month(month)))
+        published.append(workspace.publish({LEDGER_ROWS: run, RUN_LABEL: label}))
+    return published
+
+
 def replayed_rows(workspace: Workspace) -> DataFrame:
     """All ledger rows appended in ``workspace`` (original ledger excluded)."""
     return workspace.appended().select(*FINAL_LEDGER_COLUMNS)

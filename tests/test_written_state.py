@@ -119,12 +119,13 @@ def test_blocked_take_over_writes_nothing(spark, tmp_path):
     assert ws.versions() == []
 
 
-def test_replay_stops_after_a_month_and_resumes(spark, tmp_path):
+@pytest.mark.parametrize("run", [replay.run_replay, replay.append_by_month])
+def test_replay_stops_after_a_month_and_resumes(spark, tmp_path, run):
     lines = [line(m, f"M{m}", created=dt.datetime(2017, m, 5)) for m in (1, 2, 3)]
     ws = workspace(spark, tmp_path, suppliers=[supplier(1)], lines=lines)
-    assert len(replay.run_replay(ws, months=1)) == 1
+    assert len(run(ws, months=1)) == 1
     assert pairs(replay.replayed_rows(ws), "hotel_statement_id") == [(1,)]
-    assert len(replay.run_replay(ws)) == 2
+    assert len(run(ws)) == 2
     assert pairs(replay.replayed_rows(ws), "id", "hotel_statement_id", "created") == [(m, m, dt.datetime(2017, m + 1, 1)) for m in (1, 2, 3)]
 
 
