@@ -162,7 +162,7 @@ def mark_items(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_wo
         "n_words": F.lit(0).cast("long"),
         "hits": F.lit([]).cast("array<struct<start:long,end:long>>"),
         "hit_items": F.lit([]).cast("array<string>"),
-    })
+    })
     automaton = None
     for block in _blocks(items, window, block_words):
         if automaton:

@@ -197,7 +197,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     texts = placed(docs, F.col("text").cast("binary").alias("text"))
-    long = lambda *names: ", ".join(f"{name} long" for name in names)
+    long = lambda *names: ", ".join(f"{name} long" for name in names)
     profiles = stored(
         texts.mapInArrow(_profiles, long("doc", "version", "n_shingles", "set_id", "shingle", "seen")), "shingle-sets"
     )
@@ -207,7 +207,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min(F.when(F.col("doc") != NO_ID, F.col("doc"))).alias("smallest"),
         F.count("*").alias("copies"),
         F.first("n_shingles").alias("n_shingles"),
-    )
+    )
 
     repeated = profiles.where("shingle is not null").groupBy("shingle").agg(F.sum("seen").alias("seen"))
     common = repeated.orderBy(F.desc("seen"), "shingle").limit(KNOWN_SHINGLES).toArrow()

@@ -37,7 +37,7 @@ MORE_NOTICES = {
 }
 TAG = "spdx license identifier"
 #: Licences that permit reuse of the text.
-ALLOWED = frozenset({"mit", "apache-2", "apache-2.0", "bsd", "bsd-2-clause", "bsd-3-clause", "isc", "cc0-1.0", "cc-by", "cc-by-4.0"})
+ALLOWED = frozenset({"mit", "apache-2", "apache-2.0", "bsd", "bsd-2-clause", "bsd-3-clause", "isc", "cc0-1.0", "cc-by", "cc-by-4.0"})
 _EXPRESSION = re.compile(rb"(?i)spdx-license-identifier:[ \t]*([^\r\n]*)")
 _TOKEN = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
 _RANK = {"or": 1, "and": 2, "with": 3}
