@@ -30,7 +30,7 @@ SHARE, OF = 75, 100
 #: set the order in which shingles are tried, never which links are found.
 KNOWN_SHINGLES = 400_000
 #: Sets and shingles of a block; a task compares two blocks.
-BLOCK_SETS, BLOCK_SHINGLES = 1_500, 2_000_000
+BLOCK_SETS, BLOCK_SHINGLES = 1_500, 1_000_000
 _COUNTED = 4_000_000
 #: Width of a size level as a logarithm; linked sets differ less, by 4 / 3 at most.
 LEVEL = math.log(1.34)
@@ -66,17 +66,18 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
 
     def repeated() -> pa.RecordBatch:
-        shingles, n = np.unique(np.concatenate(held), return_counts=True)
-        shingles, n = shingles[n > 1], n[n > 1]
+        ordered = np.concatenate(held)
+        ordered.sort()
+        shingles, n = np.unique(ordered[1:][ordered[1:] == ordered[:-1]], return_counts=True)
         empty = pa.nulls(len(n), pa.int64())
-        return _batch(names, [empty, empty, empty, empty, shingles.view(np.int64), n])
+        return _batch(names, [empty, empty, empty, empty, shingles.view(np.int64), n + 1])
 
     for batch in text_parts(batches):
         sets = shingle_sets(batch.column("text").to_pylist())
         ids = np.array([mix(s).sum() if len(s) else 0 for s in sets], np.uint64).view(np.int64)
         counts, empty = np.array([len(s) for s in sets]), pa.nulls(len(sets), pa.int64())
         yield _batch(names, [batch.column("doc"), batch.column("version"), counts, ids, empty, empty])
-        held += sets
+        held.append(np.concatenate(sets))
         size += counts.sum()
         if size > _COUNTED:
             yield repeated()
@@ -141,7 +142,7 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         group = group.take(pa.array(first))
         pivot, left, right = (group[c][0].as_py() for c in ("pivot", "left", "right"))
-        sets = shingle_sets(group["text"].to_pylist())
+        sets = [s for part in text_parts(group.select(["text"]).to_batches()) for s in shingle_sets(part.column(0).to_pylist())]
         sizes, block = np.array([len(s) for s in sets]), group["block"].to_numpy()
         linked = 100 * (both := _overlaps(sets)) >= 75 * (sizes[:, None] + sizes - both)
         np.fill_diagonal(linked, False)

@@ -22,7 +22,7 @@ _ALNUM = bytes(
 _SOLID = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
 _BASE = 0x9E3779B97F4A7C15
 _CHUNK = 1 << 18
-_PART_BYTES = 1 << 22
+_PART_BYTES = 1 << 20
 
 
 def alnum(text: bytes | None) -> bytes:
@@ -123,7 +123,7 @@ def window_starts(starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray
 
 
 def text_parts(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The rows in slices of some megabytes of text, a longer text alone."""
+    """The rows in slices of about a megabyte of text, a longer text alone."""
     for batch in batches:
         size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy().astype(np.int64))
         cuts = np.flatnonzero(np.diff(size // _PART_BYTES)) + 1 if len(size) else []
