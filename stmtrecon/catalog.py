@@ -125,7 +125,7 @@ def pending_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
 def legacy_blockers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Work-list lines that would abort a legacy run, with the reason."""
     t = _tables(spark, tables_dir)
-    return matching.legacy_blockers(t.lines(), t.orders(), t.suppliers())
+    return matching.legacy_blockers(t.lines_with_copies(), t.orders(), t.suppliers())
 
 
 def classify_lines_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:

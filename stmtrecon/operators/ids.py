@@ -6,12 +6,10 @@ ranked inside *buckets* that are contiguous ranges of the ordering, and each
 bucket is shifted by the number of rows in all earlier buckets.  Only the
 table of bucket sizes is ordered globally.
 
-Buckets are ranges of 2^20 keys (line ids), further split around *hot*
-keys: a key holding more than ``hot_rows`` rows (one line matching very many
-orders) gets buckets of its own, cut along the rest of the sort order, so no
-bucket needs more than about ``hot_rows`` rows in one task.  Hot keys are
-looked for only inside base buckets larger than ``hot_rows``, and are at most
-rows / ``hot_rows``, so the bucket table stays small.
+Buckets are ranges of 2^20 keys (line ids).  One that holds more than
+``hot_rows`` rows, be it through many busy keys or a single one, is cut at
+approximate quantiles of the sort order, so that no task ranks many more rows
+than that.  Where exactly the cuts fall does not matter for the ids.
 """
 
 from __future__ import annotations
@@ -25,8 +23,10 @@ from stmtrecon.sources.workspace import checkpointed
 
 # Keys per base bucket: ten-digit ids give at most ~19,000 base buckets.
 BUCKET_WIDTH = 1 << 20
-# A key with more rows than this is split over several buckets.
+# A bucket with more rows than this is split.
 HOT_ROWS = 1_000_000
+# What order_tail stays below.
+TAILS = 1 << 37
 
 
 def order_tail(carries_order: Column, order_id: Column) -> Column:
@@ -54,8 +54,8 @@ def assign_ids(
 
     ``order`` must be a total order equal to (``group``, ``key``, ``tail``):
     ``group`` an optional small leading key (such as a run number), ``key`` a
-    ten-digit id column, ``tail`` a long that increases along the rest of the
-    order.  Numbering needs two passes over the rows (bucket sizes, then
+    ten-digit id column, ``tail`` a long from 0 up to :data:`TAILS` that
+    increases along the rest of the order.  Numbering needs two passes over the rows (bucket sizes, then
     ranks), so the input is checkpointed once to the session's checkpoint
     folder instead of being computed twice; that also cuts its lineage, so a
     lost executor recomputes nothing upstream.
@@ -67,51 +67,8 @@ def assign_ids(
         .withColumn("_b", F.floor(F.col(key) / F.lit(BUCKET_WIDTH)).cast("bigint"))
         .withColumn("_t", tail.cast("bigint"))
     )
-    # Only a base bucket holding more than hot_rows rows can contain a hot
-    # key; counting per bucket combines map-side and shuffles almost nothing.
-    big = (
-        rows.groupBy("_g", "_b")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > hot_rows)
-        .select("_g", "_b")
-        .collect()
-    )
-    hot = []
-    if big:
-        big_df = spark.createDataFrame(
-            [tuple(r) for r in big], f"_g {rows.schema['_g'].dataType.simpleString()}, _b bigint"
-        )
-        hot = (
-            rows.join(F.broadcast(big_df), ["_g", "_b"], "left_semi")
-            .groupBy("_g", "_b", key)
-            .agg(F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_lo"), F.max("_t").alias("_hi"))
-            .filter(F.col("_n") > hot_rows)
-            .collect()
-        )
-    if hot:
-        hot_keys = spark.createDataFrame(
-            [
-                (r["_g"], r["_b"], r[key], r["_lo"], max(1, math.ceil((r["_hi"] - r["_lo"] + 1) / math.ceil(r["_n"] / hot_rows))))
-                for r in hot
-            ],
-            f"_g {rows.schema['_g'].dataType.simpleString()}, _b bigint, {key} bigint, _lo bigint, _width bigint",
-        )
-        per_bucket = hot_keys.groupBy("_g", "_b").agg(F.sort_array(F.collect_list(key)).alias("_hots"))
-        rows = rows.join(F.broadcast(per_bucket), ["_g", "_b"], "left").join(
-            F.broadcast(hot_keys), ["_g", "_b", key], "left"
-        )
-        hots = F.coalesce(F.col("_hots"), F.array().cast("array<bigint>"))
-        is_hot = F.col("_width").isNotNull()
-        before = F.size(F.filter(hots, lambda h: h < F.col(key)))
-        rows = rows.withColumn(
-            "_seg", F.lit(2) * before + F.when(is_hot, F.lit(1)).otherwise(F.lit(0))
-        ).withColumn(
-            "_sub",
-            F.when(is_hot, F.floor((F.col("_t") - F.col("_lo")) / F.col("_width"))).otherwise(F.lit(0)).cast("bigint"),
-        ).drop("_hots", "_lo", "_width")
-    else:
-        rows = rows.withColumn("_seg", F.lit(0)).withColumn("_sub", F.lit(0).cast("bigint"))
-    bucket = ["_g", "_b", "_seg", "_sub"]
+    rows = split_large_buckets(rows, key, hot_rows)
+    bucket = ["_g", "_b", "_sub"]
     ranked = rows.withColumn(
         "_rank", F.row_number().over(Window.partitionBy(*bucket).orderBy(*order))
     )
@@ -125,6 +82,32 @@ def assign_ids(
     )
 
 
+def split_large_buckets(rows: DataFrame, key: str, hot_rows: int) -> DataFrame:
+    """Add ``_sub``, which cuts buckets (``_g``, ``_b``) of over ``hot_rows`` rows.
+
+    Counting per bucket combines map-side and shuffles almost nothing; only
+    rows of large buckets are read for quantiles.
+    """
+    counts = rows.groupBy("_g", "_b").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_rows)
+    large = checkpointed(counts)
+    most = large.agg(F.max("_n")).first()[0]
+    if most is None:
+        return rows.withColumn("_sub", F.lit(0))
+    parts = math.ceil(most / hot_rows)
+    place = (F.col(key) - F.col("_b") * F.lit(BUCKET_WIDTH)) * F.lit(TAILS) + F.col("_t")
+    cuts = F.percentile_approx(place, [k / parts for k in range(1, parts)], max(10_000, 10 * parts))
+    # Stored, since quantiles may come out differently when computed again.
+    cuts = checkpointed(
+        rows.join(F.broadcast(large), ["_g", "_b"], "left_semi").groupBy("_g", "_b").agg(cuts.alias("_cuts"))
+    )
+    passed = F.size(F.filter("_cuts", lambda cut: cut < place))
+    return (
+        rows.join(F.broadcast(cuts), ["_g", "_b"], "left")
+        .withColumn("_sub", F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(passed))
+        .drop("_cuts")
+    )
+
+
 def next_id_after(ledger: DataFrame) -> Column:
     """Largest existing ledger id, 0 when empty, as a one-shot scalar subquery."""
     return F.coalesce(ledger.select(F.max("id")).scalar(), F.lit(0).cast("bigint"))

@@ -276,12 +276,13 @@ def legacy_candidates(
     locator is set.  ``blocked`` is ``NO_SUPPLIER`` when the supplier is NULL
     or unknown, ``MANY_ORDERS`` when two or more pending orders share the
     line's supplier and code ignoring case, else NULL.  ``order_count`` is
-    the number of such orders.
+    the number of such orders.  ``lines`` may hold copies; they are removed
+    from the work list, not from the whole table.
     """
     tolerances = broadcast_if_small(
         supplier_tolerances(suppliers).withColumn("supplier_known", F.lit(True))
     )
-    work = filter_pending(lines).filter(F.col("statement_locator").isNotNull())
+    work = one_per_id(filter_pending(lines).filter(F.col("statement_locator").isNotNull()))
     keys = pending_order_keys(orders)
     code_key, unmatchable = match_key(F.lower("record_locator"), F.col("id"))
     joined = (

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from stmtrecon.operators.ids import assign_ids, order_tail
+from stmtrecon.operators.ids import assign_ids, order_tail, split_large_buckets
 
 
 @pytest.mark.parametrize("hot_rows", [3, 1_000_000])
@@ -38,3 +38,12 @@ def test_ids_follow_the_order_with_hot_keys(spark, hot_rows):
 
     expected = sorted(rows, key=lambda r: (r[0], r[1], nulls_first(r[2]), nulls_first(r[3])))
     assert got == {r: 101 + i for i, r in enumerate(expected)}
+
+
+def test_large_buckets_are_cut_with_and_without_a_hot_key(spark):
+    busy = spark.range(3000).selectExpr("0 as _g", "0L as _b", "id % 100 as line", "id as _t")
+    hot = spark.range(1000).selectExpr("0 as _g", "1L as _b", "1048577L as line", "id as _t")
+    small = spark.range(5).selectExpr("1 as _g", "0L as _b", "id as line", "id as _t")
+    cut = split_large_buckets(busy.union(hot).union(small), "line", 300)
+    sizes = [r["count"] for r in cut.groupBy("_g", "_b", "_sub").count().collect()]
+    assert sum(sizes) == 4005 and max(sizes) <= 310

@@ -38,3 +38,12 @@ def test_main_plans_have_no_pairs_or_python(spark, sf0001, profile):
     plan = plan_text(df)
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF", "EvalPython"):
         assert bad not in plan
+
+
+@pytest.mark.parametrize("name", ["filter_pending_lines", "legacy_blockers", "pending_lines", "statement_lines"])
+def test_lines_are_filtered_before_copies_are_removed(spark, sf0001, name):
+    df = getattr(catalog, name)(spark, sf0001)
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("Aggregate [id#", 1)
+    mark = "LeftAnti" if name == "pending_lines" else "PENDING"
+    assert mark in below and mark not in above
