@@ -194,7 +194,7 @@ def lookup_order(
     t = _tables(spark, tables_dir)
     if supplier_id is None and code is None:
         first = (
-            matching.filter_pending(t.lines())
+            matching.filter_pending(t.lines_with_copies())
             .filter(F.col("supplier_id").isNotNull() & F.col("record_locator").isNotNull())
             .orderBy("id")
             .select("supplier_id", "record_locator")
