@@ -2,7 +2,8 @@
 
 Trust spreads from hosts with allowed pages along links, distrust from hosts
 with blocked pages against them (whoever links to a bad host is suspect).
-Both are personalised PageRanks over host edges.
+Both are personalised PageRanks over host edges.  A domain and its subdomains
+count as linking each other, whether or not the domain has pages itself.
 """
 
 from __future__ import annotations
@@ -16,12 +17,15 @@ from stmtrecon.llm.tables import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 DAMPING = 0.85
-STEPS = 12
+#: Ranks have settled once none changes by more than this share of itself.
+SETTLED = 1e-4
 #: Steps between two stored results, which bounds the plan and what a lost executor costs.
 STORE_EVERY = 4
 #: A host is blocked if its distrust is this many times its trust.
 SUSPECT = 1.0
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+#: A domain below a top-level one, unlike an address of numbers; names have 253 characters at most.
+_DOMAIN = r"^(?=.{1,253}$).+\.[^.]*[^.0-9:][^.]*$"
 
 
 @dataclass(frozen=True)
@@ -57,17 +61,22 @@ def longest_rule(rules: list[Rule], host: Column, path: Column, value: str) -> C
 
 
 def host_edges(pages: DataFrame) -> DataFrame:
-    """Each pair of different hosts (``source``, ``target``) that a page links.
+    """Each pair of different hosts (``source``, ``target``) that are linked.
 
-    Subdomains are linked with the host right above them where that has pages.
+    A host is linked with those that its pages link, and each host, with pages
+    or only linked, both ways with the domain right above it, and so on up to
+    the domain below the top-level one.  Top-level domains join nothing.
     """
     links = pages.select(
         "host", F.explode(F.regexp_extract_all("html", F.lit(r"(?i)href\s*=\s*[\"']?([a-z]+://[^\"'\s>]+)"), F.lit(1)))
     )
-    hosts = pages.select("host").distinct()
-    above = hosts.select("host", F.regexp_extract("host", r"^[^.]+\.(.+)", 1).alias("col"))
-    above = above.join(hosts.select(F.col("host").alias("col")), "col", "left_semi")
-    edges = links.select("host", host_of(F.col("col")).alias("col")).union(above.select("host", "col"))
+    links = links.select("host", host_of(F.col("col")).alias("col")).distinct()
+    hosts = pages.select("host").union(links.select("col")).distinct().where(F.col("host").rlike(_DOMAIN))
+    labels = F.split("host", r"\.")
+    domains = F.transform(F.sequence(F.lit(1), F.size(labels) - 1), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
+    pairs = hosts.select(F.explode(F.arrays_zip(domains.alias("low"), F.slice(domains, 2, F.size(labels)).alias("high"))).alias("pair"))
+    pairs = pairs.select("pair.low", "pair.high").where("high is not null").distinct()
+    edges = links.union(pairs).union(pairs.select("high", "low"))
     return edges.where("host <> '' and col <> '' and host <> col").toDF("source", "target").distinct()
 
 
@@ -75,6 +84,7 @@ def spread_trust(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """``trust`` and ``distrust`` of every host that either reaches.
 
     ``seeds`` has ``host`` and its ``trust`` and ``distrust`` to start from.
+    Steps go on until every host that can be reached is, and its ranks settle.
     """
     both = edges.select(F.lit("trust").alias("kind"), F.col("source").alias("from"), F.col("target").alias("to")).union(
         edges.select(F.lit("distrust"), "target", "source")
@@ -84,14 +94,18 @@ def spread_trust(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     start = seeds.selectExpr("stack(2, 'trust', host, trust, 'distrust', host, distrust) as (kind, host, mass)")
     start = stored(start.where("mass > 0"), "host-seeds")
     restart = start.select("kind", "host", (F.col("mass") * (1 - DAMPING)).alias("mass"))
-    rank = start
-    for step in range(1, STEPS + 1):
-        moved = both.join(rank.withColumnRenamed("host", "from"), ["kind", "from"]).select(
-            "kind", F.col("to").alias("host"), (F.col("mass") * DAMPING / F.col("degree")).alias("mass")
-        )
-        rank = moved.unionByName(restart).groupBy("kind", "host").agg(F.sum("mass").alias("mass"))
-        if step % STORE_EVERY == 0:
-            rank = stored(rank, "host-ranks")
+    rank, moving = start, True
+    while moving:
+        before = rank.withColumnRenamed("mass", "before")
+        for _ in range(STORE_EVERY):
+            moved = both.join(rank.withColumnRenamed("host", "from"), ["kind", "from"]).select(
+                "kind", F.col("to").alias("host"), (F.col("mass") * DAMPING / F.col("degree")).alias("mass")
+            )
+            rank = moved.unionByName(restart).groupBy("kind", "host").agg(F.sum("mass").alias("mass"))
+        rank = stored(rank, "host-ranks")
+        # A host that was reached only now has changed by all of its rank.
+        change = F.abs(F.col("mass") - F.coalesce("before", F.lit(0.0)))
+        moving = not rank.join(before, ["kind", "host"], "left").where(change > SETTLED * F.col("mass")).isEmpty()
     mass = {k: F.sum(F.when(F.col("kind") == k, F.col("mass")).otherwise(0.0)).alias(k) for k in ("trust", "distrust")}
     return rank.groupBy("host").agg(*mass.values())
 
@@ -102,8 +116,8 @@ def judge_pages(pages: DataFrame, rules: list[Rule], suspect: float = SUSPECT) -
     Returns ``page_id``, ``host``, ``path``, ``rule`` (the longest that fits,
     or null), ``verdict`` (``allow`` or ``block``) and the host's ``trust`` and
     ``distrust``.  Where no rule fits, a host is blocked if its distrust
-    exceeds ``suspect`` times its trust; hosts that neither reaches are
-    allowed.  Urls that are null or lack ``://`` have an empty host and path,
+    exceeds ``suspect`` times its trust by more than the ranks are exact to;
+    hosts that neither reaches are allowed.  Urls that are null or lack ``://`` have an empty host and path,
     which no rule fits.
     """
     parts = pages.select("page_id", "html", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
@@ -119,7 +133,7 @@ def judge_pages(pages: DataFrame, rules: list[Rule], suspect: float = SUSPECT) -
     seeds = judged.groupBy("host").agg(share["allow"].alias("trust"), share["block"].alias("distrust"))
     ranks = spread_trust(host_edges(parts), seeds.where("host <> ''"))
     trust, distrust = F.coalesce("trust", F.lit(0.0)), F.coalesce("distrust", F.lit(0.0))
-    other = F.when(distrust > suspect * trust, "block").otherwise("allow")
+    other = F.when(distrust > suspect * trust * (1 + 2 * SETTLED), "block").otherwise("allow")
     return judged.join(ranks, "host", "left").select(
         "page_id",
         "host",
