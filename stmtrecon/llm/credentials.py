@@ -19,12 +19,16 @@ from stmtrecon.llm.tables import doc_id, placed, stored
 
 @dataclass(frozen=True)
 class Kind:
-    """A pattern of candidates; ``value`` is the group that holds the credential."""
+    """A pattern of candidates; ``value`` is the group that holds the credential.
+
+    ``layout`` matches what may differ between copies of one credential.
+    """
 
     name: str
     pattern: str
     value: int = 0
     least: int = 1
+    layout: str = ""
 
 
 #: Kinds that are always reported, in the order in which equal starts are listed.
@@ -43,7 +47,18 @@ BASE = (
 MORE = (
     Kind("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Kind("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]*"),
-    Kind("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*"),
+    # Up to the END line, however line breaks are written; a key that is cut off
+    # ends with its last header, base64 or line break.
+    Kind(
+        "pem",
+        r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+        r"((?:[^-]|-(?!----))*+(?=-{5,}END [A-Z ]*PRIVATE KEY-----)"
+        r"|(?:\s|\\+[nrt]|(?:Proc-Type|DEK-Info):[^\r\n\\]*+|[A-Za-z0-9+/=])*+)"
+        r"(?:-{5,}END [A-Z ]*PRIVATE KEY-----)?",
+        value=1,
+        least=8,  # less is no key, but code or prose about these lines
+        layout=r"\\+[nrt]|(?:Proc-Type|DEK-Info):[^\r\n\\]*|[^A-Za-z0-9+/=]",
+    ),
 )
 #: A value that more owners than this have is a copied example.
 MAX_OWNERS = 2
@@ -61,6 +76,7 @@ def _spans(text: Column, number: int, kind: Kind) -> Column:
     begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
 
     def step(state: Column, part: Column) -> Column:
+        value = F.regexp_replace(part.value, kind.layout, "") if kind.layout else part.value
         start = state.at + F.length(part.before)
         end = start + F.coalesce(F.length(part.whole), F.lit(0))
         span = F.struct(
@@ -68,9 +84,9 @@ def _spans(text: Column, number: int, kind: Kind) -> Column:
             F.lit(number).alias("kind"),
             F.lit(kind.name).alias("name"),
             end.alias("end"),
-            F.xxhash64(part.value).alias("value"),
+            F.xxhash64(value).alias("value"),
         )
-        found = F.coalesce(F.length(part.value) >= kind.least, F.lit(False))  # nothing follows the last part
+        found = F.coalesce(F.length(value) >= kind.least, F.lit(False))  # nothing follows the last part
         return F.struct(
             end.alias("at"), F.when(found, F.array_append(state.spans, span)).otherwise(state.spans).alias("spans")
         )
