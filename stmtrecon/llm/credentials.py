@@ -62,6 +62,8 @@ MORE = (
 )
 #: A value that more owners than this have is a copied example.
 MAX_OWNERS = 2
+#: So is one that more repositories have, even if they all belong to one owner.
+MAX_REPOSITORIES = 10
 _SPAN = "struct<start:int,kind:int,name:string,end:int,value:long>"
 
 
@@ -104,7 +106,11 @@ def joined_spans(spans: Column) -> Column:
 
 
 def scan_secrets(
-    docs: DataFrame, repository: str = "doc_id", owner: str = "source", max_owners: int = MAX_OWNERS
+    docs: DataFrame,
+    repository: str = "doc_id",
+    owner: str = "source",
+    max_owners: int = MAX_OWNERS,
+    max_repositories: int = MAX_REPOSITORIES,
 ) -> DataFrame:
     """Candidate credentials of each text, with a corpus-wide verdict.
 
@@ -112,7 +118,8 @@ def scan_secrets(
     and ``owner``; others are ignored.  Returns for each row ``doc``,
     ``version`` (see ``tables.placed``), ``base`` and ``live``: all spans of
     :data:`BASE`, and the spans of any kind whose value at most ``max_owners``
-    owners have.  Null texts count as empty, a null owner as one owner.
+    owners and ``max_repositories`` repositories have.  Null texts count as
+    empty, a null owner as one owner.
     """
     text = F.coalesce("text", F.lit(""))
     kinds = [_spans(text, i, kind) for i, kind in enumerate(BASE + MORE)]
@@ -138,7 +145,7 @@ def scan_secrets(
         .groupBy("value")
         .agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     )
-    rare = stored(owners.where(F.col("owners") <= max_owners), "secret-owners")
+    rare = stored(owners.where((F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)), "secret-owners")
     live = (
         seen.join(rare, F.col("span.value") == F.col("value"), "left_semi")
         .groupBy("doc", "version")

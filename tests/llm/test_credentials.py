@@ -32,3 +32,11 @@ def test_copies_of_a_key_are_one_example_and_cut_off_keys_are_found(spark):
     docs = spark.createDataFrame(rows, DOCS)
     masked = {r.doc_id: r.text for r in credentials.mask_secrets(docs).collect()}
     assert masked == {**{k: t for k, t, _ in rows}, 9: '{"key": "<secret>", "x": 1}'}
+
+
+def test_a_value_spread_within_one_source_is_an_example(spark):
+    rows = [(k, f"page {k}: password=changeme1", "wiki") for k in range(30)]
+    rows += [(k, f"file {k}: password=hunter22", "wiki") for k in range(30, 33)]
+    found = credentials.secret_report(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id for r in found if r.n_live} == {30, 31, 32}
+    assert sum(r.n_example for r in found) == 30
