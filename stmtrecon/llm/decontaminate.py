@@ -28,7 +28,7 @@ _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 class ItemAutomaton:
     """Generalised suffix automaton of item texts, with the items of each window."""
 
-    def __init__(self, items: list[tuple[str, np.ndarray]], window: int):
+    def __init__(self, items: list[tuple[str | None, np.ndarray]], window: int):
         self.window = window
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
@@ -73,11 +73,11 @@ class ItemAutomaton:
             self.link[new] = self._split(last, word)
         return new
 
-    def _name_windows(self, items: list[tuple[str, np.ndarray]], ends: list[int]) -> None:
+    def _name_windows(self, items: list[tuple[str | None, np.ndarray]], ends: list[int]) -> None:
         """Which items each window stands in; which short items end at each state."""
         size = self.window
         self.at = list(range(len(self.link)))  # the state of the last ``window`` words
-        self.whole: list[tuple[tuple[int, str], ...]] = [()] * len(self.link)
+        self.whole: list[tuple[tuple[int, str | None], ...]] = [()] * len(self.link)
         for (name, words), end in zip(items, ends, strict=True):
             if len(words) < size:
                 self.whole[end] += ((len(words), name),)
@@ -86,7 +86,7 @@ class ItemAutomaton:
             self.whole[state] += self.whole[up]
             if self.length[up] >= size:
                 self.at[state] = self.at[up]
-        self.items: dict[int, set[str]] = {}
+        self.items: dict[int, set[str | None]] = {}
         for name, words in items:
             state = 0
             for k, word in enumerate(words.tolist(), 1):
@@ -94,10 +94,10 @@ class ItemAutomaton:
                 if k >= size:
                     self.items.setdefault(self.at[state], set()).add(name)
 
-    def scan(self, words: np.ndarray) -> tuple[list[tuple[int, int]], set[str]]:
+    def scan(self, words: np.ndarray) -> tuple[list[tuple[int, int]], set[str | None]]:
         """Hit stretches (start, end), in order and disjoint, and the items found."""
         spans: list[tuple[int, int]] = []
-        found: set[str] = set()
+        found: set[str | None] = set()
         seen: set[int] = set()
         edges = np.flatnonzero(np.diff(self.known[words >> np.uint64(44)], prepend=False, append=False))
         for begin, end in zip(edges[::2].tolist(), edges[1::2].tolist()):
@@ -126,11 +126,11 @@ class ItemAutomaton:
         return spans, found.union(*(self.items[state] for state in seen))
 
 
-def _blocks(items: DataFrame, window: int, block_words: int) -> Iterator[list[tuple[str, np.ndarray]]]:
+def _blocks(items: DataFrame, window: int, block_words: int) -> Iterator[list[tuple[str | None, np.ndarray]]]:
     """Items in blocks of bounded size; a longer item comes in overlapping pieces."""
     block, size = [], 0
     rows = items.select(F.col("item_id").cast("string").alias("name"), F.col("text").cast("binary").alias("text"))
-    for row in rows.where("name is not null and text is not null").toLocalIterator():
+    for row in rows.where("text is not null").toLocalIterator():
         words, _ = word_hashes([alnum(bytes(row.text))])
         for at in range(0, max(1, len(words) - window + 1), block_words):
             piece = words[at : at + block_words + window - 1]
@@ -152,8 +152,9 @@ def mark_items(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_wo
     ``item_id`` and ``text``.  The result has the rows of ``docs`` with
     ``n_words``, ``hits`` (disjoint word ranges, ends exclusive) and
     ``hit_items`` (sorted ids as text); columns of ``docs`` with these names
-    are replaced.  Null and empty texts have no words; items without id or
-    words are passed over; without items nothing is hit.
+    are replaced.  Null and empty texts have no words; items without words are
+    passed over, those without id are hit but not listed; without items nothing
+    is hit.
 
     No row is shuffled.  Items beyond ``block_words`` words are taken in
     blocks, each a pass of its own, so memory does not grow with them.
@@ -187,7 +188,7 @@ def _scan(docs: DataFrame, automaton: ItemAutomaton) -> DataFrame:
                 if spans:
                     old = [(x["start"], x["end"]) for x in hits[k]]
                     hits[k] = [{"start": x, "end": y} for x, y in _merged(old + spans)]
-                    found[k] = sorted(names_found.union(found[k]))
+                    found[k] = sorted(names_found.union(found[k]) - {None})
             cols["n_words"] = pa.array(np.diff(starts), pa.int64())
             cols["hits"] = pa.array(hits, cols["hits"].type)
             cols["hit_items"] = pa.array(found, cols["hit_items"].type)
