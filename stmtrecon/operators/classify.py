@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stmtrecon.functions import rules
 from stmtrecon.functions.status import Status, label_of, name_of
-from stmtrecon.operators.ids import assign_ids, next_id_after, order_tail
+from stmtrecon.operators.ids import assign_ids, next_id_after
 from stmtrecon.sources.workspace import checkpointed
 
 
@@ -121,8 +121,6 @@ def ledger_rows(decided: DataFrame, ledger: DataFrame, as_of: Column) -> DataFra
     )
     with_ids = assign_ids(
         shaped,
-        "hotel_statement_id",
-        order_tail(F.col("payment_order_id").isNotNull(), F.col("_candidate_order")),
         [
             F.col("hotel_statement_id"),
             F.col("payment_order_id").asc_nulls_first(),
@@ -149,13 +147,7 @@ def legacy_ledger_rows(decided: DataFrame, ledger: DataFrame, as_of: Column) ->
     shaped = decided.filter(F.col("status_id").isNotNull()).select(
         *_ledger_fields(as_of), F.col("statement_locator")
     )
-    with_ids = assign_ids(
-        shaped,
-        "hotel_statement_id",
-        F.lit(0),
-        [F.col("hotel_statement_id")],
-        next_id_after(ledger),
-    )
+    with_ids = assign_ids(shaped, ["hotel_statement_id"], next_id_after(ledger))
     return with_ids.select(
         "id",
         "hotel_statement_id",

@@ -1,111 +1,24 @@
-"""Dense, ordered ids for appended rows without a single-task window.
-
-A global ``row_number()`` would pull every row into one task, and
-``monotonically_increasing_id`` depends on partitioning.  Instead rows are
-ranked inside *buckets* that are contiguous ranges of the ordering, and each
-bucket is shifted by the number of rows in all earlier buckets.  Only the
-table of bucket sizes is ordered globally.
-
-Buckets are ranges of 2^20 keys (line ids).  One that holds more than
-``hot_rows`` rows, be it through many busy keys or a single one, is cut at
-approximate quantiles of the sort order, so that no task ranks many more rows
-than that.  Where exactly the cuts fall does not matter for the ids.
-"""
+"""Dense, ordered ids for appended rows, continuing those that exist."""
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stmtrecon.operators.ranks import ranked
 from stmtrecon.sources.workspace import checkpointed
 
-# Keys per base bucket: ten-digit ids give at most ~19,000 base buckets.
-BUCKET_WIDTH = 1 << 20
-# A bucket with more rows than this is split.
-HOT_ROWS = 1_000_000
-# What order_tail stays below.
-TAILS = 1 << 37
-
-
-def order_tail(carries_order: Column, order_id: Column) -> Column:
-    """A long that increases with (order kept: no, then yes; order id, NULL first).
-
-    Ledger rows of one line sort by the kept order id with NULL first, then
-    by the candidate order id; rows keeping no order come first.  Order ids
-    hold at most ten digits, below 2^34.
-    """
-    shifted = F.when(order_id.isNull(), F.lit(0)).otherwise(order_id + F.lit(1 << 34))
-    return F.when(carries_order, F.lit(1 << 36)).otherwise(F.lit(0)) + shifted
-
 
-def assign_ids(
-    df: DataFrame,
-    key: str,
-    tail: Column,
-    order: list[Column],
-    start: Column,
-    group: Column | None = None,
-    id_col: str = "id",
-    hot_rows: int = HOT_ROWS,
-) -> DataFrame:
+def assign_ids(df: DataFrame, order: list[Column | str], start: Column, id_col: str = "id") -> DataFrame:
     """Add ``id_col`` = ``start`` + the row's 1-based rank by ``order``.
 
-    ``order`` must be a total order equal to (``group``, ``key``, ``tail``):
-    ``group`` an optional small leading key (such as a run number), ``key`` a
-    ten-digit id column, ``tail`` a long from 0 up to :data:`TAILS` that
-    increases along the rest of the order.  Numbering needs two passes over the rows (bucket sizes, then
-    ranks), so the input is checkpointed once to the session's checkpoint
-    folder instead of being computed twice; that also cuts its lineage, so a
-    lost executor recomputes nothing upstream.
-    """
-    spark = df.sparkSession
-    rows = (
-        checkpointed(df)
-        .withColumn("_g", group if group is not None else F.lit(0))
-        .withColumn("_b", F.floor(F.col(key) / F.lit(BUCKET_WIDTH)).cast("bigint"))
-        .withColumn("_t", tail.cast("bigint"))
-    )
-    rows = split_large_buckets(rows, key, hot_rows)
-    bucket = ["_g", "_b", "_sub"]
-    ranked = rows.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy(*bucket).orderBy(*order))
-    )
-    sizes = rows.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_size"))
-    earlier = Window.orderBy(*bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*bucket, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
-    return (
-        ranked.join(F.broadcast(offsets), bucket)
-        .withColumn(id_col, (start + F.col("_offset") + F.col("_rank")).cast("bigint"))
-        .drop(*bucket, "_t", "_rank", "_offset")
-    )
-
-
-def split_large_buckets(rows: DataFrame, key: str, hot_rows: int) -> DataFrame:
-    """Add ``_sub``, which cuts buckets (``_g``, ``_b``) of over ``hot_rows`` rows.
-
-    Counting per bucket combines map-side and shuffles almost nothing; only
-    rows of large buckets are read for quantiles.
+    ``order`` must tell all rows apart, so that ids do not depend on how the
+    rows are partitioned.  The input is checkpointed first, since ranking
+    reads it twice; that also cuts its lineage, so a lost executor recomputes
+    nothing upstream.
     """
-    counts = rows.groupBy("_g", "_b").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_rows)
-    large = checkpointed(counts)
-    most = large.agg(F.max("_n")).first()[0]
-    if most is None:
-        return rows.withColumn("_sub", F.lit(0))
-    parts = math.ceil(most / hot_rows)
-    place = (F.col(key) - F.col("_b") * F.lit(BUCKET_WIDTH)) * F.lit(TAILS) + F.col("_t")
-    cuts = F.percentile_approx(place, [k / parts for k in range(1, parts)], max(10_000, 10 * parts))
-    # Stored, since quantiles may come out differently when computed again.
-    cuts = checkpointed(
-        rows.join(F.broadcast(large), ["_g", "_b"], "left_semi").groupBy("_g", "_b").agg(cuts.alias("_cuts"))
-    )
-    passed = F.size(F.filter("_cuts", lambda cut: cut < place))
-    return (
-        rows.join(F.broadcast(cuts), ["_g", "_b"], "left")
-        .withColumn("_sub", F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(passed))
-        .drop("_cuts")
-    )
+    rows = ranked(checkpointed(df), order, "_rank")
+    return rows.withColumn(id_col, (start + F.col("_rank") + 1).cast("bigint")).drop("_rank")
 
 
 def next_id_after(ledger: DataFrame) -> Column:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from stmtrecon.functions.rules import as_of_literal
 from stmtrecon.functions.status import Status
 from stmtrecon.operators.classify import classify, ledger_rows
-from stmtrecon.operators.ids import assign_ids, next_id_after, order_tail
+from stmtrecon.operators.ids import assign_ids, next_id_after
 from stmtrecon.plans import final
 from stmtrecon.sources.schemas import FINAL_LEDGER_COLUMNS, LINES
 from stmtrecon.sources.tables import TableSet
@@ -118,8 +118,6 @@ def replay_rows(tables: TableSet) -> DataFrame:
     )
     with_ids = assign_ids(
         shaped,
-        "hotel_statement_id",
-        order_tail(F.col("payment_order_id").isNotNull(), F.col("_candidate_order")),
         [
             F.col("_run"),
             F.col("hotel_statement_id"),
@@ -127,7 +125,6 @@ def replay_rows(tables: TableSet) -> DataFrame:
             F.col("_candidate_order").asc_nulls_first(),
         ],
         next_id_after(ledger),
-        group=F.col("_run"),
     )
     return with_ids.select(
         "id",

@@ -4,46 +4,36 @@ from __future__ import annotations
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
-from stmtrecon.operators.ids import assign_ids, order_tail, split_large_buckets
+from stmtrecon.operators.ids import assign_ids
+from stmtrecon.operators.ranks import ranked
 
 
-@pytest.mark.parametrize("hot_rows", [3, 1_000_000])
-def test_ids_follow_the_order_with_hot_keys(spark, hot_rows):
+def nulls_first(value):
+    return (0, 0) if value is None else (1, value)
+
+
+def test_ids_follow_the_order_with_hot_keys(spark):
     rnd = random.Random(7)
-    rows = []
-    for line in [5, 6, 7, 9, 1 << 21, (1 << 21) + 3, -4]:
-        fan_out = 40 if line in (6, 9) else rnd.randint(1, 3)
-        for _ in range(fan_out):
+    rows = set()
+    for line in [5, 6, 7, 8, 9, 1 << 21, (1 << 21) + 3, -4]:
+        for _ in range(400 if line in (6, 9) else rnd.randint(1, 3)):
             order = rnd.choice([None, rnd.randint(-10**10 + 1, 10**10 - 1)])
             kept = order is not None and rnd.random() < 0.5
-            rows.append((rnd.randint(0, 2), line, order if kept else None, order))
-    rows = list({(g, l, k, c) for g, l, k, c in rows if not (k is None and c is None)} | {(0, 8, None, None)})
-    df = spark.createDataFrame(rows, "g int, line bigint, kept bigint, cand bigint")
-    out = assign_ids(
-        df,
-        "line",
-        order_tail(F.col("kept").isNotNull(), F.col("cand")),
-        [F.col("g"), F.col("line"), F.col("kept").asc_nulls_first(), F.col("cand").asc_nulls_first()],
-        F.lit(100).cast("bigint"),
-        group=F.col("g"),
-        hot_rows=hot_rows,
-    )
+            rows.add((rnd.randint(0, 2), line, order if kept else None, order))
+    df = spark.createDataFrame(list(rows), "g int, line bigint, kept bigint, cand bigint").repartition(5)
+    out = assign_ids(df, ["g", "line", F.asc_nulls_first("kept"), F.asc_nulls_first("cand")], F.lit(100).cast("bigint"))
     got = {(r["g"], r["line"], r["kept"], r["cand"]): r["id"] for r in out.collect()}
-
-    def nulls_first(v):
-        return (0, 0) if v is None else (1, v)
-
     expected = sorted(rows, key=lambda r: (r[0], r[1], nulls_first(r[2]), nulls_first(r[3])))
     assert got == {r: 101 + i for i, r in enumerate(expected)}
 
 
-def test_large_buckets_are_cut_with_and_without_a_hot_key(spark):
-    busy = spark.range(3000).selectExpr("0 as _g", "0L as _b", "id % 100 as line", "id as _t")
-    hot = spark.range(1000).selectExpr("0 as _g", "1L as _b", "1048577L as line", "id as _t")
-    small = spark.range(5).selectExpr("1 as _g", "0L as _b", "id as line", "id as _t")
-    cut = split_large_buckets(busy.union(hot).union(small), "line", 300)
-    sizes = [r["count"] for r in cut.groupBy("_g", "_b", "_sub").count().collect()]
-    assert sum(sizes) == 4005 and max(sizes) <= 310
+def test_ranks_count_ties_and_take_empty_tables(spark):
+    df = spark.createDataFrame([(k % 3, str(k)) for k in range(500)] + [(None, None)] * 4, "a int, b string")
+    out = ranked(df, ["a"], "place")
+    assert out.columns == ["a", "b", "place"]
+    rows = sorted(out.collect(), key=lambda r: r.place)
+    assert [r.place for r in rows] == list(range(504))
+    assert [r.a for r in rows] == [None] * 4 + [0] * 167 + [1] * 167 + [2] * 166
+    assert ranked(df.limit(0), ["a", "b"]).collect() == []
