@@ -6,6 +6,9 @@ Each function takes the session and the folder that holds ``documents``,
 
 from __future__ import annotations
 
+import os
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +17,15 @@ from stmtrecon.llm import (
     decontaminate,
     jaccard,
     licences,
+    manifest,
     mixing,
     neighbours,
     quality,
     substrings,
+    tokens,
     toxicity,
     urls,
+    whitening,
 )
 from stmtrecon.llm.tables import read_table
 
@@ -32,6 +38,9 @@ URL_RULES = [
     urls.Rule("block", "com", "/de/"),
 ]
 
+#: Longest text, in tokens, that a training example may have.
+TOKEN_LIMIT = 512
+
 
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
@@ -123,3 +132,32 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The nearest other vectors of every twentieth embedding."""
     return neighbours.nearest_vectors(read_table(spark, folder, "embeddings"))
+
+
+def verified_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Check each document against the manifest, a fifth of them with changed letters."""
+    docs = read_table(spark, folder, "documents")
+    folded = F.translate("text", ascii_uppercase, ascii_lowercase)
+    return manifest.prove_rows(docs, {"text": F.when(_fold(5) == 0, folded).otherwise(F.col("text"))})
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The leading whitened components of every embedding."""
+    white = whitening.whiten(read_table(spark, folder, "embeddings"))
+    return white.withColumn("deviation", F.expr("try_cast(deviation as long)"))
+
+
+def token_counts(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """How many tokens each document has and whether that is over the limit.
+
+    The tokenizer is ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR`` unless given.
+    """
+    file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = tokens.prefix_tokens(read_table(spark, folder, "documents").select("doc_id", "text"), file)
+    n_tokens = tokens.tokens_of("prefix_tokens")
+    return counted.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        n_tokens.alias("n_tokens"),
+        (n_tokens > TOKEN_LIMIT).alias("over_limit"),
+    )
