@@ -9,7 +9,7 @@ words, and whole items shorter than that, are hits.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -159,6 +159,17 @@ def mark_items(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_wo
     No row is shuffled.  Items beyond ``block_words`` words are taken in
     blocks, each a pass of its own, so memory does not grow with them.
     """
+    return _marked(docs, items, window, block_words)
+
+
+def _marked(
+    docs: DataFrame,
+    items: DataFrame,
+    window: int,
+    block_words: int = BLOCK_WORDS,
+    finish: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None,
+) -> DataFrame:
+    """:func:`mark_items`, with ``finish`` applied to the marked rows in the last pass."""
     docs = docs.withColumns({
         "n_words": F.lit(0).cast("long"),
         "hits": F.lit([]).cast("array<struct<start:long,end:long>>"),
@@ -169,10 +180,12 @@ def mark_items(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_wo
         if automaton:
             docs = stored(_scan(docs, automaton), "decontaminate")
         automaton = ItemAutomaton(block, window)
-    return _scan(docs, automaton or ItemAutomaton([], window))
+    return _scan(docs, automaton or ItemAutomaton([], window), finish)
 
 
-def _scan(docs: DataFrame, automaton: ItemAutomaton) -> DataFrame:
+def _scan(
+    docs: DataFrame, automaton: ItemAutomaton, finish: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None
+) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(automaton)
     schema, names = docs.schema, docs.columns
 
@@ -192,7 +205,8 @@ def _scan(docs: DataFrame, automaton: ItemAutomaton) -> DataFrame:
             cols["n_words"] = pa.array(np.diff(starts), pa.int64())
             cols["hits"] = pa.array(hits, cols["hits"].type)
             cols["hit_items"] = pa.array(found, cols["hit_items"].type)
-            yield pa.RecordBatch.from_arrays([cols[n] for n in names], names)
+            batch = pa.RecordBatch.from_arrays([cols[n] for n in names], names)
+            yield finish(batch) if finish else batch
 
     return docs.mapInArrow(scan, schema)
 
@@ -214,21 +228,19 @@ def decontaminate(docs: DataFrame, items: DataFrame, max_coverage: float = 0.5,
     From others each hit stretch is cut, from its first word up to the next
     word kept.  Untouched texts and all other columns stay as they are.
     """
-    aside = {c: f"{c} as given" for c in docs.columns if c in ("n_words", "hits", "hit_items")}
-    marked = mark_items(docs.withColumnsRenamed(aside), items, window)
-    n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda a, x: a + x.end - x.start)
-    kept = marked.where(n_hit <= max_coverage * F.col("n_words"))
-    at = kept.columns.index("text")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, hits = batch.column(at).to_pylist(), batch.column("hits").to_pylist()
-            if any(hits):
-                texts = [_cut(t, h) if h else t for t, h in zip(texts, hits)]
-                batch = batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
-            yield batch
-
-    cleaned = kept.mapInArrow(cut, kept.schema).drop("n_words", "hits", "hit_items")
+    aside = {c: f"{c} as given" for c in docs.columns if c.lower() in ("n_words", "hits", "hit_items")}
+
+    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+        hits, words = batch.column("hits").to_pylist(), batch.column("n_words").to_pylist()
+        if not any(hits):
+            return batch
+        covered = [sum(x["end"] - x["start"] for x in h) for h in hits]
+        at, texts = batch.schema.get_field_index("text"), batch.column("text").to_pylist()
+        texts = [_cut(t, h) if h else t for t, h in zip(texts, hits)]
+        batch = batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
+        return batch.filter(pa.array([c <= max_coverage * n for c, n in zip(covered, words)]))
+
+    cleaned = _marked(docs.withColumnsRenamed(aside), items, window, finish=cut).drop("n_words", "hits", "hit_items")
     return cleaned.withColumnsRenamed({new: old for old, new in aside.items()})
 
 

@@ -63,12 +63,11 @@ def _batch(names: list[str], columns: list) -> pa.RecordBatch:
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each text (size and hash of its set) and for each shingle that repeats nearby."""
     names = ["doc", "version", "n_shingles", "set_id", "shingle", "seen"]
-    held, size = [], 0
+    held, size = np.empty(_COUNTED, np.uint64), 0
 
-    def repeated() -> pa.RecordBatch:
-        ordered = np.concatenate(held)
-        ordered.sort()
-        shingles, n = np.unique(ordered[1:][ordered[1:] == ordered[:-1]], return_counts=True)
+    def repeated(shingles: np.ndarray) -> pa.RecordBatch:
+        shingles.sort()
+        shingles, n = np.unique(shingles[1:][shingles[1:] == shingles[:-1]], return_counts=True)
         empty = pa.nulls(len(n), pa.int64())
         return _batch(names, [empty, empty, empty, empty, shingles.view(np.int64), n + 1])
 
@@ -77,13 +76,15 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = np.array([mix(s).sum() if len(s) else 0 for s in sets], np.uint64).view(np.int64)
         counts, empty = np.array([len(s) for s in sets]), pa.nulls(len(sets), pa.int64())
         yield _batch(names, [batch.column("doc"), batch.column("version"), counts, ids, empty, empty])
-        held.append(np.concatenate(sets))
-        size += counts.sum()
-        if size > _COUNTED:
-            yield repeated()
-            held, size = [], 0
-    if held:
-        yield repeated()
+        for shingles in sets:
+            while len(shingles):
+                part, shingles = shingles[: _COUNTED - size], shingles[_COUNTED - size :]
+                held[size : size + len(part)] = part
+                size += len(part)
+                if size == _COUNTED:
+                    yield repeated(held)
+                    size = 0
+    yield repeated(held[:size])
 
 
 def _need(n: int, share: int = SHARE, of: int = OF) -> int:
@@ -196,6 +197,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     told by a 64-bit hash and compared once.  A group of different but similar
     texts costs work in proportion to its square, spread over blocks.
     """
+    return _classified(docs).select(
+        doc_id(),
+        "n_shingles",
+        F.coalesce("smallest.doc", doc_id()).alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+    )
+
+
+def _classified(docs: DataFrame) -> DataFrame:
+    """``doc`` and ``version`` of each row, with those of the ``smallest`` text of its class."""
     spark = docs.sparkSession
     texts = placed(docs, F.col("text").cast("binary").alias("text"))
     long = lambda *names: ", ".join(f"{name} long" for name in names)
@@ -205,7 +216,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows = profiles.where("n_shingles is not null").drop("shingle", "seen")
     sets = rows.where("n_shingles > 0").groupBy("set_id").agg(
         F.min(F.struct("doc", "version")).alias("first"),
-        F.min(F.when(F.col("doc") != NO_ID, F.col("doc"))).alias("smallest"),
+        F.min(F.when(F.col("doc") != NO_ID, F.struct("doc", "version"))).alias("smallest"),
         F.count("*").alias("copies"),
         F.first("n_shingles").alias("n_shingles"),
     )
@@ -254,15 +265,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .select("set_id", "smallest", F.coalesce("root", "set_id").alias("root"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     )
     classes = stored(classes, "set-classes")
-    smallest = classes.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    classes = stored(classes.join(smallest, "root").select("set_id", "component_id", "n_links"), "classes")
+    smallest = classes.groupBy("root").agg(F.min("smallest").alias("smallest"))
+    classes = stored(classes.drop("smallest").join(smallest, "root").select("set_id", "smallest", "n_links"), "classes")
     key = F.when(F.col("n_shingles") > 0, F.col("set_id"))
-    return rows.withColumn("set_id", key).join(classes, "set_id", "left").select(
-        doc_id(),
-        "n_shingles",
-        F.coalesce("component_id", doc_id()).alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-    )
+    return rows.withColumn("set_id", key).join(classes, "set_id", "left")
 
 
 def _placed_groups(members: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
@@ -289,11 +295,13 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     """One row for each class of near copies: that of the smallest ``doc_id``.
 
     Texts without words are no copies and stay, as do rows with a null id.  Of
-    several rows with that id one stays.  All columns are kept as they are.
+    unlike texts with one id each is judged for itself; of several rows with the
+    same id and text one stays.  All columns are kept as they are.
     """
-    found = near_duplicates(docs).where("n_shingles > 0 and doc_id is not null")
-    ids = found.groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count("*").alias("rows"))
-    ids = stored(ids.where("doc_id <> first or rows > 1"), "near-copies")
-    repeated = ids.where("doc_id = first").select("doc_id")
-    single = docs.join(ids.select("doc_id"), "doc_id", "left_anti")
-    return single.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    found = _classified(docs).where("n_shingles > 0").where(F.col("doc") != NO_ID)
+    texts = found.groupBy("doc", "version").agg(F.first("smallest").alias("smallest"), F.count("*").alias("rows"))
+    copy = F.col("smallest") != F.struct("doc", "version")
+    texts = stored(texts.select("doc", "version", copy.alias("copy"), "rows").where("copy or rows > 1"), "near-copies")
+    same = (docs["doc_id"].cast("long") == texts["doc"]) & (F.xxhash64(docs["text"]) == texts["version"])
+    repeated = docs.join(texts.where("not copy"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(texts, same, "left_anti").unionByName(repeated)

@@ -7,6 +7,7 @@ record batch, never with a partition.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,6 +20,7 @@ _ALNUM = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
     for b in range(256)
 )
+_GAP = re.compile(rb"[\x20\x09-\x0D]")
 _SOLID = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
 _BASE = 0x9E3779B97F4A7C15
 _CHUNK = 1 << 18
@@ -50,29 +52,37 @@ def mix(x: np.ndarray) -> np.ndarray:
 _COEF = mix(np.arange(1, 257, dtype=np.uint64))
 
 
-class _Powers:
-    """Powers of the hash base and of its inverse, as far as needed so far."""
+def _powers(base: int, size: int) -> np.ndarray:
+    return np.cumprod(np.full(size, base, np.uint64))
 
-    up = down = np.empty(0, np.uint64)
 
-    @classmethod
-    def upto(cls, n: int) -> None:
-        if len(cls.up) < n:
-            size = max(_CHUNK * 2, n)
-            cls.up = np.cumprod(np.full(size, _BASE, np.uint64))
-            cls.down = np.cumprod(np.full(size, pow(_BASE, -1, 2**64), np.uint64))
+_UP, _DOWN = _powers(_BASE, 2 * _CHUNK), _powers(pow(_BASE, -1, 2**64), 2 * _CHUNK)
 
 
-def _chunks(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
-    part, size = [], 0
-    for text in texts:
-        if part and size + len(text) > _CHUNK:
-            yield part
-            part, size = [], 0
-        part.append(text)
-        size += len(text)
+def _slices(text: bytes) -> Iterator[bytes]:
+    """A long text in slices of about a chunk, cut at white space only."""
+    at = 0
+    while len(text) - at > _CHUNK:
+        gap = _GAP.search(text, at + _CHUNK)
+        end = gap.start() if gap else len(text)
+        yield text[at:end]
+        at = end
+    yield text[at:]
+
+
+def _chunks(texts: Iterable[bytes]) -> Iterator[tuple[list[bytes], list[int]]]:
+    """Slices of texts that make up a chunk together, with the numbers of their texts."""
+    part, owners, size = [], [], 0
+    for number, text in enumerate(texts):
+        for piece in _slices(text):
+            if part and size + len(piece) > _CHUNK:
+                yield part, owners
+                part, owners, size = [], [], 0
+            part.append(piece)
+            owners.append(number)
+            size += len(piece)
     if part:
-        yield part
+        yield part, owners
 
 
 def word_hashes(texts: Iterable[bytes], sizes: list[np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -80,22 +90,26 @@ def word_hashes(texts: Iterable[bytes], sizes: list[np.ndarray] | None = None) -
 
     The hashes of all texts lie end to end; the starts have one entry more
     than there are texts, the number of all words.  ``sizes``, if given, gets
-    arrays of the words' lengths in bytes.
+    arrays of the words' lengths in bytes.  Besides these results, memory is
+    needed for one chunk at a time, or for a single word that is longer.
     """
-    hashes, counts = [np.empty(0, np.uint64)], [np.zeros(1, np.int64)]
-    for part in _chunks(texts):
+    texts = list(texts)
+    hashes, counts = [np.empty(0, np.uint64)], np.zeros(len(texts) + 1, np.int64)
+    for part, owners in _chunks(texts):
         data = np.frombuffer(b" ".join(part) + b" ", np.uint8)
-        _Powers.upto(len(data))
+        up, down = _UP, _DOWN
+        if len(data) > len(up):
+            up, down = _powers(_BASE, len(data)), _powers(pow(_BASE, -1, 2**64), len(data))
         edges = np.flatnonzero(np.diff(_SOLID[data], prepend=False))
         begin, end = edges[::2], edges[1::2]
         sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_COEF[data] * _Powers.up[: len(data)], out=sums[1:])
-        hashes.append(mix((sums[end] - sums[begin]) * _Powers.down[begin]))
+        np.cumsum(_COEF[data] * up[: len(data)], out=sums[1:])
+        hashes.append(mix((sums[end] - sums[begin]) * down[begin]))
         if sizes is not None:
             sizes.append(end - begin)
-        limits = np.cumsum([len(text) + 1 for text in part])
-        counts.append(np.diff(np.searchsorted(begin, limits), prepend=0))
-    return np.concatenate(hashes), np.cumsum(np.concatenate(counts))
+        limits = np.cumsum([len(piece) + 1 for piece in part])
+        np.add.at(counts, np.array(owners) + 1, np.diff(np.searchsorted(begin, limits), prepend=0))
+    return np.concatenate(hashes), np.cumsum(counts)
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
