@@ -7,6 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Longer texts are no examples, so that one of them cannot fill the sample.
+LONGEST = 1 << 20
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, allowed: Column, per_class: int, max_bytes: int
 ) -> DataFrame:
@@ -14,8 +18,9 @@ def labelled_sample(
 
     ``allowed`` says of a ``doc_id`` whether its label may be used.  Texts come
     in a pseudo-random order and only as many as have ``max_bytes`` together,
-    so the sample fits one machine whatever the corpus.  Null, contradictory
-    and other labels than 0 and 1 are passed over, as are null texts.
+    so the sample fits one machine whatever the corpus.  Texts of more than
+    :data:`LONGEST` bytes are passed over, as are null texts.  Null, contradictory
+    and other labels than 0 and 1 do not count.
     """
     agreed = (
         labels.where(allowed & F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
@@ -26,7 +31,7 @@ def labelled_sample(
     )
     chosen = agreed.where("label = 0").orderBy("order").limit(per_class)
     chosen = chosen.union(agreed.where("label = 1").orderBy("order").limit(per_class))
-    texts = docs.select("doc_id", "text").where("text is not null")
+    texts = docs.select("doc_id", "text").where(F.octet_length("text") <= LONGEST)
     rows = texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])  # at most 2 * per_class rows
     size = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy("order"))
     return rows.withColumn("size", size).where(F.col("size") <= max_bytes // 2).select("text", "label", "order")

@@ -1,8 +1,8 @@
 """Score the toxicity of texts by their nearest labelled examples.
 
-Words that tell the classes apart are learnt first, as whole words and as word
-beginnings, so that endings do not matter.  Texts are TF-IDF vectors over them,
-and each text is compared by exact cosine with labelled examples in an inverted
+Words that are far more frequent in toxic texts are the terms, as whole words and
+as word beginnings, so that endings do not matter.  Texts are TF-IDF vectors over
+all of them, and each text is compared by exact cosine with labelled examples in an inverted
 index.  The index keeps, for each block of examples and each term, the largest
 weight; blocks that cannot reach the best neighbours found so far are skipped.
 """
@@ -29,44 +29,41 @@ NEIGHBOURS = 12
 BLOCK = 64
 #: Characters of the word beginnings that serve as terms besides whole words.
 STEMS = (4, 5, 6)
-#: A term must be this many times as frequent in toxic texts, and stand in so many of them.
-LIFT, LEAST = 20, 3
+#: A term must be this many times as frequent in toxic texts, stand in so many of them,
+#: also as a share, and follow as many different words there.
+LIFT, LEAST, LEAST_SHARE = 20, 3, 0.005
 TOXIC = 0.7
 
 
-def _terms(text: bytes) -> set[str]:
-    """`` word `` for whole words, `` stem`` for longer words that begin so."""
-    words = set(alnum(text).decode().split())
-    return {f" {w} " for w in words}.union(f" {w[:n]}" for n in STEMS for w in words if len(w) > n)
+def _terms(text: bytes) -> dict[str, set[str]]:
+    """Each term of a text with the words it follows.
+
+    Terms are `` word `` for whole words and `` stem`` for longer words that begin so.
+    """
+    words = [w.decode() for w in alnum(text).split()]
+    found: dict[str, set[str]] = {}
+    for before, word in set(zip(["", *words], words)):
+        for term in [f" {word} ", *(f" {word[:n]}" for n in STEMS if len(word) > n)]:
+            found.setdefault(term, set()).add(before)
+    return found
 
 
 def choose_terms(toxic: list[bytes], clean: list[bytes]) -> list[str]:
-    """Terms of toxic texts, most telling first.
+    """All terms that are typical of toxic texts.
 
-    A term counts by the toxic texts that earlier terms leave unexplained (a
-    text needs three), so the incidental words of a much-copied toxic text do
-    not get in.
+    The incidental words of a much-copied toxic text are frequent too, but
+    always follow the same word, which tells them from those in real use.
     """
-    count = Counter(term for t in toxic for term in _terms(t))
-    count = {term: n for term, n in count.items() if n >= LEAST}
-    usual = Counter(term for t in clean for term in _terms(t) & count.keys())
+    count, follows = Counter(), {}
+    for text in toxic:
+        for term, before in _terms(text).items():
+            count[term] += 1
+            follows.setdefault(term, set()).update(before)
+    least = max(LEAST, LEAST_SHARE * len(toxic))
+    count = {term: n for term, n in count.items() if min(n, len(follows[term])) >= least}
+    usual = Counter(term for text in clean for term in _terms(text).keys() & count.keys())
     lift = LIFT * len(toxic) / max(1, len(clean))
-    telling = {t for t, n in count.items() if n >= lift * (usual[t] + 0.2)}
-    inside = [_terms(t) & telling for t in toxic]
-    needed, chosen = np.full(len(toxic), 3), []
-    while True:
-        gain = Counter(t for terms, n in zip(inside, needed) if n > 0 for t in terms)
-        if not gain:
-            return chosen
-        # Of equally good terms the shortest covers most forms of a word.
-        best, n = min(gain.items(), key=lambda x: (-x[1], len(x[0]), x[0]))
-        if n < LEAST:
-            return chosen
-        chosen.append(best)
-        for k, terms in enumerate(inside):
-            if best in terms:
-                needed[k] -= 1
-                terms.discard(best)
+    return sorted(term for term, n in count.items() if n >= lift * (usual[term] + 0.2))
 
 
 @dataclass
