@@ -130,11 +130,15 @@ def _scan(automaton: ahocorasick.Automaton, text: bytes | None) -> tuple:
     # One character for each byte, so that positions need no decoding.
     line = f" {b' '.join(words).decode('latin-1')} "
     places, base, labels, doubt, permits = [], set(), set(), 1.0, []
+    word = at = 0  # number and place of the last notice's first word
     for end, (phrase, label) in automaton.iter(line):
         if not label:
             continue
         if phrase in NOTICES:
-            places.append(line.count(" ", 0, end - len(phrase) - 1))
+            start = end - len(phrase) - 1
+            word += line.count(" ", at, start) - line.count(" ", start, at)
+            at = start
+            places.append(word)
             base.add(label)
         labels.add(label)
         permits.append(label in ALLOWED)
