@@ -16,7 +16,7 @@ from stmtrecon.functions.rules import as_of_literal
 from stmtrecon.operators import audit, checks, codes, layout, matching, profile, summaries, views
 from stmtrecon.operators.classify import decision_trace as _trace
 from stmtrecon.plans import final, followup, ingest, legacy, linking, migrate, profiles, replay, strict, takeover
-from stmtrecon.sources.schemas import LEDGER, LEGACY_LEDGER_COLUMNS, LINES, ORDERS, SUPPLIERS
+from stmtrecon.sources.schemas import LEDGER, LEGACY_LEDGER_COLUMNS, LINES, ORDERS, SUPPLIERS, TABLE_NAMES
 from stmtrecon.sources.tables import TableSet, one_per_id
 from stmtrecon.sources.workspace import Workspace, new_run_dir
 from stmtrecon.streaming import intake, monitor
@@ -432,14 +432,20 @@ def distinct_codes_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.distinct_codes_approx(t.lines_with_copies(), t.orders())
 
 
-def table_profile(spark: SparkSession, tables_dir: str, table: str = LINES) -> DataFrame:
-    """Exact column statistics of one raw table (default: the statement lines)."""
-    return profile.table_profile(_raw(spark, tables_dir, table), exact=True)
+def table_profile(spark: SparkSession, tables_dir: str, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
+    """Exact column statistics of the raw tables (default: all five)."""
+    found = None
+    for name in tables:
+        rows = profile.table_profile(_raw(spark, tables_dir, name))
+        rows = rows.select(F.lit(name).alias("table_name"), *rows.columns)
+        found = rows if found is None else found.unionByName(rows)
+    return found
 
 
 def table_profile_approx(spark: SparkSession, tables_dir: str, table: str = LINES) -> DataFrame:
     """Column statistics with estimated distinct counts (default: the lines)."""
-    return profile.table_profile(_raw(spark, tables_dir, table), exact=False)
+    raw = _raw(spark, tables_dir, table)
+    return profile.profile_of(profile.profile_parts(raw), raw.columns)
 
 
 def locator_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

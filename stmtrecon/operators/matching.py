@@ -49,18 +49,23 @@ def null_line_id_blocks(ledger: DataFrame) -> Column:
     return ledger.filter(F.col("hotel_statement_id").isNull()).exists()
 
 
-def pending_lines(lines: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Lines whose id no ledger row names (final profile).
+def unnamed_lines(lines: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Lines whose id no ledger row names.
 
     An anti join on id, which sort-merges at any size (a nullable NOT IN
-    subquery would broadcast the whole ledger), plus the NULL-id block.
-    Ledger rows naming lines that no longer exist do no harm.  Copies of a line
-    are removed last, from the few lines that are left.
+    subquery would broadcast the whole ledger).  Ledger rows naming lines that
+    no longer exist do no harm.  Copies of a line are removed last, from the
+    few lines that are left.
     """
     named = ledger.select(F.col("hotel_statement_id").alias("id")).filter(
         F.col("id").isNotNull()
     )
-    return one_per_id(lines.join(named, "id", "left_anti").filter(~null_line_id_blocks(ledger)))
+    return one_per_id(lines.join(named, "id", "left_anti"))
+
+
+def pending_lines(lines: DataFrame, ledger: DataFrame) -> DataFrame:
+    """:func:`unnamed_lines`, or none while a ledger row has no line id (final profile)."""
+    return unnamed_lines(lines.filter(~null_line_id_blocks(ledger)), ledger)
 
 
 def open_orders(orders: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -154,6 +159,7 @@ def match_open_orders(
     orders: DataFrame,
     ledger: DataFrame,
     carry: tuple[str, ...] = (),
+    stored: bool = False,
 ) -> DataFrame:
     """:func:`match_candidates` against :func:`open_orders`, planned so the
     order table is shuffled once.
@@ -162,7 +168,8 @@ def match_open_orders(
     so orders are first semi-joined with those keys (one shuffle of the
     order table, by the match key); the ledger anti join and the final left
     join then run on that small remainder.  The pending lines are
-    checkpointed once, since both the key side and the match read them.
+    checkpointed once, since both the key side and the match read them, unless
+    they are ``stored`` already.
     The result is the same as matching every pending line against every
     open order.
     """
@@ -176,7 +183,7 @@ def match_open_orders(
         *carry,
         *match_key(F.col("record_locator"), F.col("id")),
     ).join(tolerances, "supplier_id", "inner")
-    lines = checkpointed(lines)
+    lines = lines if stored else checkpointed(lines)
     key = ["_k", "_unmatchable", "supplier_id"]
     wanted = _order_side(orders).join(lines.select(*key), key, "left_semi")
     used = ledger.select(F.col("payment_order_id")).filter(F.col("payment_order_id").isNotNull())

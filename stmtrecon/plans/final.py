@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from stmtrecon.functions.rules import as_of_literal
 from stmtrecon.operators import matching
 from stmtrecon.operators.classify import classify, ledger_rows
+from stmtrecon.plans import worklist
 from stmtrecon.sources.tables import TableSet
 from stmtrecon.sources.workspace import LEDGER_ROWS, Workspace
 
@@ -72,14 +73,29 @@ class RunResult:
 
 
 def run_reconcile_all(workspace: Workspace, as_of: str | datetime) -> RunResult:
-    """Decide, then append the new ledger rows in one publish."""
-    tables = workspace.current()
-    blocking = null_line_id_rows(tables.ledger()).count()
-    if blocking:
-        log.warning(
-            "%d ledger row(s) have no line id; no line can be decided until they are fixed",
-            blocking,
-        )
-    rows = new_ledger_rows(tables, as_of)
-    version = workspace.publish({LEDGER_ROWS: rows})
+    """Decide, then append the new ledger rows in one publish.
+
+    The run starts from the work list that the last one left (see
+    :mod:`stmtrecon.plans.worklist`), so it reads only lines that arrived since.
+    """
+    clock = as_of_literal(as_of)
+    blocking = 0
+
+    def decide(tables: TableSet) -> dict[str, DataFrame]:
+        nonlocal blocking
+        ledger, suppliers = tables.ledger(), tables.suppliers()
+        blocking = null_line_id_rows(ledger).count()
+        if blocking:
+            log.warning(
+                "%d ledger row(s) have no line id; no line can be decided until they are fixed",
+                blocking,
+            )
+        work, files = worklist.open_work(workspace, tables)
+        pending = work.limit(0) if blocking else work
+        found = matching.match_open_orders(pending, suppliers, tables.orders(), ledger, stored=True)
+        rows = ledger_rows(classify(found, clock), ledger, clock)
+        waiting = work if blocking else worklist.without_hotel(work, suppliers)
+        return {LEDGER_ROWS: rows, worklist.WAITING_LINES: waiting, worklist.FILES_READ: files}
+
+    version = workspace.publish_next(decide)
     return RunResult(version, workspace.ledger_rows_of(version), blocking)

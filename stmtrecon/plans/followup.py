@@ -33,11 +33,15 @@ def due_lines(tables: TableSet) -> DataFrame:
 
 def run_retry(workspace: Workspace, as_of: str | datetime) -> DataFrame:
     """Decide due lines again and append what is no longer waiting, all or nothing."""
-    tables = workspace.current()
     clock = as_of_literal(as_of)
-    found = matching.match_open_orders(due_lines(tables), tables.suppliers(), tables.orders(), tables.ledger())
-    decided = classify(found, clock).filter(F.col("status_id") != int(Status.CHECKOUT_PENDING))
-    return workspace.ledger_rows_of(workspace.publish({LEDGER_ROWS: ledger_rows(decided, tables.ledger(), clock)}))
+
+    def decide(tables: TableSet) -> dict[str, DataFrame]:
+        ledger = tables.ledger()
+        found = matching.match_open_orders(due_lines(tables), tables.suppliers(), tables.orders(), ledger)
+        decided = classify(found, clock).filter(F.col("status_id") != int(Status.CHECKOUT_PENDING))
+        return {LEDGER_ROWS: ledger_rows(decided, ledger, clock)}
+
+    return workspace.ledger_rows_of(workspace.publish_next(decide))
 
 
 def _code_forms(code: Column) -> Column:

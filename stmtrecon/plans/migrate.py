@@ -130,9 +130,11 @@ def run_migration(workspace: Workspace, backfill: bool = True) -> tuple[str, Mig
     Code checks do not stop the migration; their violations are written as
     reports beside the tables.
     """
-    plan = plan_migration(workspace.current(), backfill)
-    version = workspace.publish(
-        {
+    plans: list[Migration] = []
+
+    def decide(tables: TableSet) -> dict[str, DataFrame]:
+        plans.append(plan := plan_migration(tables, backfill))
+        return {
             LEDGER: plan.ledger,
             LINES: plan.lines,
             ORDERS: plan.orders,
@@ -141,5 +143,6 @@ def run_migration(workspace: Workspace, backfill: bool = True) -> tuple[str, Mig
             "report_unique_locator": plan.unique_violations,
             "report_reopened": plan.reopened,
         }
-    )
-    return version, plan
+
+    version = workspace.publish_next(decide)
+    return version, plans[-1]

@@ -31,7 +31,7 @@ from stmtrecon.operators.ids import assign_ids, next_id_after
 from stmtrecon.plans import final
 from stmtrecon.sources.schemas import FINAL_LEDGER_COLUMNS, LINES
 from stmtrecon.sources.tables import TableSet
-from stmtrecon.sources.workspace import LEDGER_ROWS, Workspace, checkpointed
+from stmtrecon.sources.workspace import LEDGER_ROWS, Workspace, checkpointed, folders_in, new_run_dir
 
 log = logging.getLogger(__name__)
 
@@ -203,11 +203,21 @@ def append_by_month(workspace: Workspace, months: int | None = None) -> list[str
     wanted = [month for month in _months(workspace.base) if last is None or month > last][:months]
     if not wanted:
         return []
-    rows, published = checkpointed(replay_rows(workspace.base)), []
-    for month in wanted:
-        label = workspace.spark.createDataFrame([(month,)], "run_label string").coalesce(1)
-        run = rows.filter(F.col("created") == as_of_literal(_next_month(month)))
-        published.append(workspace.publish({LEDGER_ROWS: run, RUN_LABEL: label}))
+    # Every month's rows and label are written at once, each to a folder of its own.
+    spark, month = workspace.spark, "month"
+    written = new_run_dir(spark, "replayed-months")
+    rows = replay_rows(workspace.base).withColumn(month, F.date_format(F.add_months("created", -1), "yyyy-MM-dd"))
+    rows = rows.filter(F.col(month).isin(wanted)).hint("rebalance", month)
+    rows.write.partitionBy(month).parquet(f"{written}/rows")
+    labels = spark.createDataFrame([(m, m) for m in wanted], f"{RUN_LABEL} string, {month} string").coalesce(1)
+    labels.write.partitionBy(month).parquet(f"{written}/labels")
+    filled, published = set(folders_in(spark, f"{written}/rows")), []
+    for known, m in enumerate(wanted, len(workspace.versions())):
+        outputs = {RUN_LABEL: f"{written}/labels/{month}={m}"}
+        if f"{month}={m}" in filled:
+            outputs[LEDGER_ROWS] = f"{written}/rows/{month}={m}"
+        # Another run in between would have used orders that these rows use.
+        published.append(workspace.publish(outputs, after=known))
     return published
 
 

@@ -9,21 +9,28 @@ stopped run are hidden from readers (their names start with ``_``) and are
 never reused.
 
 The rename is atomic on HDFS and local or shared POSIX file systems; object
-stores need a table format with a commit log instead.  One writer per
-workspace is assumed.
+stores need a table format with a commit log instead.  Several runs may share
+a workspace: a version's number is taken by the rename itself, and a run that
+finds it taken decides again on the new state.
 """
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from stmtrecon.sources.schemas import LEDGER, LINES, ORDERS, SCHEMAS, STATUS
 from stmtrecon.sources.tables import TableSet, read_raw
 
+log = logging.getLogger(__name__)
+
 #: Rows that a run appended to the ledger.
 LEDGER_ROWS = "ledger_rows"
 #: All rows appended so far, merged into one table.
@@ -66,10 +73,15 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+class NameTaken(OSError):
+    """A folder could not be published because its name exists already."""
+
+
 class _FileSystem:
     """Directory operations through Hadoop's FileSystem, so any scheme works."""
 
     def __init__(self, spark: SparkSession):
+        self._gateway = spark.sparkContext._gateway
         self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
@@ -85,9 +97,24 @@ class _FileSystem:
     def mkdirs(self, path: str) -> None:
         self._fs(path).mkdirs(self._path(path))
 
-    def rename(self, src: str, dst: str) -> None:
+    def move(self, src: str, dst: str) -> None:
+        """Move a folder to a path that only the caller uses."""
         if not self._fs(src).rename(self._path(src), self._path(dst)):
-            raise OSError(f"could not publish {src} as {dst}")
+            raise OSError(f"could not move {src} to {dst}")
+
+    def rename(self, src: str, dst: str) -> None:
+        """Give a folder a new name; :class:`NameTaken` if that exists."""
+        hadoop = self._jvm.org.apache.hadoop.fs
+        context = hadoop.FileContext.getFileContext(self._path(dst).toUri(), self._conf)
+        try:
+            context.rename(self._path(src), self._path(dst), self._gateway.new_array(hadoop.Options.Rename, 0))
+        except Py4JJavaError as error:
+            if self.exists(dst):
+                raise NameTaken(dst) from error
+            raise OSError(f"could not publish {src} as {dst}") from error
+        # Some file systems move the folder into one that appeared meanwhile.
+        if self.exists(f"{dst}/{src.rsplit('/', 1)[1]}"):
+            raise NameTaken(dst)
 
     def list_dirs(self, path: str) -> list[str]:
         if not self.exists(path):
@@ -102,6 +129,11 @@ class _FileSystem:
         return sorted(s.getPath().toString() for s in self._fs(pattern).globStatus(self._path(pattern)) or [])
 
 
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, in order."""
+    return _FileSystem(spark).list_dirs(path)
+
+
 @dataclass(frozen=True)
 class Workspace:
     """Original tables plus the versions published by runs, under ``root``."""
@@ -166,27 +198,59 @@ class Workspace:
 
     def merge_appended(self) -> None:
         """Rewrite all appended batches as one table, so that readers open few files."""
-        self.publish({MERGED_ROWS: self.appended()})
+        self.publish_next(lambda _: {MERGED_ROWS: self.appended()})
 
     def latest(self, name: str) -> str | None:
         """The newest published table called ``name``."""
         return next((path for part, path in reversed(self._parts()) if part == name), None)
 
-    def publish(self, outputs: dict[str, DataFrame]) -> str:
+    def publish(self, outputs: dict[str, DataFrame | str], after: int | None = None) -> str:
         """Write every output, then make them visible together with one rename.
 
-        Returns the published version directory.  If any write fails, nothing
-        becomes visible.
+        An output may also be the path of a table that the caller wrote, which
+        is moved.  Returns the published version directory.  If any write
+        fails, nothing becomes visible.  ``after`` is the number of versions
+        that the outputs build on; :class:`NameTaken` is raised if others were
+        published since.  Without it, they go after all others.
         """
         fs = self._fs()
         staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        for name, df in outputs.items():
-            df.write.mode("errorifexists").parquet(f"{staging}/{name}")
+        fs.mkdirs(staging)
+
+        def put(name: str) -> None:
+            if isinstance(output := outputs[name], str):
+                fs.move(output, f"{staging}/{name}")
+            else:
+                output.write.mode("errorifexists").parquet(f"{staging}/{name}")
+
+        with ThreadPoolExecutor(len(outputs)) as pool:  # small tables are written beside large ones
+            list(pool.map(put, outputs))
         fs.mkdirs(f"{self.root}/versions")
-        seq = len(self.versions()) + 1
-        target = f"{self.root}/versions/v-{seq:09d}"
-        fs.rename(staging, target)
-        return target
+        number = len(self.versions()) if after is None else after
+        while True:
+            target = f"{self.root}/versions/v-{number + 1:09d}"
+            try:
+                fs.rename(staging, target)
+                return target
+            except NameTaken:
+                if after is not None:
+                    raise
+                number += 1
+
+    def publish_next(self, decide: Callable[[TableSet], dict[str, DataFrame]]) -> str:
+        """Publish what ``decide`` makes of the current tables.
+
+        If another run publishes in the meantime, ``decide`` is called again
+        with the tables as that run left them, so no order is used twice and
+        no row is lost.
+        """
+        while True:
+            known = len(self.versions())
+            outputs = decide(self.current())
+            try:
+                return self.publish(outputs, after=known)
+            except NameTaken:
+                log.info("another run published first; deciding again")
 
     def latest_label(self, label_table: str) -> str | None:
         """The label last published in ``label_table``."""
@@ -217,6 +281,9 @@ def write_once(df: DataFrame, target: str) -> bool:
     if fs.exists(target):
         return False
     fs.mkdirs(parent)
-    fs.rename(staging, target)
+    try:
+        fs.rename(staging, target)
+    except NameTaken:
+        return False
     return True
 

@@ -22,43 +22,53 @@ from pyspark.sql import DataFrame
 from stmtrecon.functions.rules import as_of_literal
 from stmtrecon.operators.classify import classify, ledger_rows
 from stmtrecon.plans.final import candidates_of
+from stmtrecon.plans.worklist import WAITING_LINES
 from stmtrecon.sources.schemas import FINAL_LEDGER_COLUMNS, LINES
-from stmtrecon.sources.tables import conform, one_per_id, read_raw
+from stmtrecon.sources.tables import TableSet, conform, one_per_id, read_raw
 from stmtrecon.sources.workspace import LEDGER_ROWS, MERGE_AFTER, Workspace, checkpointed
 from stmtrecon.streaming.sources import read_landing
 
 BATCH_LABEL = "batch_label"
-WAITING_LINES = "waiting_lines"
 
 
-def decide_batch(workspace: Workspace, lines: DataFrame, as_of: str | datetime) -> DataFrame:
-    """Ledger rows for one batch of conformed lines against the current state."""
-    tables = workspace.current()
+def decide_batch(tables: TableSet, lines: DataFrame, as_of: str | datetime) -> DataFrame:
+    """Ledger rows for one batch of conformed lines against the given state."""
     ledger = tables.ledger()
     clock = as_of_literal(as_of)
     cands = candidates_of(lines, tables.orders(), tables.suppliers(), ledger)
     return ledger_rows(classify(cands, clock), ledger, clock)
 
 
+class _NothingDecided(Exception):
+    pass
+
+
 def publish_batch(workspace: Workspace, arrived: DataFrame | None, as_of: str | datetime, label: str | None) -> None:
     """Decide the arrived and the waiting lines; publish new ledger rows and what still waits.
 
     Without arrived lines, nothing is published unless a waiting line was decided.
     """
-    waiting = workspace.latest(WAITING_LINES)
-    lines = arrived
-    if waiting:
-        held = read_raw(workspace.spark, LINES, [waiting])
-        lines = held if arrived is None else arrived.unionByName(held)
-    if lines is None:
-        return
-    rows = checkpointed(decide_batch(workspace, lines, as_of))
-    if arrived is None and rows.isEmpty():
+
+    def decide(tables: TableSet) -> dict[str, DataFrame]:
+        waiting = workspace.latest(WAITING_LINES)
+        lines = arrived
+        if waiting:
+            held = read_raw(workspace.spark, LINES, [waiting])
+            lines = held if arrived is None else arrived.unionByName(held)
+        if lines is None:
+            raise _NothingDecided
+        rows = checkpointed(decide_batch(tables, lines, as_of))
+        if arrived is None and rows.isEmpty():
+            raise _NothingDecided
+        decided = tables.ledger().select("hotel_statement_id").union(rows.select("hotel_statement_id"))
+        undecided = one_per_id(lines.join(decided, lines["id"] == decided["hotel_statement_id"], "left_anti"))
+        tag = workspace.spark.createDataFrame([(label,)], f"{BATCH_LABEL} string")
+        return {LEDGER_ROWS: rows, WAITING_LINES: undecided, BATCH_LABEL: tag}
+
+    try:
+        workspace.publish_next(decide)
+    except _NothingDecided:
         return
-    decided = workspace.current().ledger().select("hotel_statement_id").union(rows.select("hotel_statement_id"))
-    undecided = one_per_id(lines.join(decided, lines["id"] == decided["hotel_statement_id"], "left_anti"))
-    tag = workspace.spark.createDataFrame([(label,)], f"{BATCH_LABEL} string")
-    workspace.publish({LEDGER_ROWS: rows, WAITING_LINES: undecided, BATCH_LABEL: tag})
     if len(workspace.appended_paths()) > MERGE_AFTER:
         workspace.merge_appended()
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stmtrecon import catalog
-from stmtrecon.operators import summaries, views
+from stmtrecon.operators import profile, summaries, views
 from stmtrecon.sources.schemas import LINES
 from stmtrecon.sources.tables import TableSet
 
@@ -19,7 +19,7 @@ def tables(spark, sf001):
 
 
 def test_table_profile_approx_is_close(spark, sf001):
-    exact = {r["column_name"]: r for r in catalog.table_profile(spark, sf001).collect()}
+    exact = {r["column_name"]: r for r in catalog.table_profile(spark, sf001, (LINES,)).collect()}
     approx = {r["column_name"]: r for r in catalog.table_profile_approx(spark, sf001).collect()}
     assert exact.keys() == approx.keys() == set(TableSet.from_dir(spark, sf001).raw(LINES).columns)
     for name, e in exact.items():
@@ -29,6 +29,26 @@ def test_table_profile_approx_is_close(spark, sf001):
         assert abs(a["distinct_values"] - e["distinct_values"]) <= 0.05 * e["distinct_values"]
 
 
+def test_profile_of_few_rows_by_hand(spark):
+    rows = [(1, "b ", None), (2, "b", None), (2, None, None), (None, "", None)]
+    raw = spark.createDataFrame(rows, "id bigint, code string, amount decimal(10,2)")
+    expected = [("id", 4, 1, 2, "1", "2"), ("code", 4, 1, 3, "", "b "), ("amount", 4, 4, 0, None, None)]
+    assert sorted(map(tuple, profile.table_profile(raw).collect())) == sorted(expected)
+    parts = profile.profile_parts(raw)
+    assert sorted(map(tuple, profile.profile_of(parts, raw.columns).collect())) == sorted(expected)
+    empty = profile.profile_of(profile.profile_parts(raw.limit(0)), raw.columns)
+    assert {tuple(r)[1:] for r in empty.collect()} == {(0, 0, 0, None, None)}
+
+
+def test_stored_parts_take_in_new_rows(spark, tmp_path):
+    raw = spark.range(30_000).selectExpr("id % 20000 as id", "cast(id as string) as code")
+    for batch in (raw.where("code < '5'"), raw.where("code >= '5'")):
+        profile.profile_parts(batch).write.mode("append").parquet(f"{tmp_path}/parts")
+    found = {r.column_name: r for r in profile.profile_of(spark.read.parquet(f"{tmp_path}/parts"), raw.columns).collect()}
+    assert (found["id"].rows, found["id"].min_value, found["id"].max_value) == (30_000, "0", "19999")
+    assert abs(found["id"].distinct_values - 20_000) < 1_000 and abs(found["code"].distinct_values - 30_000) < 1_500
+
+
 def test_distinct_codes_are_close(spark, sf001, tables):
     got = {r["side"]: r for r in catalog.distinct_codes_approx(spark, sf001).collect()}
     exact = {

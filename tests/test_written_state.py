@@ -6,13 +6,14 @@ All hotels, codes and amounts are made up for these tests.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from stmtrecon.operators import audit, checks
-from stmtrecon.plans import final, followup, ingest, legacy, migrate, replay, strict, takeover
+from stmtrecon.plans import final, followup, ingest, legacy, migrate, replay, strict, takeover, worklist
 from stmtrecon.sources.schemas import LEDGER, LINES, SCHEMAS, SUPPLIERS
-from stmtrecon.sources.workspace import Workspace, new_run_dir
+from stmtrecon.sources.workspace import NameTaken, Workspace, new_run_dir
 from stmtrecon.streaming import reconcile as stream
 from tests.builders import AS_OF, DAY, FUTURE, PAST, decision, line, money, order, supplier, write_tables
 
@@ -199,3 +200,64 @@ def test_settlement_lag_uses_the_first_claim_of_each_order(spark, tmp_path):
     t = workspace(spark, tmp_path, orders=[order(10, "A"), order(11, "B"), order(12, "C")], lines=lines, ledger=ledger).base
     (row,) = audit.order_settlement_lag(t.ledger(), t.lines_with_copies(), t.orders()).collect()
     assert tuple(row) == (1, 2, pytest.approx(0.25), pytest.approx(0.25), pytest.approx(1.5))
+
+
+def test_second_run_reads_only_new_and_waiting_lines(spark, tmp_path):
+    orders = [order(10, "AAA111"), order(20, "BBB222", supplier_id=2), order(30, "CCC333"), order(40, "DDD444")]
+    first_lines = [line(1, "AAA111"), line(2, "BBB222", supplier_id=2), line(3, "AAA111", supplier_id=None)]
+    ws = workspace(spark, tmp_path, suppliers=[supplier(1)], orders=orders, lines=first_lines)
+    assert pairs(final.run_reconcile_all(ws, AS_OF).appended, "hotel_statement_id", "payment_order_id") == [(1, 10)]
+    assert pairs(spark.read.parquet(ws.latest(worklist.WAITING_LINES)), "id") == [(2,), (3,)]
+
+    old_files = set(ws.base.raw(LINES).inputFiles())
+    records = [tuple(r[f] for f in SCHEMAS[LINES].fieldNames()) for r in (line(4, "CCC333"), line(1, "AAA111"))]
+    spark.createDataFrame(records, SCHEMAS[LINES]).write.mode("append").parquet(*ws.base.paths[LINES])
+    files = worklist.table_files(ws, ws.current())
+    added = worklist.new_line_files(spark.read.parquet(ws.latest(worklist.FILES_READ)), files)
+    assert added and not {a.split("/")[-1] for a in added} & {f.split("/")[-1] for f in old_files}
+    # The hotel of line 2 is known by now; line 1 was delivered again.
+    replace_table(spark, ws, SUPPLIERS, [supplier(1), supplier(2)])
+    second = final.run_reconcile_all(ws, AS_OF)
+    assert pairs(second.appended, "id", "hotel_statement_id", "payment_order_id") == [(2, 2, 20), (3, 4, 30)]
+    assert final.run_reconcile_all(ws, AS_OF).appended.count() == 0
+
+
+def test_work_list_after_a_null_line_id_is_mended(spark, tmp_path):
+    ws = workspace(
+        spark, tmp_path, suppliers=[supplier(1)], orders=[order(10, "AAA111")], lines=[line(1, "AAA111"), line(5, "XXX999")],
+        ledger=[decision(1, None, status_id=4)],
+    )
+    blocked = final.run_reconcile_all(ws, AS_OF)
+    assert (blocked.null_line_ids, blocked.appended.count()) == (1, 0)
+    replace_table(spark, ws, LEDGER, [decision(1, 5, status_id=4)])
+    assert pairs(final.run_reconcile_all(ws, AS_OF).appended, "hotel_statement_id") == [(1,)]
+
+
+def test_waiting_line_corrected_in_place(spark, tmp_path):
+    ws = workspace(spark, tmp_path, suppliers=[supplier(1)], orders=[order(10, "AAA111")], lines=[line(1, "AAA111", supplier_id=None)])
+    assert final.run_reconcile_all(ws, AS_OF).appended.count() == 0
+    replace_table(spark, ws, LINES, [line(1, "AAA111")])
+    assert pairs(final.run_reconcile_all(ws, AS_OF).appended, "payment_order_id") == [(10,)]
+
+
+def test_two_runs_at_once_lose_and_double_nothing(spark, tmp_path):
+    codes = [f"AAA{k:03d}" for k in range(20)]
+    ws = workspace(
+        spark, tmp_path, suppliers=[supplier(1)], orders=[order(100 + k, c) for k, c in enumerate(codes)],
+        lines=[line(k + 1, c) for k, c in enumerate(codes)],
+    )
+    with ThreadPoolExecutor(2) as pool:
+        runs = [f.result() for f in [pool.submit(final.run_reconcile_all, ws, AS_OF) for _ in range(2)]]
+    assert sorted(r.appended.count() for r in runs) == [0, 20]
+    assert runs[0].version != runs[1].version
+    assert pairs(ws.appended(), "id", "hotel_statement_id") == sorted([(k, k) for k in range(1, 21)], key=repr)
+
+
+def test_a_taken_version_is_refused_or_followed(spark, tmp_path):
+    ws = workspace(spark, tmp_path, suppliers=[supplier(1)])
+    rows = spark.createDataFrame([(1,)], "id bigint")
+    first = ws.publish({"notes": rows}, after=0)
+    with pytest.raises(NameTaken):
+        ws.publish({"notes": rows}, after=0)
+    second = ws.publish({"notes": rows})
+    assert ws.versions() == [first, second] and spark.read.parquet(f"{first}/notes").count() == 1
