@@ -20,7 +20,7 @@ import sys
 from datetime import datetime
 
 from stmtrecon import catalog
-from stmtrecon.plans import final, legacy, strict
+from stmtrecon.plans import final, legacy, linking, migrate, strict
 from stmtrecon.session import build_session
 from stmtrecon.sources.tables import TableSet
 from stmtrecon.sources.workspace import Workspace
@@ -48,6 +48,13 @@ def main(argv: list[str] | None = None) -> int:
     rec.add_argument("--profile", choices=["final", "legacy"], default="final")
     rec.add_argument("--statement", help="decide only this statement (legacy profile)")
     rec.add_argument("--strict", action="store_true", help="refuse to write if a check fails")
+    mig = sub.add_parser("migrate", help="move a workspace to the newer layout; later runs use it")
+    mig.add_argument("--no-backfill", action="store_true", help="leave missing status codes empty, as the original did")
+    link = sub.add_parser("link", help="stamp each order with the line that carries its booking code")
+    link.add_argument("--strict", action="store_true", help="refuse to write if a code is on several lines")
+    for writes in (mig, link):
+        writes.add_argument("--tables", required=True, help="folder with <table>.parquet")
+        writes.add_argument("--workspace", required=True, help="shared folder for published runs")
     q = sub.add_parser("query", help="run one named job and write its result")
     q.add_argument("name")
     q.add_argument("--tables", required=True)
@@ -80,8 +87,20 @@ def main(argv: list[str] | None = None) -> int:
                 spark.conf.set("stmtrecon.as_of", previous)
         return 0
 
-    as_of = args.as_of or datetime.now().strftime("%Y-%m-%d %H:%M:%S")
     ws = Workspace(TableSet.from_dir(spark, args.tables), args.workspace.rstrip("/"))
+    if args.command == "migrate":
+        version, _ = migrate.run_migration(ws, backfill=not args.no_backfill)
+        print(f"published {version}")
+        return 0
+    if args.command == "link":
+        try:
+            version, _ = linking.run_link_orders(ws, args.strict)
+        except linking.AmbiguousLink as several:
+            print(f"not written: {several}", file=sys.stderr)
+            return 1
+        print(f"published {version}")
+        return 0
+    as_of = args.as_of or datetime.now().strftime("%Y-%m-%d %H:%M:%S")
     if args.strict:
         result = strict.run_reconcile_strict(ws, as_of)
         for row in result.counts.collect():

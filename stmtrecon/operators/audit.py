@@ -9,6 +9,8 @@ from stmtrecon.functions import rules
 from stmtrecon.functions.status import Status
 from stmtrecon.operators.joins import broadcast_if_small
 from stmtrecon.operators.matching import supplier_tolerances
+from stmtrecon.operators.ranks import ranked
+from stmtrecon.sources.workspace import checkpointed
 
 
 def accepted_rows(ledger: DataFrame) -> DataFrame:
@@ -67,7 +69,8 @@ def order_settlement_lag(ledger: DataFrame, lines: DataFrame, orders: DataFrame)
     """Per hotel, the days from check-out to the first accepted claim of each order.
 
     Orders without a check-out or a dated claim are left out; a claim before
-    check-out gives a negative lag.
+    check-out gives a negative lag.  Medians are exact and come from the places
+    of the lags in one order over all hotels, so a large hotel is spread out.
     """
     claims = accepted_rows(ledger).select("hotel_statement_id", "payment_order_id").dropna()
     received = lines.select(F.col("id").alias("hotel_statement_id"), F.col("created").alias("claimed"))
@@ -78,9 +81,16 @@ def order_settlement_lag(ledger: DataFrame, lines: DataFrame, orders: DataFrame)
     )
     micros = F.timestamp_diff("MICROSECOND", F.col("checkout"), F.col("claimed"))
     lags = orders.join(first, "id").select("supplier_id", (micros / F.lit(86_400_000_000)).alias("days")).dropna(subset=["days"])
-    return lags.groupBy("supplier_id").agg(
+    placed = ranked(checkpointed(lags), ["supplier_id", "days"], "place")
+    hotels = placed.groupBy("supplier_id").agg(
         F.count("*").alias("orders"),
         F.avg("days").alias("mean_days"),
-        F.percentile("days", F.lit(0.5)).alias("median_days"),
         F.max("days").alias("longest_days"),
+        F.min("place").alias("first"),
+    )
+    # The median is the mean of the two middle places, which may be the same one.
+    middle = [F.floor(F.col("first") + (F.col("orders") - k) / 2) for k in (1, 0)]
+    middle = hotels.withColumn("place", F.explode(F.array(*middle))).join(placed.select("place", "days"), "place")
+    return middle.groupBy("supplier_id", "orders", "mean_days", "longest_days").agg(F.avg("days").alias("median_days")).select(
+        "supplier_id", "orders", "mean_days", "median_days", "longest_days"
     )
