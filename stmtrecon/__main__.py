@@ -3,6 +3,9 @@
     python -m stmtrecon reconcile --tables DIR --workspace DIR [--as-of TS]
     python -m stmtrecon reconcile --profile legacy --tables DIR --workspace DIR
     python -m stmtrecon reconcile --strict --tables DIR --workspace DIR
+    python -m stmtrecon pay --tables DIR --workspace DIR [--as-of TS]
+    python -m stmtrecon repair --tables DIR --workspace DIR [--as-of TS]
+    python -m stmtrecon archive --before TS --tables DIR --workspace DIR
     python -m stmtrecon query NAME --tables DIR --out DIR
     python -m stmtrecon list
 
@@ -20,7 +23,7 @@ import sys
 from datetime import datetime
 
 from stmtrecon import catalog
-from stmtrecon.plans import final, legacy, linking, migrate, strict
+from stmtrecon.plans import archive, final, legacy, linking, migrate, payment, repair, strict
 from stmtrecon.session import build_session
 from stmtrecon.sources.tables import TableSet
 from stmtrecon.sources.workspace import Workspace
@@ -52,7 +55,13 @@ def main(argv: list[str] | None = None) -> int:
     mig.add_argument("--no-backfill", action="store_true", help="leave missing status codes empty, as the original did")
     link = sub.add_parser("link", help="stamp each order with the line that carries its booking code")
     link.add_argument("--strict", action="store_true", help="refuse to write if a code is on several lines")
-    for writes in (mig, link):
+    pay = sub.add_parser("pay", help="decide new and due lines and list the claims to pay and to hold back")
+    rep = sub.add_parser("repair", help="mend key and code violations, then do the strict run")
+    for decides in (pay, rep):
+        decides.add_argument("--as-of", help="run clock, default now")
+    arch = sub.add_parser("archive", help="move lines and orders settled long ago out of the working tables")
+    arch.add_argument("--before", required=True, help="archive what was settled before this time")
+    for writes in (mig, link, pay, rep, arch):
         writes.add_argument("--tables", required=True, help="folder with <table>.parquet")
         writes.add_argument("--workspace", required=True, help="shared folder for published runs")
     q = sub.add_parser("query", help="run one named job and write its result")
@@ -100,7 +109,22 @@ def main(argv: list[str] | None = None) -> int:
             return 1
         print(f"published {version}")
         return 0
+    if args.command == "archive":
+        for row in archive.run_archive(ws, args.before).groupBy("entity").count().collect():
+            print(f"{row['entity']}\t{row['count']}")
+        return 0
     as_of = args.as_of or datetime.now().strftime("%Y-%m-%d %H:%M:%S")
+    if args.command == "pay":
+        print(f"published {payment.run_payment(ws, as_of)}")
+        return 0
+    if args.command == "repair":
+        try:
+            repair.run_repair(ws, as_of)
+        except repair.StillBroken as broken:
+            print(f"not written: {broken}", file=sys.stderr)
+            return 1
+        print(f"published {ws.versions()[-1]}")
+        return 0
     if args.strict:
         result = strict.run_reconcile_strict(ws, as_of)
         for row in result.counts.collect():

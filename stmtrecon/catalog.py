@@ -13,9 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stmtrecon.functions.rules import as_of_literal
-from stmtrecon.operators import audit, checks, codes, layout, matching, profile, summaries, views
+from stmtrecon.operators import audit, checks, codes, layout, liabilities, matching, profile, summaries, views
 from stmtrecon.operators.classify import decision_trace as _trace
-from stmtrecon.plans import final, followup, ingest, legacy, linking, migrate, profiles, replay, strict, takeover
+from stmtrecon.plans import (
+    archive,
+    final,
+    followup,
+    ingest,
+    legacy,
+    linking,
+    migrate,
+    payment,
+    profiles,
+    repair,
+    replay,
+    strict,
+    takeover,
+)
 from stmtrecon.sources.schemas import LEDGER, LEGACY_LEDGER_COLUMNS, LINES, ORDERS, SUPPLIERS, TABLE_NAMES
 from stmtrecon.sources.tables import TableSet, one_per_id
 from stmtrecon.sources.workspace import Workspace, new_run_dir
@@ -24,6 +38,8 @@ from stmtrecon.streaming import reconcile as stream_reconcile
 
 # Run clock of the named jobs when the session does not set stmtrecon.as_of.
 DEFAULT_AS_OF = "2017-09-01 00:00:00"
+# What was settled before this is archived by default.
+ARCHIVE_BEFORE = "2017-01-01 00:00:00"
 
 
 def run_clock(spark: SparkSession) -> str:
@@ -540,6 +556,28 @@ def take_over_agency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return takeover.run_take_over(Workspace(tables, new_run_dir(spark, "take_over_agency")), run_clock(spark))
 
 
+def repair_and_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mend key and code violations, then do the strict run; return its ledger rows."""
+    return repair.run_repair(_workspace(spark, tables_dir, "repair_and_reconcile"), run_clock(spark))
+
+
+def payment_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decide new and due lines; return what to pay and to hold back per hotel."""
+    ws = _workspace(spark, tables_dir, "payment_run")
+    return payment.payment_totals(ws, payment.run_payment(ws, run_clock(spark)))
+
+
+def archive_settled(spark: SparkSession, tables_dir: str, before: str = ARCHIVE_BEFORE) -> DataFrame:
+    """Move lines and orders settled before a date to an archive; return their ids."""
+    return archive.run_archive(_workspace(spark, tables_dir, "archive_settled"), before)
+
+
+def month_end_liabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each hotel was owed at every month's end for ended stays."""
+    t = _tables(spark, tables_dir)
+    return liabilities.month_end_liabilities(t.orders(), t.ledger())
+
+
 # ---------------------------------------------------------------- streaming
 
 

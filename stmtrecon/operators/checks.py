@@ -67,15 +67,64 @@ def unique_code_violations(rows: DataFrame) -> DataFrame:
     )
 
 
+def not_upper_case() -> Column:
+    return F.col("record_locator") != F.upper("record_locator")
+
+
 def upper_code_violations(rows: DataFrame) -> DataFrame:
     """Ids whose booking code differs from its full Unicode upper case."""
     return (
-        rows.filter(F.col("record_locator") != F.upper("record_locator"))
+        rows.filter(not_upper_case())
         .select("id", "record_locator")
         .dropDuplicates(["id"])
     )
 
 
+def flag_unknown(child: DataFrame, parent: DataFrame, column: str) -> DataFrame:
+    """``child`` with a flag ``unknown``: its non-NULL ``column`` names no parent row."""
+    keys = parent.select(F.col("id").alias(column)).filter(F.col(column).isNotNull()).distinct()
+    known = broadcast_if_small(keys.withColumn("_known", F.lit(True)))
+    unknown = F.col(column).isNotNull() & F.col("_known").isNull()
+    return child.join(known, column, "left").withColumn("unknown", unknown).drop("_known")
+
+
+def violation_counts(
+    rows: DataFrame,
+    primary_key: str,
+    by_id: dict[str, Column] | None = None,
+    by_row: dict[str, Column] | None = None,
+    unique_code: str | None = None,
+) -> DataFrame:
+    """(check_name, violations) of several checks of one table, from one scan.
+
+    Rows are grouped by id and, if ``unique_code`` names that check, by booking
+    code in the same aggregate, which combines before the shuffle.  A code has
+    two or more ids when its smallest and largest id differ.  ``by_id`` counts
+    ids with a row that fails a test, ``by_row`` such rows.
+    """
+    by_id, by_row = by_id or {}, by_row or {}
+    if unique_code is None:
+        rows = rows.withColumn("record_locator", F.lit(None).cast("string"))
+    sets = [["id"], ["record_locator"]] if unique_code else [["id"]]
+    groups = rows.groupingSets(sets, "id", "record_locator").agg(
+        F.grouping("id").alias("_of_code"),
+        F.count("*").alias("_rows"),
+        F.min("id").alias("_first"),
+        F.max("id").alias("_last"),
+        *[F.bool_or(test).alias(name) for name, test in by_id.items()],
+        *[F.count_if(test).alias(name) for name, test in by_row.items()],
+    )
+    of_id = F.col("_of_code") == 0
+    counts = {primary_key: F.count_if(of_id & ((F.col("_rows") > 1) | F.col("id").isNull()))}
+    counts |= {name: F.count_if(of_id & F.col(name)) for name in by_id}
+    counts |= {name: F.coalesce(F.sum(F.when(of_id, F.col(name))), F.lit(0)) for name in by_row}
+    if unique_code:
+        repeated = F.col("record_locator").isNotNull() & (F.col("_first") < F.col("_last"))
+        counts[unique_code] = F.count_if(~of_id & repeated)
+    totals = groups.agg(*[count.cast("bigint").alias(name) for name, count in counts.items()])
+    return totals.unpivot([], list(counts), "check_name", "violations")
+
+
 def _bounds_failures(table: str) -> list[tuple[str, Column]]:
     tests = []
     for name, limit in TEXT_LIMITS[table].items():

@@ -15,7 +15,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stmtrecon.functions.rules import as_of_literal
@@ -55,7 +55,7 @@ def decisions(tables: TableSet, as_of: str | datetime) -> DataFrame:
 
 def new_ledger_rows(tables: TableSet, as_of: str | datetime) -> DataFrame:
     """The ledger rows a run at ``as_of`` would append."""
-    return ledger_rows(decisions(tables, as_of), tables.ledger(), as_of_literal(as_of))
+    return ledger_rows(decisions(tables, as_of), tables.ids_given(), as_of_literal(as_of))
 
 
 def null_line_id_rows(ledger: DataFrame) -> DataFrame:
@@ -72,30 +72,35 @@ class RunResult:
     null_line_ids: int
 
 
-def run_reconcile_all(workspace: Workspace, as_of: str | datetime) -> RunResult:
-    """Decide, then append the new ledger rows in one publish.
+def decided_work(workspace: Workspace, tables: TableSet, clock: Column) -> tuple[dict[str, DataFrame], int]:
+    """What a run publishes, and how many ledger rows without a line id block it.
 
     The run starts from the work list that the last one left (see
     :mod:`stmtrecon.plans.worklist`), so it reads only lines that arrived since.
     """
-    clock = as_of_literal(as_of)
+    ledger, suppliers = tables.ledger(), tables.suppliers()
+    blocking = null_line_id_rows(ledger).count()
+    if blocking:
+        log.warning(
+            "%d ledger row(s) have no line id; no line can be decided until they are fixed",
+            blocking,
+        )
+    work, files = worklist.open_work(workspace, tables)
+    pending = work.limit(0) if blocking else work
+    found = matching.match_open_orders(pending, suppliers, tables.orders(), ledger, stored=True)
+    rows = ledger_rows(classify(found, clock), tables.ids_given(), clock)
+    waiting = work if blocking else worklist.without_hotel(work, suppliers)
+    return {LEDGER_ROWS: rows, worklist.WAITING_LINES: waiting, worklist.FILES_READ: files}, blocking
+
+
+def run_reconcile_all(workspace: Workspace, as_of: str | datetime) -> RunResult:
+    """Decide, then append the new ledger rows in one publish."""
     blocking = 0
 
     def decide(tables: TableSet) -> dict[str, DataFrame]:
         nonlocal blocking
-        ledger, suppliers = tables.ledger(), tables.suppliers()
-        blocking = null_line_id_rows(ledger).count()
-        if blocking:
-            log.warning(
-                "%d ledger row(s) have no line id; no line can be decided until they are fixed",
-                blocking,
-            )
-        work, files = worklist.open_work(workspace, tables)
-        pending = work.limit(0) if blocking else work
-        found = matching.match_open_orders(pending, suppliers, tables.orders(), ledger, stored=True)
-        rows = ledger_rows(classify(found, clock), ledger, clock)
-        waiting = work if blocking else worklist.without_hotel(work, suppliers)
-        return {LEDGER_ROWS: rows, worklist.WAITING_LINES: waiting, worklist.FILES_READ: files}
+        outputs, blocking = decided_work(workspace, tables, as_of_literal(as_of))
+        return outputs
 
     version = workspace.publish_next(decide)
     return RunResult(version, workspace.ledger_rows_of(version), blocking)

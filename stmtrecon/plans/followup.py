@@ -18,28 +18,34 @@ from stmtrecon.sources.workspace import LEDGER_ROWS, Workspace
 CODE_LENGTH = 6
 
 
-def due_lines(tables: TableSet) -> DataFrame:
-    """Lines whose latest ledger row says that the stay had not ended."""
+def awaits_checkout() -> Column:
+    """Whether a ledger row says that the stay had not ended, by code or else by name."""
     by_name = F.col("status_id").isNull() & (F.col("status") == Status.CHECKOUT_PENDING.name)
-    waits = F.coalesce((F.col("status_id") == int(Status.CHECKOUT_PENDING)) | by_name, F.lit(False))
+    return F.coalesce((F.col("status_id") == int(Status.CHECKOUT_PENDING)) | by_name, F.lit(False))
+
+
+def due_lines(tables: TableSet, ledger: DataFrame) -> DataFrame:
+    """Lines whose latest ledger row says that the stay had not ended."""
     latest = (
-        tables.ledger()
-        .filter(F.col("hotel_statement_id").isNotNull())
+        ledger.filter(F.col("hotel_statement_id").isNotNull())
         .groupBy(F.col("hotel_statement_id").alias("id"))
-        .agg(F.max_by(waits, "id").alias("waits"))
+        .agg(F.max_by(awaits_checkout(), "id").alias("waits"))
     )
     return one_per_id(tables.lines_with_copies().join(latest.filter("waits"), "id", "left_semi"))
 
 
+def retried_rows(tables: TableSet, ledger: DataFrame, clock: Column) -> DataFrame:
+    """Ledger rows for due lines that are no longer waiting."""
+    found = matching.match_open_orders(due_lines(tables, ledger), tables.suppliers(), tables.orders(), ledger)
+    decided = classify(found, clock).filter(F.col("status_id") != int(Status.CHECKOUT_PENDING))
+    return ledger_rows(decided, tables.ids_given(ledger), clock)
+
+
 def run_retry(workspace: Workspace, as_of: str | datetime) -> DataFrame:
     """Decide due lines again and append what is no longer waiting, all or nothing."""
-    clock = as_of_literal(as_of)
 
     def decide(tables: TableSet) -> dict[str, DataFrame]:
-        ledger = tables.ledger()
-        found = matching.match_open_orders(due_lines(tables), tables.suppliers(), tables.orders(), ledger)
-        decided = classify(found, clock).filter(F.col("status_id") != int(Status.CHECKOUT_PENDING))
-        return {LEDGER_ROWS: ledger_rows(decided, ledger, clock)}
+        return {LEDGER_ROWS: retried_rows(tables, tables.ledger(), as_of_literal(as_of))}
 
     return workspace.ledger_rows_of(workspace.publish_next(decide))
 

@@ -1,9 +1,8 @@
 """Strict run of the main job: every key and code check first, then write
 only if none finds a violation.
 
-All twelve checks run as one Spark job (a union of twelve counts), so the
-tables are scanned once per check branch and Spark's driver receives twelve
-numbers.
+All twelve checks run as one Spark job that scans each large table once, and
+Spark's driver receives twelve numbers.
 """
 
 from __future__ import annotations
@@ -11,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from stmtrecon.sources.schemas import LEDGER, LINES, ORDERS, SUPPLIERS
 from stmtrecon.sources.tables import TableSet
 from stmtrecon.sources.workspace import Workspace
 
-# The checks a strict run requires to be clean, by name.
+# The checks a strict run requires to be clean, by name, each listing its violations.
 STRICT_CHECKS: dict[str, Callable[[TableSet], DataFrame]] = {
     "check_pk_lines": lambda t: checks.primary_key_violations(t.raw(LINES)),
     "check_pk_orders": lambda t: checks.primary_key_violations(t.raw(ORDERS)),
@@ -45,17 +45,34 @@ STRICT_CHECKS: dict[str, Callable[[TableSet], DataFrame]] = {
 
 
 def check_counts(tables: TableSet) -> DataFrame:
-    """(check_name, violations) for every strict check, as one plan."""
+    """(check_name, violations) for every strict check, as one plan.
+
+    The lines, the orders and the ledger are each scanned once.  Counts equal
+    the rows that the single checks return.
+    """
+    hotels, outcomes = tables.suppliers(), tables.status()
     parts = [
-        check(tables).agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
-            F.lit(name).alias("check_name"), "violations"
-        )
-        for name, check in STRICT_CHECKS.items()
+        checks.violation_counts(
+            checks.flag_unknown(tables.lines_with_copies(), hotels, "supplier_id"),
+            "check_pk_lines",
+            by_id={"check_fk_line_supplier": F.col("unknown"), "check_upper_locator_lines": checks.not_upper_case()},
+            unique_code="check_unique_locator_lines",
+        ),
+        checks.violation_counts(
+            checks.flag_unknown(tables.orders(), hotels, "supplier_id"),
+            "check_pk_orders",
+            by_id={"check_fk_order_supplier": F.col("unknown"), "check_upper_locator_orders": checks.not_upper_case()},
+            unique_code="check_unique_locator_orders",
+        ),
+        checks.violation_counts(
+            checks.flag_unknown(tables.ledger(), outcomes, "status_id"),
+            "check_pk_ledger",
+            by_id={"check_fk_ledger_status": F.col("unknown")},
+            by_row={"ledger_null_line_ids": F.col("hotel_statement_id").isNull()},
+        ),
+        checks.violation_counts(hotels, "check_pk_suppliers"),
     ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 @dataclass

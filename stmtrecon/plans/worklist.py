@@ -47,18 +47,27 @@ def new_line_files(before: DataFrame, now: DataFrame) -> list[str] | None:
     return [r.path for r in rows if r.table_name == LINES]
 
 
+def all_lines(workspace: Workspace, tables: TableSet) -> DataFrame:
+    """The lines in files, copies included, and waiting ones that arrived as a stream.
+
+    Those are in no file; other waiting lines count as they stand in the files now.
+    """
+    lines, held = tables.lines_with_copies(), workspace.latest(WAITING_LINES)
+    if not held:
+        return lines
+    waiting = read_raw(tables.spark, LINES, [held])
+    return lines.unionByName(waiting.join(lines.select("id"), "id", "left_anti"))
+
+
 def open_work(workspace: Workspace, tables: TableSet) -> tuple[DataFrame, DataFrame]:
     """All lines that no ledger row names, stored, and the files that they come from."""
     files = checkpointed(table_files(workspace, tables))
     held, before = workspace.latest(WAITING_LINES), workspace.latest(FILES_READ)
-    waiting = read_raw(tables.spark, LINES, [held]) if held else None
     added = new_line_files(tables.spark.read.parquet(before), files) if before and held else None
     ledger = tables.ledger()
     if added is None:
-        lines = tables.lines_with_copies()
-        if held:  # lines that arrived as a stream are in no file; others count as they stand there now
-            lines = lines.unionByName(waiting.join(lines.select("id"), "id", "left_anti"))
-        return checkpointed(unnamed_lines(lines, ledger)), files
+        return checkpointed(unnamed_lines(all_lines(workspace, tables), ledger)), files
+    waiting = read_raw(tables.spark, LINES, [held])
     lines = waiting.unionByName(conform(read_raw(tables.spark, LINES, added))) if added else waiting
     # The ledger is looked up for these lines alone, without shuffling all of it.
     ids = broadcast_if_small(lines.select(F.col("id").alias("hotel_statement_id")).distinct())

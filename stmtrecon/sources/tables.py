@@ -63,11 +63,13 @@ class TableSet:
     ``paths`` maps a table name to one or more Parquet paths.  The ledger is
     usually the original table plus the batches appended by later runs.
     ``changes`` maps a table name to rows that replace those with the same id.
+    ``ledger_set_aside`` holds rows taken out of the ledger, whose ids stay taken.
     """
 
     spark: SparkSession
     paths: dict[str, tuple[str, ...]] = field(default_factory=dict)
     changes: dict[str, tuple[str, ...]] = field(default_factory=dict)
+    ledger_set_aside: tuple[str, ...] = ()
 
     @classmethod
     def from_dir(
@@ -116,5 +118,12 @@ class TableSet:
     def ledger(self) -> DataFrame:
         return conform(self.raw(LEDGER))
 
+    def ids_given(self, ledger: DataFrame | None = None) -> DataFrame:
+        """Ids of the ledger (or of ``ledger``) and of rows set aside from it."""
+        ids = (self.ledger() if ledger is None else ledger).select("id")
+        if not self.ledger_set_aside:
+            return ids
+        return ids.unionByName(read_raw(self.spark, LEDGER, self.ledger_set_aside).select("id"))
+
     def status(self) -> DataFrame:
         return conform(self.raw(STATUS))

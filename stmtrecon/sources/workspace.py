@@ -37,6 +37,8 @@ LEDGER_ROWS = "ledger_rows"
 MERGED_ROWS = "ledger_rows_merged"
 #: Lines or orders that replace those with the same id; no id is changed twice.
 CHANGED = {LINES: f"{LINES}_changes", ORDERS: f"{ORDERS}_changes"}
+#: Ledger rows that a repair took out; their ids are not given again.
+LEDGER_SET_ASIDE = f"{LEDGER}_set_aside"
 #: Appended batches after which the stream merges them.
 MERGE_AFTER = 100
 
@@ -169,6 +171,7 @@ class Workspace:
         """
         paths = dict(self.base.paths)
         changes: dict[str, tuple[str, ...]] = {}
+        set_aside = tuple(path for name, path in self._parts() if name == LEDGER_SET_ASIDE)
         for name, path in self._parts():
             if name in (LINES, ORDERS, LEDGER, STATUS):
                 paths[name] = (path,)
@@ -177,7 +180,7 @@ class Workspace:
                 if name == changed:
                     changes[table] = (*changes.get(table, ()), path)
         paths[LEDGER] = (*paths[LEDGER], *self.appended_paths())
-        return replace(self.base, paths=paths, changes=changes)
+        return replace(self.base, paths=paths, changes=changes, ledger_set_aside=set_aside)
 
     def appended_paths(self) -> list[str]:
         """Where the rows lie that runs appended to the newest whole ledger."""

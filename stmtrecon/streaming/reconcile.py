@@ -36,7 +36,7 @@ def decide_batch(tables: TableSet, lines: DataFrame, as_of: str | datetime) -> D
     ledger = tables.ledger()
     clock = as_of_literal(as_of)
     cands = candidates_of(lines, tables.orders(), tables.suppliers(), ledger)
-    return ledger_rows(classify(cands, clock), ledger, clock)
+    return ledger_rows(classify(cands, clock), tables.ids_given(), clock)
 
 
 class _NothingDecided(Exception):

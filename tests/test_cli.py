@@ -39,3 +39,11 @@ def test_migrate_and_link_in_a_lasting_workspace(spark, tmp_path, capsys):
     assert [v[-1] for v in versions] == ["1", "2", "3"]
     links = {r.id: r.lines for r in spark.read.parquet(f"{versions[1]}/{linking.ORDER_LINKS}").collect()}
     assert links == {10: 2, 20: 1}
+
+
+def test_repair_pay_and_archive_share_a_workspace(spark, sf0001, tmp_path, capsys):
+    where = ["--tables", sf0001, "--workspace", str(tmp_path / "ws")]
+    assert main(["repair", "--as-of", "2017-09-01 00:00:00", *where]) == 0
+    assert main(["pay", "--as-of", "2017-09-02 00:00:00", *where]) == 0
+    assert main(["archive", "--before", "2017-01-01 00:00:00", *where]) == 0
+    assert "order\t" in capsys.readouterr().out
