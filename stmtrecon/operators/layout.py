@@ -9,8 +9,10 @@ size with disjoint key ranges.
 from __future__ import annotations
 
 import math
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 # Target rows per output file; a row of these tables is about 100 bytes, so
 # files land near 100-200 MB.
@@ -41,3 +43,31 @@ def cluster_table(
         .parquet(path)
     )
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Orders in buckets by these columns meet the pending lines without a shuffle.
+BUCKET_KEYS = ["record_locator", "supplier_id"]
+
+
+def write_buckets(df: DataFrame, keys: list[str], buckets: int, path: str) -> str:
+    """Write ``df`` hashed by ``keys`` into ``buckets``; return the table's name.
+
+    A join on exactly ``keys`` then reads matching buckets together and shuffles
+    only the other side, provided that there are no fewer buckets than
+    ``spark.sql.shuffle.partitions``.  One task writes each bucket as one file.
+    """
+    name = f"buckets_{uuid.uuid4().hex}"
+    parted = df.repartition(buckets, *keys)
+    parted.write.bucketBy(buckets, *keys).sortBy(*keys).option("path", path).saveAsTable(name)
+    return name
+
+
+def open_buckets(spark: SparkSession, schema: T.StructType, keys: list[str], buckets: int, path: str) -> str:
+    """Name a table that :func:`write_buckets` wrote in an earlier session."""
+    name, location = f"buckets_{uuid.uuid4().hex}", path.replace("\\", "\\\\").replace("'", "\\'")
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+    spark.sql(
+        f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({', '.join(keys)}) "
+        f"SORTED BY ({', '.join(keys)}) INTO {buckets} BUCKETS LOCATION '{location}'"
+    )
+    return name

@@ -91,18 +91,14 @@ def supplier_tolerances(suppliers: DataFrame) -> DataFrame:
     )
 
 
-def match_key(code, row_id):
-    """Join key columns that spread rows with a NULL code and never match.
+def match_key(code: Column, row_id: Column) -> Column:
+    """A join key that spreads rows with a NULL code and never matches them.
 
     A NULL code matches nothing, but as a join key all such rows would hash
-    to the partitions of a few (NULL, supplier) keys.  The first key column
-    takes the row's own id instead, and the second marks the row as
-    unmatchable (the order side always carries ``False``).
+    to the partitions of a few (NULL, supplier) keys.  They take their own id
+    and a space instead: conformed codes never end in a space.
     """
-    return (
-        F.coalesce(code, row_id.cast("string")).alias("_k"),
-        code.isNull().alias("_unmatchable"),
-    )
+    return F.coalesce(code, F.concat(row_id.cast("string"), F.lit(" ")))
 
 
 def _order_side(orders: DataFrame) -> DataFrame:
@@ -110,7 +106,6 @@ def _order_side(orders: DataFrame) -> DataFrame:
         F.col("record_locator").isNotNull() & F.col("supplier_id").isNotNull()
     ).select(
         F.col("record_locator").alias("_k"),
-        F.lit(False).alias("_unmatchable"),
         "supplier_id",
         F.col("id").alias("payment_order_id"),
         "total_cost",
@@ -145,10 +140,10 @@ def match_candidates(
         "amount",
         "currency",
         *carry,
-        *match_key(F.col("record_locator"), F.col("id")),
+        match_key(F.col("record_locator"), F.col("id")).alias("_k"),
     ).join(tolerances, "supplier_id", "inner")
     matched = lines.join(
-        _order_side(open_orders_df), ["_k", "_unmatchable", "supplier_id"], "left"
+        _order_side(open_orders_df), ["_k", "supplier_id"], "left"
     )
     return matched.select(*(CANDIDATE_COLUMNS + tuple(carry)))
 
@@ -167,7 +162,8 @@ def match_open_orders(
     Only orders whose (code, supplier) some pending line carries can match,
     so orders are first semi-joined with those keys (one shuffle of the
     order table, by the match key); the ledger anti join and the final left
-    join then run on that small remainder.  The pending lines are
+    join then run on that small remainder.  Orders stored in buckets (see
+    ``operators/layout.py``) are not shuffled even then.  The pending lines are
     checkpointed once, since both the key side and the match read them, unless
     they are ``stored`` already.
     The result is the same as matching every pending line against every
@@ -181,10 +177,10 @@ def match_open_orders(
         "amount",
         "currency",
         *carry,
-        *match_key(F.col("record_locator"), F.col("id")),
+        match_key(F.col("record_locator"), F.col("id")).alias("_k"),
     ).join(tolerances, "supplier_id", "inner")
     lines = lines if stored else checkpointed(lines)
-    key = ["_k", "_unmatchable", "supplier_id"]
+    key = ["_k", "supplier_id"]
     wanted = _order_side(orders).join(lines.select(*key), key, "left_semi")
     used = ledger.select(F.col("payment_order_id")).filter(F.col("payment_order_id").isNotNull())
     still_open = wanted.join(used, "payment_order_id", "left_anti")
@@ -291,7 +287,6 @@ def legacy_candidates(
     )
     work = one_per_id(filter_pending(lines).filter(F.col("statement_locator").isNotNull()))
     keys = pending_order_keys(orders)
-    code_key, unmatchable = match_key(F.lower("record_locator"), F.col("id"))
     joined = (
         work.select(
             F.col("id").alias("hotel_statement_id"),
@@ -300,15 +295,10 @@ def legacy_candidates(
             "record_locator",
             "amount",
             "currency",
-            code_key.alias("code_key"),
-            unmatchable,
+            match_key(F.lower("record_locator"), F.col("id")).alias("code_key"),
         )
         .join(tolerances, "supplier_id", "left")
-        .join(
-            keys.withColumn("_unmatchable", F.lit(False)),
-            ["supplier_id", "code_key", "_unmatchable"],
-            "left",
-        )
+        .join(keys, ["supplier_id", "code_key"], "left")
     )
     order_count = F.coalesce(F.col("orders"), F.lit(0)).cast("bigint")
     blocked = F.when(F.col("supplier_known").isNull(), F.lit("NO_SUPPLIER")).when(

@@ -63,6 +63,8 @@ class TableSet:
     ``paths`` maps a table name to one or more Parquet paths.  The ledger is
     usually the original table plus the batches appended by later runs.
     ``changes`` maps a table name to rows that replace those with the same id.
+    ``order_buckets`` names a table of all conformed orders in buckets, which is
+    then read instead of their files.
     ``ledger_set_aside`` holds rows taken out of the ledger, whose ids stay taken.
     """
 
@@ -70,6 +72,7 @@ class TableSet:
     paths: dict[str, tuple[str, ...]] = field(default_factory=dict)
     changes: dict[str, tuple[str, ...]] = field(default_factory=dict)
     ledger_set_aside: tuple[str, ...] = ()
+    order_buckets: str | None = None
 
     @classmethod
     def from_dir(
@@ -110,7 +113,7 @@ class TableSet:
         return conform(self.raw(LINES))
 
     def orders(self) -> DataFrame:
-        return conform(self.raw(ORDERS))
+        return self.spark.table(self.order_buckets) if self.order_buckets else conform(self.raw(ORDERS))
 
     def suppliers(self) -> DataFrame:
         return conform(self.raw(SUPPLIERS))

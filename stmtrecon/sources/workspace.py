@@ -180,7 +180,14 @@ class Workspace:
                 if name == changed:
                     changes[table] = (*changes.get(table, ()), path)
         paths[LEDGER] = (*paths[LEDGER], *self.appended_paths())
-        return replace(self.base, paths=paths, changes=changes, ledger_set_aside=set_aside)
+        same_orders = paths[ORDERS] == self.base.paths[ORDERS] and ORDERS not in changes
+        return replace(
+            self.base,
+            paths=paths,
+            changes=changes,
+            ledger_set_aside=set_aside,
+            order_buckets=self.base.order_buckets if same_orders else None,
+        )
 
     def appended_paths(self) -> list[str]:
         """Where the rows lie that runs appended to the newest whole ledger."""
