@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stmtrecon.functions.rules import trimmed_equals
 from stmtrecon.functions.status import PENDING
-from stmtrecon.operators.joins import broadcast_if_small
+from stmtrecon.operators.joins import broadcast_if_small, join_dimension
 from stmtrecon.sources.tables import one_per_id
 from stmtrecon.sources.workspace import checkpointed
 
@@ -124,7 +124,7 @@ def match_candidates(
     """Pair each pending line with its tolerances and its open order(s).
 
     Lines with a NULL or unknown supplier drop out (inner join to the
-    supplier dimension, broadcast after a size check).  Lines then left-join
+    supplier dimension, see :func:`join_dimension`).  Lines then left-join
     open orders on (record_locator, supplier_id) exactly; the composite key
     is near-unique, so a hotel holding a large share of orders does not skew
     the shuffle, and lines with a NULL code are spread by their own id (see
@@ -132,7 +132,6 @@ def match_candidates(
     gives one row with NULL order columns.  ``carry`` names extra line
     columns kept on every row.
     """
-    tolerances = broadcast_if_small(supplier_tolerances(suppliers))
     lines = pending.select(
         F.col("id").alias("hotel_statement_id"),
         "supplier_id",
@@ -141,7 +140,8 @@ def match_candidates(
         "currency",
         *carry,
         match_key(F.col("record_locator"), F.col("id")).alias("_k"),
-    ).join(tolerances, "supplier_id", "inner")
+    )
+    lines = join_dimension(lines, supplier_tolerances(suppliers), "supplier_id", "hotel_statement_id")
     matched = lines.join(
         _order_side(open_orders_df), ["_k", "supplier_id"], "left"
     )
@@ -169,7 +169,6 @@ def match_open_orders(
     The result is the same as matching every pending line against every
     open order.
     """
-    tolerances = broadcast_if_small(supplier_tolerances(suppliers))
     lines = pending.select(
         F.col("id").alias("hotel_statement_id"),
         "supplier_id",
@@ -178,7 +177,8 @@ def match_open_orders(
         "currency",
         *carry,
         match_key(F.col("record_locator"), F.col("id")).alias("_k"),
-    ).join(tolerances, "supplier_id", "inner")
+    )
+    lines = join_dimension(lines, supplier_tolerances(suppliers), "supplier_id", "hotel_statement_id", stored)
     lines = lines if stored else checkpointed(lines)
     key = ["_k", "supplier_id"]
     wanted = _order_side(orders).join(lines.select(*key), key, "left_semi")

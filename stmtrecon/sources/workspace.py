@@ -39,7 +39,9 @@ MERGED_ROWS = "ledger_rows_merged"
 CHANGED = {LINES: f"{LINES}_changes", ORDERS: f"{ORDERS}_changes"}
 #: Ledger rows that a repair took out; their ids are not given again.
 LEDGER_SET_ASIDE = f"{LEDGER}_set_aside"
-#: Appended batches after which the stream merges them.
+#: The changed rows so far, merged into one table for each of the two.
+MERGED_CHANGES = {table: f"{name}_merged" for table, name in CHANGED.items()}
+#: Appended batches, or runs of one statement, after which their small tables are merged.
 MERGE_AFTER = 100
 
 
@@ -179,6 +181,8 @@ class Workspace:
             for table, changed in CHANGED.items():
                 if name == changed:
                     changes[table] = (*changes.get(table, ()), path)
+                elif name == MERGED_CHANGES[table]:
+                    changes[table] = (path,)
         paths[LEDGER] = (*paths[LEDGER], *self.appended_paths())
         same_orders = paths[ORDERS] == self.base.paths[ORDERS] and ORDERS not in changes
         return replace(
@@ -210,6 +214,12 @@ class Workspace:
         """Rewrite all appended batches as one table, so that readers open few files."""
         self.publish_next(lambda _: {MERGED_ROWS: self.appended()})
 
+    def merge_changes(self) -> None:
+        """Rewrite all changed rows as one table for lines and one for orders."""
+        self.publish_next(
+            lambda tables: {MERGED_CHANGES[t]: read_raw(self.spark, t, paths) for t, paths in tables.changes.items()}
+        )
+
     def latest(self, name: str) -> str | None:
         """The newest published table called ``name``."""
         return next((path for part, path in reversed(self._parts()) if part == name), None)
