@@ -26,12 +26,15 @@ from stmtrecon.llm.text import folded, mix, sorted_groups, text_parts, window_ha
 SHINGLE = 5
 #: Least similarity, as a fraction.
 SHARE, OF = 75, 100
-#: Most frequent shingles that every worker knows (12 bytes each).  They only
-#: set the order in which shingles are tried, never which links are found.
-KNOWN_SHINGLES = 400_000
+#: Cells of the table of frequencies that every worker has (a byte each).  It only
+#: sets the order in which shingles are tried, never which links are found.
+CELLS = 1 << 24
+#: One of so many places of a shingle is counted over the whole corpus.
+SAMPLED = 16
 #: Sets and shingles of a block; a task compares two blocks.
 BLOCK_SETS, BLOCK_SHINGLES = 1_500, 1_000_000
 _COUNTED = 4_000_000
+_SLICE = 1 << 16
 #: Width of a size level as a logarithm; linked sets differ less, by 4 / 3 at most.
 LEVEL = math.log(1.34)
 
@@ -61,21 +64,28 @@ def _batch(names: list[str], columns: list) -> pa.RecordBatch:
 
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each text (size and hash of its set) and for each shingle that repeats nearby."""
-    names = ["doc", "version", "n_shingles", "set_id", "shingle", "seen"]
+    """A row for each text (size and hash of its set) and for some places of shingles.
+
+    ``seen`` counts a shingle that repeats nearby.  One that is spread thinly does
+    not, so a fixed share of all places is listed too, as ``sampled``.
+    """
+    names = ["doc", "version", "n_shingles", "set_id", "shingle", "seen", "sampled"]
     held, size = np.empty(_COUNTED, np.uint64), 0
 
     def repeated(shingles: np.ndarray) -> pa.RecordBatch:
         shingles.sort()
         shingles, n = np.unique(shingles[1:][shingles[1:] == shingles[:-1]], return_counts=True)
         empty = pa.nulls(len(n), pa.int64())
-        return _batch(names, [empty, empty, empty, empty, shingles.view(np.int64), n + 1])
+        return _batch(names, [empty, empty, empty, empty, shingles.view(np.int64), n + 1, empty])
 
     for batch in text_parts(batches):
         sets = shingle_sets(batch.column("text").to_pylist())
         ids = np.array([mix(s).sum() if len(s) else 0 for s in sets], np.uint64).view(np.int64)
         counts, empty = np.array([len(s) for s in sets]), pa.nulls(len(sets), pa.int64())
-        yield _batch(names, [batch.column("doc"), batch.column("version"), counts, ids, empty, empty])
+        yield _batch(names, [batch.column("doc"), batch.column("version"), counts, ids, empty, empty, empty])
+        picked = np.concatenate([s[mix(s + np.uint64(i % 2**64)) % np.uint64(SAMPLED) == 0] for s, i in zip(sets, ids.tolist())])
+        empty = pa.nulls(len(picked), pa.int64())
+        yield _batch(names, [empty, empty, empty, empty, picked.view(np.int64), empty, np.ones(len(picked), np.int64)])
         for shingles in sets:
             while len(shingles):
                 part, shingles = shingles[: _COUNTED - size], shingles[_COUNTED - size :]
@@ -92,23 +102,44 @@ def _need(n: int, share: int = SHARE, of: int = OF) -> int:
     return -(-share * n // of)
 
 
+def _frequencies(profiles: DataFrame) -> tuple[np.ndarray, float]:
+    """How frequent the shingles of each cell are, and the usual count of repeated ones.
+
+    A cell has the logarithm of the count of its most frequent shingle, so rare
+    ones that share it are tried late, but frequent ones never early.
+    """
+    estimate = F.when(F.sum("sampled") > 1, F.sum("sampled") * SAMPLED)
+    repeated = (
+        profiles.where("shingle is not null")
+        .groupBy("shingle")
+        .agg(F.greatest(F.sum("seen"), estimate).alias("seen"))
+        .where("seen is not null")
+    )
+    cell = F.col("shingle").bitwiseAND(CELLS - 1)
+    cells = stored(repeated.groupBy(cell.alias("cell")).agg(F.max("seen").alias("seen")), "shingle-cells")
+    usual = cells.agg(F.percentile_approx("seen", 0.5)).first()[0]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in sorted_groups(batches, ["slice"]):
+            levels = np.zeros(_SLICE, np.uint8)
+            levels[group["cell"].to_numpy() % _SLICE] = np.minimum(8 * np.log2(group["seen"].to_numpy()), 255)
+            yield pa.RecordBatch.from_arrays([group["slice"][:1].combine_chunks(), pa.array([levels.tobytes()])], ["slice", "levels"])
+
+    slices = cells.withColumn("slice", F.floor(F.col("cell") / _SLICE)).repartition("slice").sortWithinPartitions("slice")
+    table = np.zeros(CELLS, np.uint8)
+    for row in slices.mapInArrow(pack, "slice long, levels binary").toLocalIterator():
+        table[row.slice * _SLICE : (row.slice + 1) * _SLICE] = np.frombuffer(row.levels, np.uint8)
+    return table, float(usual or 1)
+
+
 class _Signatures:
     """What similar sets have in common, rarest shingles first."""
 
-    LOW = np.uint64((1 << 24) - 1)
-
-    def __init__(self, known: np.ndarray, seen: np.ndarray, boundary: int):
-        order = np.argsort(known)
-        self.known, self.seen, self.boundary = known[order], seen[order], boundary
-        self.maybe = np.zeros(1 << 24, bool)
-        self.maybe[known & self.LOW] = True
+    def __init__(self, levels: np.ndarray, boundary: int):
+        self.levels, self.boundary = levels, boundary
 
     def rarest(self, shingles: np.ndarray, n: int) -> np.ndarray:
-        seen = np.zeros(len(shingles), np.int64)
-        at = np.flatnonzero(self.maybe[shingles & self.LOW])
-        if len(at):
-            place = np.minimum(np.searchsorted(self.known, shingles[at]), len(self.known) - 1)
-            seen[at] = np.where(self.known[place] == shingles[at], self.seen[place], 0)
+        seen = self.levels[shingles & np.uint64(CELLS - 1)]
         return shingles[np.argsort(seen, kind="stable")[:n]]
 
     def of(self, shingles: np.ndarray) -> np.ndarray:
@@ -207,13 +238,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def _classified(docs: DataFrame) -> DataFrame:
     """``doc`` and ``version`` of each row, with those of the ``smallest`` text of its class."""
-    spark = docs.sparkSession
     texts = placed(docs, F.col("text").cast("binary").alias("text"))
     long = lambda *names: ", ".join(f"{name} long" for name in names)
     profiles = stored(
-        texts.mapInArrow(_profiles, long("doc", "version", "n_shingles", "set_id", "shingle", "seen")), "shingle-sets"
+        texts.mapInArrow(_profiles, long("doc", "version", "n_shingles", "set_id", "shingle", "seen", "sampled")), "shingle-sets"
     )
-    rows = profiles.where("n_shingles is not null").drop("shingle", "seen")
+    rows = profiles.where("n_shingles is not null").drop("shingle", "seen", "sampled")
     sets = rows.where("n_shingles > 0").groupBy("set_id").agg(
         F.min(F.struct("doc", "version")).alias("first"),
         F.min(F.when(F.col("doc") != NO_ID, F.struct("doc", "version"))).alias("smallest"),
@@ -221,13 +251,26 @@ def _classified(docs: DataFrame) -> DataFrame:
         F.first("n_shingles").alias("n_shingles"),
     )
 
-    repeated = profiles.where("shingle is not null").groupBy("shingle").agg(F.sum("seen").alias("seen"))
-    common = repeated.orderBy(F.desc("seen"), "shingle").limit(KNOWN_SHINGLES).toArrow()
-    seen = common["seen"].to_numpy()
-    partners = float(np.median(seen)) - 1 if len(seen) else 0.0
-    shared = spark.sparkContext.broadcast(
-        _Signatures(common["shingle"].to_numpy().view(np.uint64), seen, _boundary(partners))
+    members = _groups(texts, profiles)
+    found = stored(_placed_groups(members, sets, texts).mapInArrow(_links, long("set_id", "links", "root")), "links")
+
+    roots = components(found.select(F.col("set_id").alias("a"), F.col("root").alias("b")))
+    classes = (
+        sets.join(roots, F.col("set_id") == F.col("node"), "left")
+        .join(found.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
+        .select("set_id", "smallest", F.coalesce("root", "set_id").alias("root"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     )
+    classes = stored(classes, "set-classes")
+    smallest = classes.groupBy("root").agg(F.min("smallest").alias("smallest"))
+    classes = stored(classes.drop("smallest").join(smallest, "root").select("set_id", "smallest", "n_links"), "classes")
+    key = F.when(F.col("n_shingles") > 0, F.col("set_id"))
+    return rows.withColumn("set_id", key).join(classes, "set_id", "left")
+
+
+def _groups(texts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The sets (``set_id``) of each group (``pivot``) whose members may be linked."""
+    frequencies, usual = _frequencies(profiles)
+    shared = texts.sparkSession.sparkContext.broadcast(_Signatures(frequencies, _boundary(usual - 1)))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()  # copies in one task need no second signature
@@ -242,8 +285,8 @@ def _classified(docs: DataFrame) -> DataFrame:
                     levels.append(np.full(len(keys[-1]), int(np.log(len(shingles)) / LEVEL), np.uint64))
             yield _batch(["key", "set_id", "level"], [np.concatenate(c).view(np.int64) for c in (keys, ids, levels)])
 
-    signatures = texts.select("text").mapInArrow(sign, long("key", "set_id", "level"))
-    several = signatures.groupBy("key").count().where("count > 1").select("key")
+    signatures = texts.select("text").mapInArrow(sign, "key long, set_id long, level long")
+    several = stored(signatures.groupBy("key").count().where("count > 1").select("key"), "shared-keys")
     lists = stored(signatures.join(several, "key", "left_semi"), "shingle-lists")
     # Linked sets are at most one level apart, so each list is read level by
     # level, together with the next one.
@@ -255,20 +298,7 @@ def _classified(docs: DataFrame) -> DataFrame:
         .select("key", "level", F.xxhash64("first", "level").alias("pivot"))
     )
     pivots = stored(pivots, "list-pivots")
-    members = stored(lists.join(pivots, ["key", "level"]).select("pivot", "set_id").distinct(), "group-members")
-    found = stored(_placed_groups(members, sets, texts).mapInArrow(_links, long("set_id", "links", "root")), "links")
-
-    roots = components(found.select(F.col("set_id").alias("a"), F.col("root").alias("b")))
-    classes = (
-        sets.join(roots, F.col("set_id") == F.col("node"), "left")
-        .join(found.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
-        .select("set_id", "smallest", F.coalesce("root", "set_id").alias("root"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    )
-    classes = stored(classes, "set-classes")
-    smallest = classes.groupBy("root").agg(F.min("smallest").alias("smallest"))
-    classes = stored(classes.drop("smallest").join(smallest, "root").select("set_id", "smallest", "n_links"), "classes")
-    key = F.when(F.col("n_shingles") > 0, F.col("set_id"))
-    return rows.withColumn("set_id", key).join(classes, "set_id", "left")
+    return stored(lists.join(pivots, ["key", "level"]).select("pivot", "set_id").distinct(), "group-members")
 
 
 def _placed_groups(members: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
