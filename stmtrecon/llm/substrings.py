@@ -73,7 +73,7 @@ def _opened(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
         edges = window_hashes(words, window)
         lists = batch.column("paths")
         rows = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy())
-        begin, size = (c.to_numpy() for c in lists.flatten().flatten())
+        begin, size, anchor = (c.to_numpy() for c in lists.flatten().flatten())
         edge_row = np.repeat(rows, size)
         start = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size - begin, size)
         source = pa.array(edge_row)
@@ -82,9 +82,10 @@ def _opened(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
                 batch.column("doc").take(source),
                 batch.column("version").take(source),
                 pa.array(start, pa.int32()),
+                pa.array(np.repeat(anchor, size)),
                 pa.array(edges[starts[edge_row] + start].view(np.int64)),
             ],
-            [*_PLACE, "edge"],
+            [*_PLACE, "anchor", "edge"],
         )
 
 
@@ -101,26 +102,28 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     """Per text (``doc``, ``version``), the runs of edges that start earlier elsewhere."""
     place = "doc long, version long, start int"
     paths = texts.mapInArrow(lambda b: _anchored(b, window), f"{place}, size int, anchor long, path long")
-    shared = paths.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Stored, so that the join can split the paths of a busy anchor.
+    shared = stored(paths.groupBy("anchor").count().where("count > 1").select("anchor"), "shared-anchors")
     paths = stored(paths.join(shared, "anchor", "left_semi"), "paths")
     compact = stored(
         paths.groupBy("anchor", "path", "size").agg(F.min(F.struct(*_PLACE)).alias("first")), "compact-paths"
     )
     copies = _later(paths, compact.select("anchor", "path", "first"), "anchor", "path")
 
+    # Equal edges have the same anchor, so both hashes together tell edges apart.
     forks = compact.groupBy("anchor").count().where("count > 1").select("anchor")
     listed = (
         compact.join(forks, "anchor", "left_semi")
         .groupBy("first.doc", "first.version")
-        .agg(F.collect_list(F.struct("first.start", "size")).alias("paths"))
+        .agg(F.collect_list(F.struct("first.start", "size", "anchor")).alias("paths"))
     )
     edges = stored(
-        texts.join(listed, ["doc", "version"]).mapInArrow(lambda b: _opened(b, window), f"{place}, edge long"), "edges"
+        texts.join(listed, ["doc", "version"]).mapInArrow(lambda b: _opened(b, window), f"{place}, anchor long, edge long"), "edges"
     )
-    firsts = stored(_first_places(edges, "edge").where("n > 1").select("edge", "first"), "first-edges")
+    firsts = stored(_first_places(edges, "anchor", "edge").where("n > 1").select("anchor", "edge", "first"), "first-edges")
     return (
         copies.select(*_PLACE, "size")
-        .unionByName(_later(edges, firsts, "edge").select(*_PLACE, F.lit(1).alias("size")))
+        .unionByName(_later(edges, firsts, "anchor", "edge").select(*_PLACE, F.lit(1).alias("size")))
         .groupBy("doc", "version")
         .agg(F.collect_list(F.struct("start", "size")).alias("spans"))
     )
