@@ -15,18 +15,23 @@ def components(edges: DataFrame) -> DataFrame:
     another are left out.  Every pass links each node's neighbours to its
     smallest one, first the larger neighbours, then the smaller; it takes
     about the logarithm of the longest path, and the edges never multiply.
+    Edges that name the smallest nodes already take no pass.
     """
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges, before = stored(edges, "components"), None
-    while True:
+    edges = stored(edges, "components")
+    while _unsettled(edges):
         both = edges.union(edges.select("b", "a"))
         low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         low = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(low, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
         edges = stored(small.where("a <> b").distinct(), "components")
-        # Equal sums of hashes: the edges are the same as before.
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.toDF("node", "root")
-        before = now
+    return edges.toDF("node", "root")
+
+
+def _unsettled(edges: DataFrame) -> int:
+    """How many nodes have several smaller neighbours, or both smaller and larger ones."""
+    smaller = edges.select(F.col("a").alias("node"), F.lit(1).alias("smaller"), F.lit(0).alias("larger"))
+    larger = edges.select("b", F.lit(0), F.lit(1))
+    nodes = smaller.union(larger).groupBy("node").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger"))
+    return nodes.where("smaller > 1 or smaller = 1 and larger = 1").count()

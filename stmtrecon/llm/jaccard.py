@@ -11,6 +11,7 @@ an inverted list of their shingles; no pairs of rows are made.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -102,6 +103,24 @@ def _need(n: int, share: int = SHARE, of: int = OF) -> int:
     return -(-share * n // of)
 
 
+def _level_slices(cells: DataFrame) -> DataFrame:
+    """The table of frequencies in slices, for the driver to put together.
+
+    They are compressed, as most cells of a small corpus are empty and a single
+    task may return all slices.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in sorted_groups(batches, ["slice"]):
+            levels = np.zeros(_SLICE, np.uint8)
+            levels[group["cell"].to_numpy() % _SLICE] = np.minimum(8 * np.log2(group["seen"].to_numpy()), 255)
+            packed = pa.array([zlib.compress(levels.tobytes(), 1)])
+            yield pa.RecordBatch.from_arrays([group["slice"][:1].combine_chunks(), packed], ["slice", "levels"])
+
+    slices = cells.withColumn("slice", F.floor(F.col("cell") / _SLICE)).repartition("slice").sortWithinPartitions("slice")
+    return slices.mapInArrow(pack, "slice long, levels binary")
+
+
 def _frequencies(profiles: DataFrame) -> tuple[np.ndarray, float]:
     """How frequent the shingles of each cell are, and the usual count of repeated ones.
 
@@ -119,16 +138,9 @@ def _frequencies(profiles: DataFrame) -> tuple[np.ndarray, float]:
     cells = stored(repeated.groupBy(cell.alias("cell")).agg(F.max("seen").alias("seen")), "shingle-cells")
     usual = cells.agg(F.percentile_approx("seen", 0.5)).first()[0]
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in sorted_groups(batches, ["slice"]):
-            levels = np.zeros(_SLICE, np.uint8)
-            levels[group["cell"].to_numpy() % _SLICE] = np.minimum(8 * np.log2(group["seen"].to_numpy()), 255)
-            yield pa.RecordBatch.from_arrays([group["slice"][:1].combine_chunks(), pa.array([levels.tobytes()])], ["slice", "levels"])
-
-    slices = cells.withColumn("slice", F.floor(F.col("cell") / _SLICE)).repartition("slice").sortWithinPartitions("slice")
     table = np.zeros(CELLS, np.uint8)
-    for row in slices.mapInArrow(pack, "slice long, levels binary").toLocalIterator():
-        table[row.slice * _SLICE : (row.slice + 1) * _SLICE] = np.frombuffer(row.levels, np.uint8)
+    for row in _level_slices(cells).toLocalIterator():
+        table[row.slice * _SLICE : (row.slice + 1) * _SLICE] = np.frombuffer(zlib.decompress(row.levels), np.uint8)
     return table, float(usual or 1)
 
 
