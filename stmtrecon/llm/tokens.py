@@ -4,8 +4,8 @@ In byte-pair encoding, the tokens of a piece of text end with one last token,
 and what stands before it is encoded as if it stood alone.  So the tokens of a
 beginning follow from those of a shorter one: among the tokens that could come
 last, exactly one leaves a neighbour that it would not merge with.  Pieces
-(mostly words) are worked out once and kept; the counts of a text are a running
-sum over its pieces.
+(mostly words) are worked out once and kept, the new ones of many texts side by
+side; the counts of a text are a running sum over its pieces.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ import json
 import re
 import unicodedata
 from array import array
-from collections.abc import Iterator
-from operator import sub
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
+from itertools import batched, chain, islice
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,8 +27,16 @@ from tokenizers import Tokenizer
 
 from stmtrecon.llm.text import text_parts
 
-#: Pieces and token pairs that a task keeps, some 300 and 100 bytes each.
+#: Pieces and token pairs that a Python worker keeps, some 300 and 100 bytes each.
 KEPT_PIECES, KEPT_PAIRS = 200_000, 400_000
+#: Pieces from this length on are worked out one by one and not kept.
+_LONG = 100
+#: Pieces that are worked out side by side, some kilobytes each at most.
+_TOGETHER = 10_000
+#: Token pairs that are looked up fastest, 8 bytes each.
+_RECENT = 1_000_003
+#: Stands between pieces; no UTF-8 text has this byte.
+_GAP = b"\xff"
 #: Characters from here on are classed as the tokenizer does; Unicode versions differ there.
 _FAMILIAR = 0x530
 _UNFAMILIAR = re.compile(f"[^\\x00-{chr(_FAMILIAR - 1)}]")
@@ -72,6 +81,67 @@ class _Classes(dict):
         return letter
 
 
+class _Apart(dict):
+    """Whether two neighbouring tokens remain as they are, by ``left * many + right``."""
+
+    def __init__(self, tokenizer: Tokenizer, tokens: list[str]):
+        self.encode, self.tokens = tokenizer.model.tokenize, tokens
+        self.recent = np.full(_RECENT, -1)  # pairs and answers, each at a place that follows from the pair
+
+    def __missing__(self, pair: int) -> bool:
+        left, right = divmod(pair, len(self.tokens))
+        before = self.tokens[left]
+        found = self.encode(before + self.tokens[right]) if left else ()
+        self[pair] = fits = not left or len(found) == 2 and found[0].value == before
+        return fits
+
+    def of(self, pairs: np.ndarray) -> np.ndarray:
+        """The numbers of those among many pairs that remain as they are."""
+        place = pairs % _RECENT
+        known = self.recent[place]
+        other = np.flatnonzero(known >> 1 != pairs)
+        if len(other):
+            asked = pairs[other]
+            known[other] = 2 * asked + np.fromiter(map(self.__getitem__, asked.tolist()), bool, len(asked))
+            self.recent[place[other]] = known[other]
+        return np.flatnonzero(known & 1)
+
+
+class _Endings:
+    """Finds every token in many bytes at once, through a tree of the tokens' bytes."""
+
+    def __init__(self, tokens: list[bytes]):
+        numbers, rows, leaves = {b"": 0}, [], []
+        for token in tokens:
+            for size in range(1, len(token) + 1):
+                if token[:size] not in numbers:
+                    numbers[token[:size]] = len(numbers)
+                    rows.append(numbers[token[: size - 1]])
+                    leaves.append(token[size - 1])
+        inner, row = np.unique(rows, return_inverse=True)
+        #: The row of each node's followers; the last row is empty.
+        self.row = np.full(len(numbers), len(inner), np.int32)
+        self.row[inner] = np.arange(len(inner))
+        self.after = np.zeros((len(inner) + 1, 256), np.int32)
+        self.after[row, leaves] = np.arange(1, len(numbers))
+        self.after[:, _GAP[0]] = 0
+        self.token = np.zeros(len(numbers), np.int32)
+        self.token[[numbers[token] for token in tokens]] = np.arange(len(tokens))
+
+    def find(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each token begins and ends and its number, shorter ones first."""
+        begin, node, size = np.arange(len(data)), np.zeros(len(data), np.int32), 0
+        found = []
+        while len(begin):
+            node = self.after[self.row[node], data[begin + size]]
+            size += 1
+            hit = np.flatnonzero(self.token[node])
+            found.append((begin[hit], begin[hit] + size, self.token[node[hit]]))
+            on = np.flatnonzero((node > 0) & (begin + size < len(data)))
+            begin, node = begin[on], node[on]
+        return tuple(map(np.concatenate, zip(*found)))
+
+
 class PrefixCounter:
     """Token counts of all beginnings of texts, for a byte-level BPE tokenizer."""
 
@@ -80,109 +150,134 @@ class PrefixCounter:
         if parts["model"]["type"] != "BPE" or (parts["pre_tokenizer"] or {}).get("type") != "ByteLevel":
             raise ValueError("only byte-level BPE tokenizers are supported")
         tokenizer = Tokenizer.from_str(definition)
-        self.encode = tokenizer.model.tokenize
         special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
-        self.letters = _byte_letters()
         self.classes = _Classes(tokenizer)
-        self.endings = ahocorasick.Automaton()
-        self.tokens = [""]  # number 0 stands before the first token
-        for token in tokenizer.get_vocab(with_added_tokens=False):
-            self.endings.add_word(token, (len(token), len(self.tokens)))
-            self.tokens.append(token)
-        self.endings.make_automaton()
-        self.pieces: dict[str, bytes] = {}
-        self.apart: dict[int, bool] = {}
-
-    def _stay_apart(self, left: int, right: int) -> bool:
-        """Whether two neighbouring tokens remain as they are."""
-        found = self.encode(self.tokens[left] + self.tokens[right])
-        return len(found) == 2 and found[0].value == self.tokens[left]
-
-    def piece_counts(self, piece: str) -> list[int]:
-        """Tokens of each beginning of a piece that is encoded as a whole, from the empty one on."""
-        data = piece.encode()
-        last, count = [0] * (len(data) + 1), [0] * (len(data) + 1)
-        apart, many = self.apart, len(self.tokens)
-        if len(apart) >= KEPT_PAIRS:
-            apart.clear()
-        for at, (size, token) in self.endings.iter("".join([self.letters[b] for b in data])):
-            end = at + 1
-            if last[end]:
-                continue
-            begin = end - size
-            if begin:
-                pair = last[begin] * many + token
-                fits = apart.get(pair)
-                if fits is None:
-                    fits = apart[pair] = self._stay_apart(last[begin], token)
-                if not fits:
-                    continue
-            last[end], count[end] = token, count[begin] + 1
-        if len(data) == len(piece):
-            return count
-        ends = np.cumsum([0] + [len(c.encode()) for c in piece])
-        return [count[end] for end in ends.tolist()]
-
-    def _steps(self, spaced: str) -> bytes:
-        """By how much each character of a piece with its white space changes the count."""
-        if _SINGLE.fullmatch(spaced):
-            counts = self.piece_counts(spaced)
+        as_bytes = {ord(letter): byte for byte, letter in enumerate(_byte_letters())}
+        usable = {chr(letter) for letter in as_bytes}.issuperset
+        self.tokens = ["", *filter(usable, tokenizer.get_vocab(with_added_tokens=False))]  # "" stands before the first
+        self.endings = _Endings([token.translate(as_bytes).encode("latin-1") for token in self.tokens])
+        self._forget()
+        self.apart = _Apart(tokenizer, self.tokens)
+
+    def _steps(self, pieces: Sequence[str]) -> Iterator[bytes]:
+        """By how much each character changes the count, for pieces that are each encoded as a whole.
+
+        The first bytes of all pieces are settled at once, then the second ones, and so on.
+        """
+        data = np.frombuffer(_GAP.join([b"", *[piece.encode() for piece in pieces], b""]), np.uint8)
+        begin, end, token = self.endings.find(data)
+        begin, end = begin - 1, end - 1  # from last byte to last byte
+        many, apart = len(self.tokens), self.apart
+        if len(pieces) > 1:
+            gaps = np.flatnonzero(data == _GAP[0])
+            place = (np.arange(len(data)) - np.repeat(gaps, np.diff(gaps, append=len(data)))).astype(np.uint16)[end]
+            order = np.argsort(place, kind="stable")
+            begin, end, token = begin[order], end[order], token[order]
+            last, count = np.zeros(len(data), np.int64), np.zeros(len(data), np.int32)
+            limits = np.cumsum(np.bincount(place)).tolist()
+            for a, b in zip(limits, limits[1:]):
+                pairs = last[begin[a:b]] * many + token[a:b]
+                fits = a + apart.of(pairs)
+                last[end[fits]] = token[fits]
+                count[end[fits]] = count[begin[fits]] + 1
         else:
-            counts = self._several_counts(spaced)
-        return array("i", map(sub, counts[1:], counts)).tobytes()
-
-    def _several_counts(self, spaced: str) -> list[int]:
-        pieces, at, shape = [], 0, self._shape(spaced)
-        for match in _PIECE.finditer(shape):
-            pieces.append(spaced[at : match.end()])
-            at = match.end()
-        counts, done = [0], 0
+            order = np.argsort(end, kind="stable")
+            last, sums = [0] * len(data), array("i", [0]) * len(data)
+            for a, b, t in zip(begin[order].tolist(), end[order].tolist(), token[order].tolist()):
+                if apart[last[a] * many + t]:
+                    last[b], sums[b] = t, sums[a] + 1
+            count = np.asarray(sums)
+        ends = np.append(data[1:] & 0xC0 != 0x80, True)  # the last bytes of characters
+        steps, at = np.diff(count[ends]).tobytes(), 0
         for piece in pieces:
-            own = self.piece_counts(piece)
-            if piece in ("'re", "'ve", "'ll"):  # without its last letter it is two pieces
-                own[2] = own[1] + self.piece_counts(piece[1])[1]
-            counts += [done + n for n in own[1:]]
-            done += own[-1]
+            yield steps[at : at + 4 * len(piece)]
+            at += 4 * len(piece) + 4
+
+    def _forget(self) -> None:
+        """Start with no known pieces."""
+        self.pieces: defaultdict[str, int] = defaultdict()
+        self.pieces.default_factory = self.pieces.__len__  # new pieces are numbered as they come
+        #: The steps of all pieces end to end, and where each piece starts there.
+        self.steps, self.starts = np.empty(0, np.int32), np.zeros(1, np.int64)
+
+    def _learn(self, new: list[str]) -> None:
+        """Work out pieces, with their white space, that were numbered last."""
+        mixed = {spaced: self._cut(spaced) for spaced in new if not _SINGLE.fullmatch(self._shape(spaced))}
+        wanted = {*chain.from_iterable(mixed.values()), *(spaced for spaced in new if spaced not in mixed)}
+        parts = [[piece] for piece in wanted if len(piece) >= _LONG]
+        steps: dict[str, bytes] = {}
+        for part in chain(parts, batched((piece for piece in wanted if len(piece) < _LONG), _TOGETHER)):
+            if len(self.apart) >= KEPT_PAIRS:
+                self.apart.clear()
+            steps.update(zip(part, self._steps(part)))
+        for ending in steps.keys() & {"'re", "'ve", "'ll"}:  # without its last letter it is two pieces
+            steps[ending] = array("i", [1, 1, sum(array("i", steps[ending])) - 2]).tobytes()
+        own = b"".join([self._joined(mixed[s], steps) if s in mixed else steps[s] for s in new])
+        self.steps = np.append(self.steps, np.frombuffer(own, np.int32))
+        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum([len(s) for s in new]))
+
+    def _cut(self, spaced: str) -> list[str]:
+        """The pieces that are encoded as a whole; then, if several, the white space before them."""
+        shape = self._shape(spaced)
+        pieces = [spaced[match.start() : match.end()] for match in _PIECE.finditer(shape)]
         space = len(shape) - len(shape.lstrip("\t\n\v\f\r \x85\xa0")) if len(pieces) > 1 else 0
-        if space > 1:  # white space is one piece as long as nothing follows
-            counts[: space + 1] = self.piece_counts(spaced[:space])
-        return counts
+        return [*pieces, spaced[:space]]
+
+    def _joined(self, pieces: list[str], steps: dict[str, bytes]) -> bytes:
+        *pieces, space = pieces
+        joined, size = array("i", b"".join([steps[piece] for piece in pieces])), len(space)
+        if size > 1:  # white space is one piece as long as nothing follows
+            after = sum(joined[: size + 1])
+            joined[:size] = array("i", steps[space])
+            joined[size] = after - sum(joined[:size])
+        return joined.tobytes()
 
     def _shape(self, text: str) -> str:
         """The text with unfamiliar characters replaced by others of their class."""
         return text.translate(self.classes) if _UNFAMILIAR.search(text) else text
 
-    def _plain_counts(self, text: str) -> np.ndarray:
+    def _spaced(self, text: str) -> list[str]:
         shape = self._shape(text)
         if shape is text:
-            found = _SPACED.findall(text)
-        else:
-            found = [text[m.start() : m.end()] for m in _SPACED.finditer(shape)]
-        steps, known = [], self.pieces
-        for spaced in found:
-            step = known.get(spaced)
-            if step is None:
-                if len(known) >= KEPT_PIECES:
-                    known.clear()
-                step = self._steps(spaced)
-                if len(spaced) < 100:
-                    known[spaced] = step
-            steps.append(step)
-        return np.cumsum(np.frombuffer(b"".join(steps), np.int32), dtype=np.int32)
+            return _SPACED.findall(text)
+        return [text[m.start() : m.end()] for m in _SPACED.finditer(shape)]
+
+    def counts_of(self, texts: Iterable[str]) -> np.ndarray:
+        """Tokens of each beginning of each text, from its first character on, all texts end to end."""
+        known, numbers, special, ends = len(self.pieces), [np.empty(0, np.int64)], [], [0]
+        for text in texts:
+            at, found = 0, []
+            for match in self.special.finditer(text):
+                # Until it is complete, a special token is ordinary text.
+                last = match.end() - 1
+                found += [*self._spaced(text[at:last]), text[last]]
+                special.append((ends[-1] + match.start(), ends[-1] + last))
+                at = match.end()
+            found += self._spaced(text[at:])
+            numbers.append(np.fromiter(map(self.pieces.__getitem__, found), np.int64, len(found)))
+            ends.append(ends[-1] + len(text))
+        if len(self.pieces) > known:
+            self._learn(list(islice(self.pieces, known, None)))
+        number = np.concatenate(numbers)
+        start, size = self.starts[number], np.diff(self.starts)[number]
+        steps = self.steps[np.repeat(start - np.cumsum(size) + size, size) + np.arange(ends[-1])]
+        for first, last in special:
+            steps[last] = 1 - steps[first:last].sum()
+        if len(self.pieces) > KEPT_PIECES or len(self.steps) > _LONG * KEPT_PIECES:
+            self._forget()
+        sums = np.cumsum(np.append(0, steps))
+        return (sums[1:] - np.repeat(sums[ends[:-1]], np.diff(ends))).astype(np.int32)
 
     def counts(self, text: str) -> np.ndarray:
         """Tokens of each beginning of ``text``, the first being its first character."""
-        parts, at, done = [], 0, 0
-        for match in self.special.finditer(text):
-            # Until it is complete, a special token is ordinary text.
-            own = self._plain_counts(text[at : match.end() - 1])
-            before = match.start() - at
-            whole = (own[before - 1] if before else 0) + 1
-            parts.append(done + np.append(own, np.int32(whole)))
-            at, done = match.end(), done + int(whole)
-        parts.append(done + self._plain_counts(text[at:]))
-        return np.concatenate(parts).astype(np.int32)
+        return self.counts_of([text])
+
+
+@lru_cache(maxsize=1)
+def _counter(definition: str) -> PrefixCounter:
+    """The counter of a Python worker, which keeps what it knows from task to task."""
+    return PrefixCounter(definition)
 
 
 def prefix_tokens(docs: DataFrame, tokenizer_file: str, name: str = "prefix_tokens") -> DataFrame:
@@ -204,12 +299,12 @@ def prefix_tokens(docs: DataFrame, tokenizer_file: str, name: str = "prefix_toke
     names = docs.columns
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PrefixCounter(shared.value)
+        counter = _counter(shared.value)
         for batch in text_parts(batches):
             cols = dict(zip(names, batch.columns))
-            counts = [counter.counts(text) if text else np.empty(0, np.int32) for text in cols["text"].to_pylist()]
-            ends = np.cumsum([0] + [len(c) for c in counts])
-            cols[name] = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(counts)))
+            texts = [text or "" for text in cols["text"].to_pylist()]
+            ends = np.cumsum([0] + [len(text) for text in texts])
+            cols[name] = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(counter.counts_of(texts)))
             yield pa.RecordBatch.from_arrays(list(cols.values()), names)
 
     return docs.mapInArrow(count, docs.schema)

@@ -60,3 +60,18 @@ def test_full_tables_of_pieces_start_anew(tokenizer_file, monkeypatch):
     text = "some words stand here and some words stand there"
     assert counter.counts(text)[-1] == len(Tokenizer.from_file(tokenizer_file).encode(text).ids)
     assert len(counter.pieces) <= 3
+
+
+def test_new_words_of_many_texts_are_worked_out_together(tokenizer_file, monkeypatch):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        counter = tokens.PrefixCounter(file.read())
+    passes, find = [], counter.endings.find
+    monkeypatch.setattr(counter.endings, "find", lambda data: passes.append(len(data)) or find(data))
+    rng = random.Random(6)
+    texts = ["", *(" ".join("".join(rng.choices("aeinrst日", k=7)) for _ in range(9)) for _ in range(200))]
+    encode = Tokenizer.from_file(tokenizer_file).encode
+    sizes = [len(encode(text[: k + 1], add_special_tokens=False).ids) for text in texts for k in range(len(text))]
+    assert counter.counts_of(texts).tolist() == sizes
+    assert len(passes) == 1
+    assert counter.counts_of(texts).tolist() == sizes
+    assert len(passes) == 1
