@@ -29,10 +29,12 @@ from stmtrecon.llm.text import text_parts
 
 #: Pieces and token pairs that a Python worker keeps, some 300 and 100 bytes each.
 KEPT_PIECES, KEPT_PAIRS = 200_000, 400_000
-#: Pieces from this length on are worked out one by one and not kept.
+#: Pieces from this length on are worked out one by one.
 _LONG = 100
 #: Pieces that are worked out side by side, some kilobytes each at most.
 _TOGETHER = 10_000
+#: Pieces of texts whose steps are gathered at once, to save memory in long texts.
+_SUMMED = 200_000
 #: Token pairs that are looked up fastest, 8 bytes each.
 _RECENT = 1_000_003
 #: Stands between pieces; no UTF-8 text has this byte.
@@ -259,15 +261,19 @@ class PrefixCounter:
             ends.append(ends[-1] + len(text))
         if len(self.pieces) > known:
             self._learn(list(islice(self.pieces, known, None)))
-        number = np.concatenate(numbers)
-        start, size = self.starts[number], np.diff(self.starts)[number]
-        steps = self.steps[np.repeat(start - np.cumsum(size) + size, size) + np.arange(ends[-1])]
+        number, sizes, parts = np.concatenate(numbers), np.diff(self.starts), [np.zeros(1, np.int32)]
+        for part in np.split(number, range(_SUMMED, len(number), _SUMMED)):
+            size = sizes[part]
+            shift = self.starts[part] - np.cumsum(size) + size
+            parts.append(self.steps[np.repeat(shift, size) + np.arange(size.sum())])
+        sums = np.concatenate(parts)
+        steps = sums[1:]
         for first, last in special:
             steps[last] = 1 - steps[first:last].sum()
         if len(self.pieces) > KEPT_PIECES or len(self.steps) > _LONG * KEPT_PIECES:
             self._forget()
-        sums = np.cumsum(np.append(0, steps))
-        return (sums[1:] - np.repeat(sums[ends[:-1]], np.diff(ends))).astype(np.int32)
+        np.cumsum(sums, out=sums)
+        return steps - np.repeat(sums[ends[:-1]], np.diff(ends))
 
     def counts(self, text: str) -> np.ndarray:
         """Tokens of each beginning of ``text``, the first being its first character."""

@@ -65,6 +65,7 @@ def test_full_tables_of_pieces_start_anew(tokenizer_file, monkeypatch):
 def test_new_words_of_many_texts_are_worked_out_together(tokenizer_file, monkeypatch):
     with open(tokenizer_file, encoding="utf-8") as file:
         counter = tokens.PrefixCounter(file.read())
+    monkeypatch.setattr(tokens, "_SUMMED", 50)
     passes, find = [], counter.endings.find
     monkeypatch.setattr(counter.endings, "find", lambda data: passes.append(len(data)) or find(data))
     rng = random.Random(6)
